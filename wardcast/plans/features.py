@@ -126,3 +126,196 @@ def ingest_lodging_list(spark: SparkSession, base: str) -> DataFrame:
 def build_feature_table(spark: SparkSession, base: str) -> DataFrame:
     """The 46-column feature table."""
     return Inputs(spark, base).features
+
+
+# Reference SQL (DuckDB, tables registered as views under their names), used by the tests
+# to check the queries above on whole tables.
+
+SILVER_CTE_SQL = """
+WITH silver AS (
+  SELECT id, type, price_info_class, municipality_code, substring(municipality, 4) AS municipality,
+    nearest_station, layout, structure, "use", future_use, city_planning, renovation, transaction_notes,
+    CAST(transaction_price AS BIGINT) AS transaction_price,
+    CAST(coverage_ratio AS BIGINT) AS coverage_ratio,
+    CAST(floor_area_ratio AS BIGINT) AS floor_area_ratio,
+    CAST(NULLIF(area_sqm, '2,000㎡以上') AS BIGINT) AS area_sqm,
+    CAST(CASE WHEN area_sqm = '2,000㎡以上' THEN 1 ELSE 0 END AS INTEGER) AS area_no_max_limit_flag,
+    CAST(substring(NULLIF(building_year, '戦前'), 1, 4) AS BIGINT) AS building_year,
+    CAST(CASE WHEN building_year = '戦前' THEN 1 ELSE 0 END AS INTEGER) AS building_before_war_flag,
+    CAST(CASE WHEN contains(time_to_station, '～') THEN 1 ELSE 0 END AS INTEGER) AS time_range_write_flag,
+    CAST(CASE WHEN time_to_station = '2H～' THEN 1 ELSE 0 END AS INTEGER) AS time_no_max_limit_flag,
+    CAST(CASE time_to_station WHEN '30分～60分' THEN '45' WHEN '1H～1H30' THEN '75'
+      WHEN '1H30～2H' THEN '105' WHEN '2H～' THEN '135' ELSE time_to_station END AS BIGINT) AS time_to_station,
+    CAST(substring(transaction_period, 1, 4) AS BIGINT) AS transaction_year,
+    CAST(CASE WHEN substring(transaction_period, 7, 1) IN ('2', '3', '4') THEN substring(transaction_period, 7, 1)
+      ELSE '1' END AS BIGINT) AS transaction_quarter
+  FROM deals WHERE starts_with(municipality, '大阪市')
+),
+priced AS (
+  SELECT s.* REPLACE (CASE WHEN area_no_max_limit_flag = 1 THEN 2000 ELSE area_sqm END AS area_sqm),
+    CAST(transaction_price AS DOUBLE) / NULLIF(CASE WHEN area_no_max_limit_flag = 1 THEN 2000 ELSE area_sqm END, 0)
+      AS price_per_sqm
+  FROM silver s
+),
+ward_year AS (
+  SELECT municipality, transaction_year, median(price_per_sqm) AS median_price
+  FROM priced
+  WHERE municipality IS NOT NULL AND transaction_year IS NOT NULL AND price_per_sqm IS NOT NULL
+  GROUP BY 1, 2
+),
+lags AS (
+  SELECT *,
+    lag(median_price, 1) OVER w AS median_price_1year_ago, lag(median_price, 2) OVER w AS median_price_2year_ago,
+    lag(median_price, 3) OVER w AS median_price_3year_ago, lag(median_price, 4) OVER w AS median_price_4year_ago,
+    lag(median_price, 5) OVER w AS median_price_5year_ago
+  FROM ward_year WINDOW w AS (PARTITION BY municipality ORDER BY transaction_year)
+),
+guests AS (
+  SELECT CAST(substring(source_file, 1, 4) AS BIGINT) AS year, CAST(total AS BIGINT) AS actual_foreign_guests
+  FROM (
+    SELECT source_file, row_no,
+      max(CASE WHEN col_no = 0 THEN cell_text END) AS label, max(CASE WHEN col_no = 13 THEN cell_text END) AS total
+    FROM guest_cells GROUP BY 1, 2
+  ) WHERE contains(label, '大阪府')
+),
+residents AS (
+  SELECT CASE WHEN starts_with(ward_label, '大阪府大阪市') THEN substring(ward_label, 7) ELSE ward_label END AS municipality,
+    CAST(substring(source_file, 1, 4) AS BIGINT) AS year,
+    CAST(male AS BIGINT) AS foreign_male_counts, CAST(female AS BIGINT) AS foreign_female_counts,
+    CAST(CASE WHEN list_contains(string_split(header, ','), '計') THEN total ELSE male + female END AS BIGINT) AS total_counts,
+    CAST(households AS BIGINT) AS include_foreign_household_counts
+  FROM resident_files WHERE NOT contains(ward_label, '合計')
+),
+facilities AS (
+  SELECT ward AS municipality, count(*) AS facility_count FROM (
+    SELECT CASE WHEN strpos(substring(facility_location, 7), '区') > 0
+      THEN substring(substring(facility_location, 7), 1, strpos(substring(facility_location, 7), '区')) END AS ward
+    FROM lodgings
+  ) GROUP BY 1
+),
+firsts AS (
+  SELECT municipality,
+    min(CASE WHEN program = 'expo' AND event_type = 'announcement' THEN year END) AS ea,
+    min(CASE WHEN program = 'expo' AND event_type = 'development_start' THEN year END) AS es,
+    min(CASE WHEN program = 'expo' AND event_type = 'development_completion' THEN year END) AS ec,
+    min(CASE WHEN program = 'expo' AND event_type = 'implementation' THEN year END) AS ei,
+    min(CASE WHEN program = 'ir' AND event_type = 'announcement' THEN year END) AS ia,
+    min(CASE WHEN program = 'ir' AND event_type = 'development_start' THEN year END) AS is_,
+    min(CASE WHEN program = 'ir' AND event_type = 'development_completion' THEN year END) AS ic,
+    min(CASE WHEN program = 'ir' AND event_type = 'implementation' THEN year END) AS ii
+  FROM milestones GROUP BY 1
+),
+located AS (
+  SELECT n.nearest_station, s.latitude, s.longitude,
+    2 * 6371.0 * asin(sqrt(CASE WHEN s.latitude IS NULL OR s.longitude IS NULL THEN NULL ELSE least(
+      pow(sin((radians(34.6517082) - radians(s.latitude)) / 2), 2)
+      + cos(radians(s.latitude)) * cos(radians(34.6517082))
+        * pow(sin((radians(135.3895961) - radians(s.longitude)) / 2), 2), 1) END)) AS distance_to_venue_km
+  FROM (SELECT DISTINCT nearest_station FROM silver WHERE nearest_station IS NOT NULL) n
+  LEFT JOIN stations s ON s.station_name = n.nearest_station
+)
+"""
+
+FLAG_COLUMNS_SQL = """
+  CAST(coalesce(p.transaction_year >= f.ea, false) AS INTEGER) AS expo_announcement_flag,
+  CAST(coalesce(p.transaction_year >= f.es, false) AS INTEGER) AS expo_development_start_flag,
+  CAST(coalesce(p.transaction_year >= f.ec, false) AS INTEGER) AS expo_development_completion_flag,
+  CAST(coalesce(p.transaction_year >= f.ei, false) AS INTEGER) AS expo_implementation_flag,
+  CAST(coalesce(p.transaction_year >= f.ia, false) AS INTEGER) AS ir_announcement_flag,
+  CAST(coalesce(p.transaction_year >= f.is_, false) AS INTEGER) AS ir_development_start_flag,
+  CAST(coalesce(p.transaction_year >= f.ic, false) AS INTEGER) AS ir_development_completion_flag,
+  CAST(coalesce(p.transaction_year >= f.ii, false) AS INTEGER) AS ir_implementation_flag
+"""
+
+FEATURES_CTE_SQL = SILVER_CTE_SQL + """,
+features AS (
+  SELECT p.id, p.type, p.price_info_class, p.municipality_code, p.municipality, p.nearest_station, p.layout,
+    p.structure, p."use", p.future_use, p.city_planning, p.renovation, p.transaction_notes, p.transaction_price,
+    p.coverage_ratio, p.floor_area_ratio, p.area_sqm, p.area_no_max_limit_flag, p.building_year,
+    p.building_before_war_flag, p.time_range_write_flag, p.time_no_max_limit_flag, p.time_to_station,
+    p.transaction_year, p.transaction_quarter, g.actual_foreign_guests, r.foreign_male_counts,
+    r.foreign_female_counts, r.total_counts, r.include_foreign_household_counts, fc.facility_count, p.price_per_sqm,
+    l.median_price_1year_ago, l.median_price_2year_ago, l.median_price_3year_ago, l.median_price_4year_ago,
+    l.median_price_5year_ago,
+""" + FLAG_COLUMNS_SQL + """,
+    loc.distance_to_venue_km
+  FROM priced p
+  LEFT JOIN guests g ON g.year = p.transaction_year
+  LEFT JOIN residents r ON r.municipality = p.municipality AND r.year = p.transaction_year
+  LEFT JOIN facilities fc ON fc.municipality = p.municipality
+  LEFT JOIN lags l ON l.municipality = p.municipality AND l.transaction_year = p.transaction_year
+  LEFT JOIN firsts f ON f.municipality = p.municipality
+  LEFT JOIN located loc ON loc.nearest_station = p.nearest_station
+)
+"""
+
+CLEAN_DEALS_TO_SILVER_SQL = SILVER_CTE_SQL + "SELECT * FROM silver"
+UNIT_PRICE_TABLE_SQL = SILVER_CTE_SQL + "SELECT id, area_sqm, price_per_sqm FROM priced"
+WARD_YEARLY_MEDIAN_LAGS_SQL = SILVER_CTE_SQL + "SELECT * FROM lags"
+ATTACH_LAG_FEATURES_SQL = SILVER_CTE_SQL + """
+SELECT s.id, s.municipality, s.transaction_year, l.median_price_1year_ago, l.median_price_2year_ago,
+  l.median_price_3year_ago, l.median_price_4year_ago, l.median_price_5year_ago
+FROM silver s LEFT JOIN lags l ON l.municipality = s.municipality AND l.transaction_year = s.transaction_year
+"""
+CALENDAR_YEAR_LAGS_SQL = SILVER_CTE_SQL + """
+SELECT w.municipality, t.target_year,
+  max(CASE WHEN y.transaction_year = t.target_year - 1 THEN y.median_price END) AS median_price_1year_ago,
+  max(CASE WHEN y.transaction_year = t.target_year - 2 THEN y.median_price END) AS median_price_2year_ago,
+  max(CASE WHEN y.transaction_year = t.target_year - 3 THEN y.median_price END) AS median_price_3year_ago,
+  max(CASE WHEN y.transaction_year = t.target_year - 4 THEN y.median_price END) AS median_price_4year_ago,
+  max(CASE WHEN y.transaction_year = t.target_year - 5 THEN y.median_price END) AS median_price_5year_ago
+FROM (SELECT DISTINCT municipality FROM ward_year) w
+CROSS JOIN (SELECT CAST(range AS BIGINT) AS target_year FROM range(2015, 2027)) t
+LEFT JOIN ward_year y ON y.municipality = w.municipality
+GROUP BY 1, 2
+"""
+FIRST_MILESTONE_PIVOT_SQL = """
+SELECT program, municipality,
+  min(CASE WHEN event_type = 'announcement' THEN year END) AS announcement,
+  min(CASE WHEN event_type = 'development_start' THEN year END) AS development_start,
+  min(CASE WHEN event_type = 'development_completion' THEN year END) AS development_completion,
+  min(CASE WHEN event_type = 'implementation' THEN year END) AS implementation
+FROM milestones GROUP BY 1, 2
+"""
+EVENT_STEP_FLAGS_SQL = SILVER_CTE_SQL + "SELECT p.id, p.municipality, p.transaction_year, " + FLAG_COLUMNS_SQL + """
+FROM silver p LEFT JOIN firsts f ON f.municipality = p.municipality
+"""
+LOCATE_STATIONS_SQL = SILVER_CTE_SQL + "SELECT * FROM located"
+UNLOCATED_STATIONS_SQL = SILVER_CTE_SQL + """
+SELECT nearest_station, count(*) AS n_rows FROM silver
+WHERE nearest_station IS NOT NULL AND nearest_station NOT IN (SELECT station_name FROM stations)
+GROUP BY 1
+"""
+ATTACH_STATION_DISTANCE_SQL = SILVER_CTE_SQL + """
+SELECT s.id, s.nearest_station, l.distance_to_venue_km
+FROM silver s LEFT JOIN located l ON l.nearest_station = s.nearest_station
+"""
+ENRICH_WITH_GUESTS_SQL = SILVER_CTE_SQL + """
+SELECT s.id, s.transaction_year, g.actual_foreign_guests FROM silver s LEFT JOIN guests g ON g.year = s.transaction_year
+"""
+ENRICH_WITH_RESIDENTS_SQL = SILVER_CTE_SQL + """
+SELECT s.id, s.municipality, s.transaction_year, r.foreign_male_counts, r.foreign_female_counts, r.total_counts,
+  r.include_foreign_household_counts
+FROM silver s LEFT JOIN residents r ON r.municipality = s.municipality AND r.year = s.transaction_year
+"""
+ENRICH_WITH_FACILITY_COUNT_SQL = SILVER_CTE_SQL + """
+SELECT s.id, s.municipality, f.facility_count FROM silver s LEFT JOIN facilities f ON f.municipality = s.municipality
+"""
+INGEST_GUEST_WORKBOOKS_SQL = SILVER_CTE_SQL + "SELECT * FROM guests"
+INGEST_LODGING_LIST_SQL = SILVER_CTE_SQL + "SELECT * FROM facilities"
+BUILD_FEATURE_TABLE_SQL = FEATURES_CTE_SQL + "SELECT * FROM features"
+VALIDATE_RAW_DEALS_SQL = """
+SELECT id, column_name, value FROM (
+  SELECT id, 'transaction_price' AS column_name, transaction_price AS value,
+    NOT regexp_full_match(transaction_price, '[0-9]+') AS bad FROM deals
+  UNION ALL SELECT id, 'coverage_ratio', coverage_ratio, NOT regexp_full_match(coverage_ratio, '[0-9]+') FROM deals
+  UNION ALL SELECT id, 'floor_area_ratio', floor_area_ratio, NOT regexp_full_match(floor_area_ratio, '[0-9]+') FROM deals
+  UNION ALL SELECT id, 'area_sqm', area_sqm, NOT (regexp_full_match(area_sqm, '[0-9]+') OR area_sqm = '2,000㎡以上') FROM deals
+  UNION ALL SELECT id, 'building_year', building_year,
+    NOT (building_year = '戦前' OR regexp_full_match(building_year, '[0-9]{4}年')) FROM deals
+  UNION ALL SELECT id, 'time_to_station', time_to_station, NOT (regexp_full_match(time_to_station, '[0-9]+')
+    OR time_to_station IN ('30分～60分', '1H～1H30', '1H30～2H', '2H～')) FROM deals
+  UNION ALL SELECT id, 'transaction_period', transaction_period,
+    NOT regexp_full_match(transaction_period, '[0-9]{4}年第[1-4]四半期') FROM deals
+) WHERE value IS NOT NULL AND bad
+"""

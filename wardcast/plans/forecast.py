@@ -12,6 +12,7 @@ from wardcast.operators import forecast
 from wardcast.operators.additive import AdditiveModel
 from wardcast.operators.backtest import model_input
 from wardcast.operators.features import ward_yearly_median_lags
+from wardcast.plans.features import FEATURES_CTE_SQL
 from wardcast.plans.inputs import Inputs
 from wardcast.plans.model import fit, training_rows
 from wardcast.session import run_path
@@ -134,3 +135,10 @@ def rank_wards_by_index(spark: SparkSession, base: str) -> DataFrame:
     return forecast.rank_by_value(idx, "municipality", "rate_of_increase")
 
 
+
+
+# Reference SQL (DuckDB, tables registered as views under their names), used by the tests.
+
+FREEZE_COVARIATES_SQL = FEATURES_CTE_SQL + "SELECT municipality, " + ", ".join(
+    f"median({c}) AS {c}" for c in presets.FROZEN_COVARIATES
+) + " FROM features WHERE transaction_year = 2025 AND municipality IS NOT NULL GROUP BY 1"

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardcast import presets
 from wardcast.operators import additive, backtest
+from wardcast.plans.features import FEATURES_CTE_SQL
 from wardcast.plans.inputs import Inputs
 
 FIT_FOLD = 3
@@ -101,3 +102,36 @@ def backtest_price_model(spark: SparkSession, base: str) -> DataFrame:
     inputs = backtest.model_input(Inputs(spark, base).features).persist()
     metrics, _ = backtest_models(inputs)
     return metrics
+
+
+# Reference SQL (DuckDB, tables registered as views under their names), used by the tests.
+
+FOLDS_CTE_SQL = """,
+folds AS (
+  SELECT * FROM (VALUES (1, 'train', 2014, 2016), (1, 'test', 2017, 2019), (2, 'train', 2014, 2019),
+    (2, 'test', 2020, 2022), (3, 'train', 2014, 2022), (3, 'test', 2023, 2025)) t(fold, role, y0, y1)
+)
+"""
+MODEL_INPUT_TABLE_SQL = FEATURES_CTE_SQL + "SELECT id, transaction_price AS target, " + ", ".join(
+    f'"{c}"' for c in presets.MODEL_FEATURES
+) + " FROM features"
+EXPANDING_FOLDS_SQL = FEATURES_CTE_SQL + FOLDS_CTE_SQL + """
+SELECT CAST(f.fold AS INTEGER) AS fold, x.id, x.transaction_year, f.role
+FROM features x JOIN folds f ON x.transaction_year BETWEEN f.y0 AND f.y1
+"""
+BASELINE_BACKTEST_METRICS_SQL = FEATURES_CTE_SQL + FOLDS_CTE_SQL + """,
+assigned AS (
+  SELECT f.fold, f.role, CAST(x.transaction_price AS DOUBLE) AS y
+  FROM features x JOIN folds f ON x.transaction_year BETWEEN f.y0 AND f.y1
+),
+train AS (SELECT fold, count(*) AS n_train, avg(y) AS p FROM assigned WHERE role = 'train' GROUP BY 1),
+test AS (
+  SELECT a.fold, a.y, t.p, avg(a.y) OVER (PARTITION BY a.fold) AS ybar
+  FROM assigned a JOIN train t USING (fold) WHERE a.role = 'test'
+)
+SELECT CAST(t.fold AS INTEGER) AS fold, t.n_train, count(*) AS n_test, avg(abs(y - p)) AS mae,
+  avg((y - p) * (y - p)) AS mse, sqrt(avg((y - p) * (y - p))) AS rmse,
+  avg(abs(y - p) / greatest(abs(y), 2.220446049250313e-16)) AS mape,
+  CASE WHEN sum((y - ybar) * (y - ybar)) <> 0 THEN 1 - sum((y - p) * (y - p)) / sum((y - ybar) * (y - ybar)) END AS r2
+FROM test JOIN (SELECT fold, n_train FROM train) t USING (fold) GROUP BY t.fold, t.n_train
+"""
