@@ -28,7 +28,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,42 +56,31 @@ class Term:
             return len(self.cuts) + 2
         return len(self.categories) + 1 + (1 if self.has_other else 0)
 
-    def bin_index(self) -> Column:
-        """Bin of each row as an int column; unseen categories get -1."""
+    def _category_scores(self) -> dict[str, float]:
+        return {c: float(v) for c, v in zip(self.categories, self.scores[1 : len(self.categories) + 1])}
+
+    def bins_of(self, values: pd.Series) -> np.ndarray:
+        """Bin of each value (0 for NULL); an unseen category gets -1, or the `__other__` bin."""
         if self.kind == "numeric":
-            return self._by_range([str(i) for i in range(self.n_bins)])
+            x = pd.to_numeric(values, errors="coerce").astype("float64").to_numpy()
+            idx = np.searchsorted(np.asarray(self.cuts, dtype=float), x, side="right") + 1
+            idx[np.isnan(x)] = 0
+            return idx.astype(np.int64)
+        lookup = {c: i + 1 for i, c in enumerate(self.categories)}
         unknown = self.n_bins - 1 if self.has_other else -1
-        return self._by_category(list(range(1, len(self.categories) + 1)), 0, unknown, "int")
+        idx = values.map(lookup).astype("float64").fillna(unknown).to_numpy().astype(np.int64)
+        idx[values.isna().to_numpy()] = 0
+        return idx
 
-    def score(self) -> Column:
-        """Score of each row's bin as a double column (0 for an unseen category)."""
-        scores = [float(s) for s in self.scores]
+    def scores_of(self, values: pd.Series) -> np.ndarray:
+        """Score of each value's bin; 0 for a category never seen in training."""
+        scores = np.asarray(self.scores, dtype=float)
         if self.kind == "numeric":
-            return self._by_range([f"{s!r}D" for s in scores])
-        fallback = scores[-1] if self.has_other else 0.0
-        return self._by_category(scores[1 : len(self.categories) + 1], scores[0], fallback, "double")
-
-    def _by_range(self, values: list[str]) -> Column:
-        """values[0] for NULL, values[i] for the i-th range bin, as one CASE WHEN.
-
-        The expression is handed to Spark as SQL text in one call, and code generation
-        splits a long CASE WHEN into small methods however many bins there are.
-        """
-        x = f"CAST(`{self.name}` AS DOUBLE)"
-        parts = [f"CASE WHEN {x} IS NULL THEN {values[0]}"]
-        parts += [f"WHEN {x} < {float(c)!r}D THEN {values[i + 1]}" for i, c in enumerate(self.cuts)]
-        parts.append(f"ELSE {values[len(self.cuts) + 1]} END")
-        return F.expr(" ".join(parts))
-
-    def _by_category(self, values: list, null_value, missing, dtype: str) -> Column:
-        """Lookup of the category in a literal map; NULL gives `null_value`, an absent key `missing`."""
-        x = F.col(self.name)
-        if not self.categories:
-            found = F.lit(None).cast(dtype)
-        else:
-            mapping = F.map_from_arrays(F.lit(list(self.categories)), F.lit(list(values)).cast(f"array<{dtype}>"))
-            found = F.try_element_at(mapping, x.cast("string"))
-        return F.when(x.isNull(), F.lit(null_value).cast(dtype)).otherwise(F.coalesce(found, F.lit(missing).cast(dtype)))
+            return scores[self.bins_of(values)]
+        fallback = float(scores[-1]) if self.has_other else 0.0
+        out = values.map(self._category_scores()).astype("float64").fillna(fallback).to_numpy()
+        out[values.isna().to_numpy()] = float(scores[0])
+        return out
 
     def labels(self) -> list[tuple[str | None, float | None, float | None]]:
         """(bin_label, bin_low, bin_high) of each bin, in bin order."""
@@ -118,13 +107,11 @@ class AdditiveModel:
     def features(self) -> list[str]:
         return [t.name for t in self.terms]
 
-    def contributions(self) -> list[Column]:
-        return [t.score().alias(t.name) for t in self.terms]
-
-    def prediction(self) -> Column:
-        total = F.lit(float(self.intercept))
+    def predict_frame(self, pdf: pd.DataFrame) -> np.ndarray:
+        """Intercept plus the score of every term, summed in term order."""
+        total = np.full(len(pdf), float(self.intercept))
         for t in self.terms:
-            total = total + t.score()
+            total = total + t.scores_of(pdf[t.name])
         return total
 
     def term_table(self, spark) -> DataFrame:
@@ -202,8 +189,9 @@ STATS_SCHEMA = T.StructType(
 )
 
 
-def _stats_partition(sizes: list[int], offsets: list[int]):
+def _stats_partition(terms: list[Term], target: str, offsets: list[int]):
     """Per-partition bin statistics: diagonal entries carry counts and target sums, others pair counts."""
+    sizes = [t.n_bins for t in terms]
     n_feat = len(sizes)
     total_bins = offsets[-1] + sizes[-1]
 
@@ -214,8 +202,8 @@ def _stats_partition(sizes: list[int], offsets: list[int]):
         for pdf in batches:
             if len(pdf) == 0:
                 continue
-            y = pdf["_y"].to_numpy(dtype=np.float64)
-            bins = [pdf[f"_b{j}"].to_numpy(dtype=np.int64) for j in range(n_feat)]
+            y = pd.to_numeric(pdf[target]).astype("float64").to_numpy()
+            bins = [t.bins_of(pdf[t.name]) for t in terms]
             for j in range(n_feat):
                 g = bins[j] + offsets[j]
                 diag_n += np.bincount(g, minlength=total_bins)
@@ -285,7 +273,7 @@ def fit_additive_model(
     rounds: int = 300,
     learning_rate: float = 0.1,
     smoothing: float = 5.0,
-    accuracy: int = 10_000,
+    accuracy: int = 1_000,
 ) -> AdditiveModel:
     """Fit the additive model of `target` on `features`; text features are listed in `text_features`."""
     spark = df.sparkSession
@@ -301,11 +289,8 @@ def fit_additive_model(
     sizes = [t.n_bins for t in terms]
     offsets = list(np.cumsum([0] + sizes[:-1]))
     total_bins = int(sum(sizes))
-    encoded = rows.select(
-        F.col(target).cast("double").alias("_y"), *[t.bin_index().alias(f"_b{j}") for j, t in enumerate(terms)]
-    )
     stats = (
-        encoded.mapInPandas(_stats_partition(sizes, [int(o) for o in offsets]), STATS_SCHEMA)
+        rows.mapInPandas(_stats_partition(terms, target, [int(o) for o in offsets]), STATS_SCHEMA)
         .groupBy("g1", "g2")
         .agg(F.sum("n").alias("n"), F.sum("sy").alias("sy"))
         .toPandas()
@@ -330,18 +315,49 @@ def fit_additive_model(
 
 
 def score(df: DataFrame, model: AdditiveModel, keep: Sequence[str] = ("id",), alias: str = "prediction") -> DataFrame:
-    """Prediction of every row: intercept plus the score of each feature's bin."""
-    return df.select(*keep, model.prediction().alias(alias))
+    """Prediction of every row: intercept plus the score of each feature's bin.
+
+    Scoring runs as an Arrow-batched numpy kernel (binary search over bin edges, hash
+    lookups for categories): the same arithmetic as the term table, without compiling
+    one branch per bin of every feature into the query plan.
+    """
+    keep = list(keep)
+    cols = keep + [f for f in model.features if f not in keep]
+    fields = [df.schema[c] for c in keep] + [T.StructField(alias, T.DoubleType())]
+
+    def run(batches):
+        for pdf in batches:
+            out = pdf[keep].copy()
+            out[alias] = model.predict_frame(pdf)
+            yield out
+
+    return df.select(*cols).mapInPandas(run, T.StructType(fields))
 
 
 def explain_local(df: DataFrame, model: AdditiveModel, key: str = "id") -> DataFrame:
     """One row per input row and term (intercept included): the value as text and its contribution."""
-    parts = [F.struct(F.lit(INTERCEPT).alias("term"), F.lit(None).cast("string").alias("value"), F.lit(float(model.intercept)).alias("contribution"))]
-    for t in model.terms:
-        parts.append(
-            F.struct(F.lit(t.name).alias("term"), F.col(t.name).cast("string").alias("value"), t.score().alias("contribution"))
-        )
-    return df.select(key, F.inline(F.array(*parts)))
+    texts = [F.col(t.name).cast("string").alias(f"_v{j}") for j, t in enumerate(model.terms)]
+    names = [INTERCEPT] + model.features
+    schema = T.StructType(
+        [df.schema[key], T.StructField("term", T.StringType()), T.StructField("value", T.StringType()),
+         T.StructField("contribution", T.DoubleType())]
+    )
+
+    def run(batches):
+        for pdf in batches:
+            n = len(pdf)
+            contrib = [np.full(n, float(model.intercept))] + [t.scores_of(pdf[t.name]) for t in model.terms]
+            values = [np.full(n, None, dtype=object)] + [pdf[f"_v{j}"].to_numpy(dtype=object) for j in range(len(model.terms))]
+            yield pd.DataFrame(
+                {
+                    key: np.repeat(pdf[key].to_numpy(dtype=object), len(names)),
+                    "term": np.tile(np.asarray(names, dtype=object), n),
+                    "value": np.stack(values, axis=1).reshape(-1),
+                    "contribution": np.stack(contrib, axis=1).reshape(-1),
+                }
+            )
+
+    return df.select(key, *model.features, *texts).mapInPandas(run, schema)
 
 
 def explain_global(terms: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wardcast import presets
 from wardcast.operators.cleaning import with_unit_price
-from wardcast.operators.side_tables import event_step_flags
+from wardcast.operators.side_tables import event_step_flags, station_distances
 from wardcast.operators.stats import broadcast_checked, grouped_median
 
 
@@ -84,13 +84,16 @@ def build_feature_table(
 ) -> DataFrame:
     """The 46-column feature table: one row per silver row, side tables joined by key.
 
-    `stations` is the located-station table `(nearest_station, ..., distance_to_venue_km)`.
+    `stations` is the gazetteer `(station_name, latitude, longitude)`. Its distances are
+    computed once per gazetteer row and joined by exact name, which gives every
+    transaction the same distance as locating its distinct station first, without a
+    separate pass over the transactions to find the distinct names.
     """
     priced = with_unit_price(silver)
     g = broadcast_checked(guests.select(F.col("year").alias("transaction_year"), "actual_foreign_guests"))
     r = broadcast_checked(residents.select("municipality", F.col("year").alias("transaction_year"), *presets.RESIDENT_COUNTS))
     f = broadcast_checked(facilities.where(F.col("municipality").isNotNull()).select("municipality", "facility_count"))
-    s = broadcast_checked(stations.select("nearest_station", "distance_to_venue_km"))
+    s = broadcast_checked(station_distances(stations))
     lags = ward_yearly_median_lags(silver)
     out = (
         priced.join(g, "transaction_year", "left")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardcast import presets
-from wardcast.operators.additive import AdditiveModel
+from wardcast.operators.additive import AdditiveModel, score
 from wardcast.operators.features import lags_from_history
 from wardcast.operators.side_tables import event_step_flags
 from wardcast.operators.stats import broadcast_checked, grouped_median
@@ -65,7 +65,8 @@ def scenario_sweep(scenario: DataFrame, model: AdditiveModel, milestones: DataFr
     """Score every scenario row in each year with frozen lags and refreshed flags."""
     spread = scenario.withColumn("transaction_year", F.explode(F.array(*[F.lit(y).cast("long") for y in years])))
     flagged = event_step_flags(spread, milestones)
-    return flagged.select("id", "municipality", F.col("transaction_year").alias("year"), model.prediction().alias("prediction"))
+    scored = score(flagged, model, keep=["id", "municipality", "transaction_year"])
+    return scored.select("id", "municipality", F.col("transaction_year").alias("year"), "prediction")
 
 
 def recursive_forecast(
@@ -89,11 +90,10 @@ def recursive_forecast(
     for year in range(first_year, last_year + 1):
         rows = at_year(scenario, year, milestones)
         rows = lags_from_history(rows, hist, "transaction_year", n_lags)
-        scored = rows.select(
-            "id", "municipality", F.col("transaction_year").alias("year"), model.prediction().alias("prediction"),
-            *lag_cols, "area_sqm",
+        scored = score(rows, model, keep=["id", "municipality", "transaction_year", *lag_cols, "area_sqm"])
+        scored = cut_lineage(
+            scored.select("id", "municipality", F.col("transaction_year").alias("year"), "prediction", *lag_cols, "area_sqm")
         )
-        scored = cut_lineage(scored)
         outputs.append(scored.drop("area_sqm"))
         if year > first_year:
             unit = scored.where(F.col("municipality").isNotNull()).select(

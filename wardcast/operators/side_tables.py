@@ -90,6 +90,14 @@ def locate_places(
     )
 
 
+def station_distances(gazetteer: DataFrame, anchor: tuple[float, float] = presets.VENUE_ANCHOR) -> DataFrame:
+    """`(nearest_station, distance_to_venue_km)` for every gazetteer entry."""
+    return gazetteer.select(
+        F.col("station_name").alias("nearest_station"),
+        haversine_km("latitude", "longitude", anchor[0], anchor[1]).alias("distance_to_venue_km"),
+    )
+
+
 def unlocated_names(df: DataFrame, gazetteer: DataFrame, name_col: str = "nearest_station") -> DataFrame:
     """Names used by `df` that the gazetteer lacks, with the number of rows naming each."""
     gaz = broadcast_checked(gazetteer.select(F.col("station_name").alias(name_col)).distinct())

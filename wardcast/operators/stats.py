@@ -4,9 +4,10 @@ Exact medians
 -------------
 Spark's `median` buffers every distinct value of a group inside one task. That is the
 fastest plan while groups are small, and a task killer when one ward holds a third of a
-100 TB table. `grouped_median` therefore measures the largest group first and picks:
+100 TB table. `grouped_median` therefore bounds the group size first and picks:
 
-* `buffer`: `groupBy().agg(median)` when the largest group fits `max_buffer_rows`;
+* `buffer`: `groupBy().agg(median)` when the whole input has at most `max_buffer_rows`
+  rows, so no group can exceed that;
 * `band`: an exact selection that never gathers a group. A mergeable quantile sketch
   (`percentile_approx`, partial aggregation on the map side) brackets the median between
   two values whose rank error is bounded; one more pass counts the rows below the band
@@ -25,11 +26,33 @@ from pyspark.sql import functions as F
 
 DEFAULT_MAX_BUFFER_ROWS = 2_000_000
 DEFAULT_BROADCAST_ROWS = 1_000_000
+DEFAULT_BROADCAST_BYTES = 64 << 20
 BAND_ACCURACY = 100_000
 
 
-def broadcast_checked(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only for a side whose row count is measured and small; else a shuffle join."""
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size bound for a plan (file sizes propagated through filters and
+    aggregates, which never add rows); None when it cannot be read."""
+    try:
+        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        return int(size if isinstance(size, int) else size.toString())
+    except Exception:
+        return None
+
+
+def broadcast_checked(
+    dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES
+) -> DataFrame:
+    """Hint a broadcast only for a side whose size is bounded and small; else a shuffle join.
+
+    A side read from small tables is bounded by the optimizer's size estimate, with no
+    job. A side derived from a large table (an aggregate of the fact table, say) is
+    persisted and counted: the join then reads the cached rows, so the count costs one
+    short job and no recomputation.
+    """
+    size = estimated_bytes(dim)
+    if size is not None and size <= max_bytes:
+        return F.broadcast(dim)
     dim = dim.persist()
     if dim.count() <= max_rows:
         return F.broadcast(dim)
@@ -57,8 +80,9 @@ def grouped_median(
     exprs = {name: (F.col(c) if isinstance(c, str) else c).cast("double") for name, c in values.items()}
     base = df.select(*keys, *[e.alias(n) for n, e in exprs.items()])
     if method == "auto":
-        largest = base.groupBy(*keys).count().agg(F.max("count")).first()[0]
-        method = "buffer" if (largest or 0) <= max_buffer_rows else "band"
+        # No group can outgrow the whole input, so a bounded count of the input decides:
+        # it stops reading once the bound is passed.
+        method = "buffer" if base.limit(max_buffer_rows + 1).count() <= max_buffer_rows else "band"
     if method == "buffer":
         aggs = _median_expr({n: F.col(n) for n in exprs})
         if count_alias:

@@ -68,5 +68,5 @@ class Inputs:
     def features(self) -> DataFrame:
         """The 46-column feature table."""
         return build_feature_table(
-            self.silver, self.guests, self.residents, self.facilities, self.milestones, self.located_stations
+            self.silver, self.guests, self.residents, self.facilities, self.milestones, self.stations
         )

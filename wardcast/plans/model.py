@@ -87,7 +87,7 @@ def backtest_models(inputs: DataFrame) -> tuple[DataFrame, dict[int, additive.Ad
         models[fold] = model
         counts.append((fold, model.n_rows))
         test = assigned.where((F.col("fold") == fold) & (F.col("role") == "test"))
-        part = test.select("fold", "target", model.prediction().alias("prediction"))
+        part = additive.score(test, model, keep=["fold", "target"])
         scored = part if scored is None else scored.unionByName(part)
     n_train = inputs.sparkSession.createDataFrame(counts, "fold int, n_train long")
     metrics = backtest.regression_metrics(scored, ["fold"])
