@@ -31,7 +31,7 @@ def test_term_laws_and_accuracy(spark, planted):
     assert abs(terms.loc[terms.term == "intercept", "score"].iloc[0] - mean) < 1e-9
     for name, part in terms[terms.term != "intercept"].groupby("term"):
         assert abs((part.score * part.n_rows).sum() / part.n_rows.sum()) < 1e-6 * abs(mean)
-    scored = planted.select("id", "year", "target", model.prediction().alias("prediction"))
+    scored = additive.score(planted, model, keep=["id", "year", "target"])
     test = scored.where(F.col("year") > 2022)
     m = regression_metrics(test.withColumn("g", F.lit(1)), ["g"]).first()
     base = test.agg(F.avg(F.abs(F.col("target") - F.lit(mean)))).first()[0]
