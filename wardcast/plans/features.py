@@ -5,23 +5,35 @@ Each query takes a session and the folder of input tables and returns a DataFram
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardcast import presets
 from wardcast.operators import cleaning, features, side_tables
 from wardcast.operators.stats import broadcast_checked
-from wardcast.plans.inputs import Inputs
+from wardcast.plans.inputs import Inputs, keep
+
+log = logging.getLogger(__name__)
 
 
 def clean_deals_to_silver(spark: SparkSession, base: str) -> DataFrame:
-    """Typed silver rows of the city's transactions."""
-    return Inputs(spark, base).silver
+    """Typed silver rows of the city's transactions, written as the silver table.
+
+    The casts are strict: a value that does not parse stops the write (see
+    `validate_raw_deals` for the quarantine list).
+    """
+    return keep(Inputs(spark, base).silver, "silver_deals")
 
 
 def validate_raw_deals(spark: SparkSession, base: str) -> DataFrame:
-    """Raw deal values the silver casts cannot read, one row per (id, column)."""
-    return cleaning.validate_raw_deals(Inputs(spark, base).deals)
+    """Raw deal values the silver casts cannot read, one row per (id, column); the raw rows
+    holding them are kept in a quarantine table apart from silver."""
+    inp = Inputs(spark, base)
+    bad = keep(cleaning.validate_raw_deals(inp.deals), "deal_bad_values")
+    keep(inp.deals.join(bad.select("id").distinct(), "id", "left_semi"), "deal_quarantine")
+    return bad
 
 
 def unit_price_table(spark: SparkSession, base: str) -> DataFrame:
@@ -65,8 +77,12 @@ def event_step_flags(spark: SparkSession, base: str) -> DataFrame:
 
 
 def locate_stations(spark: SparkSession, base: str) -> DataFrame:
-    """Coordinates and venue distance of every station named by city transactions."""
-    return Inputs(spark, base).located_stations
+    """Coordinates and venue distance of every station named by city transactions, written
+    as the station-distance table; the number of names not found is logged."""
+    located = keep(Inputs(spark, base).located_stations, "station_distance")
+    missing = located.where(F.col("latitude").isNull()).count()
+    log.info("stations not found in the gazetteer: %d", missing)
+    return located
 
 
 def unlocated_stations(spark: SparkSession, base: str) -> DataFrame:
@@ -114,18 +130,18 @@ def enrich_with_facility_count(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ingest_guest_workbooks(spark: SparkSession, base: str) -> DataFrame:
-    """Each year's prefecture foreign-guest total from workbook cells."""
-    return Inputs(spark, base).guests
+    """Each year's prefecture foreign-guest total from workbook cells, written as the silver guest table."""
+    return keep(Inputs(spark, base).guests, "silver_guests")
 
 
 def ingest_lodging_list(spark: SparkSession, base: str) -> DataFrame:
-    """Lodging facilities per ward, the ward taken from the address."""
-    return Inputs(spark, base).facilities
+    """Lodging facilities per ward, the ward taken from the address, written as the silver table."""
+    return keep(Inputs(spark, base).facilities, "silver_facilities")
 
 
 def build_feature_table(spark: SparkSession, base: str) -> DataFrame:
-    """The 46-column feature table."""
-    return Inputs(spark, base).features
+    """The 46-column feature table, kept as a written table for reports and the model."""
+    return keep(Inputs(spark, base).features, "features")
 
 
 # Reference SQL (DuckDB, tables registered as views under their names), used by the tests

@@ -13,7 +13,7 @@ from wardcast.operators.additive import AdditiveModel
 from wardcast.operators.backtest import model_input
 from wardcast.operators.features import ward_yearly_median_lags
 from wardcast.plans.features import FEATURES_CTE_SQL
-from wardcast.plans.inputs import Inputs
+from wardcast.plans.inputs import Inputs, keep
 from wardcast.plans.model import fit, training_rows
 from wardcast.session import run_path
 from wardcast.sources.tables import export_csv
@@ -92,8 +92,11 @@ def scenario_sweep(spark: SparkSession, base: str) -> DataFrame:
 
 
 def recursive_ward_forecast(spark: SparkSession, base: str) -> DataFrame:
-    """Scenario prices forecast year by year, each year's ward medians fed back as lags."""
-    return run_forecast(spark, base).predictions
+    """Scenario prices forecast year by year, each year's ward medians fed back as lags; the
+    per-year ward history is kept as a written table for inspection."""
+    run = run_forecast(spark, base)
+    keep(forecast.forecast_history_table(run.history, presets.HISTORY_FIRST_YEAR, BASE), "forecast_history")
+    return run.predictions
 
 
 def forecast_history(spark: SparkSession, base: str) -> DataFrame:

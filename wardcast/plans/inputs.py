@@ -18,8 +18,16 @@ from wardcast.operators.side_tables import (
     locate_places,
     residents_from_rows,
 )
-from wardcast.session import configure
-from wardcast.sources.tables import scan_table
+from wardcast.session import configure, run_path
+from wardcast.sources.tables import scan_table, write_table
+
+
+def keep(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` as a fresh table under the session's shared folder and return it read back."""
+    spark = df.sparkSession
+    path = run_path(spark, name)
+    write_table(df, path, "table")
+    return scan_table(spark, path, "table")
 
 
 class Inputs:

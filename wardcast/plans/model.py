@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardcast import presets
 from wardcast.operators import additive, backtest
 from wardcast.plans.features import FEATURES_CTE_SQL
-from wardcast.plans.inputs import Inputs
+from wardcast.plans.inputs import Inputs, keep
 
 FIT_FOLD = 3
 
@@ -52,9 +52,10 @@ def fitted_model(spark: SparkSession, base: str, fold: int = FIT_FOLD) -> tuple[
 
 
 def fit_additive_model(spark: SparkSession, base: str) -> DataFrame:
-    """Term table of the additive model fitted on the training years of fold 3."""
+    """Term table of the additive model fitted on the training years of fold 3, kept as a
+    written table from which `additive.model_from_terms` rebuilds the model."""
     model, _ = fitted_model(spark, base)
-    return model.term_table(spark)
+    return keep(model.term_table(spark), "model_terms")
 
 
 def score_additive_model(spark: SparkSession, base: str) -> DataFrame:
