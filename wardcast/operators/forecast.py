@@ -3,7 +3,7 @@
 The scenario table has one row per historical transaction and is persisted once; every
 forecast year is a projection of it (new year, refreshed flags, lags from the history)
 followed by one grouped median. The ward history is tiny (wards × years) and is
-checkpointed after every year, so the plan does not grow with the horizon.
+checkpointed after every year, so neither the plan nor the lineage grows with the horizon.
 """
 
 from __future__ import annotations
@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 
 from wardcast import presets
 from wardcast.operators.additive import AdditiveModel, score
-from wardcast.operators.features import lags_from_history
 from wardcast.operators.side_tables import event_step_flags
-from wardcast.operators.stats import broadcast_checked, grouped_median
+from wardcast.operators.stats import broadcast_checked, grouped_median, median_method
 from wardcast.session import cut_lineage
 
 SCENARIO_COLUMNS = tuple(c for c in presets.FEATURE_COLUMNS if c not in ("transaction_price", "price_per_sqm"))
@@ -87,19 +86,24 @@ def recursive_forecast(
     hist = cut_lineage(history.select("municipality", F.col("year").cast("long"), F.col("median_price").cast("double")))
     outputs = []
     lag_cols = [f"median_price_{k}year_ago" for k in range(1, n_lags + 1)]
+    # Every year scores the same scenario rows, so one bounded count picks the median
+    # method for all years.
+    method = median_method(scenario)
     for year in range(first_year, last_year + 1):
-        rows = at_year(scenario, year, milestones)
-        rows = lags_from_history(rows, hist, "transaction_year", n_lags)
+        rows = at_year(scenario.drop(*lag_cols), year, milestones)
+        rows = rows.join(broadcast_checked(lags_for_year(hist, year, n_lags)), "municipality", "left")
         scored = score(rows, model, keep=["id", "municipality", "transaction_year", *lag_cols, "area_sqm"])
-        scored = cut_lineage(
-            scored.select("id", "municipality", F.col("transaction_year").alias("year"), "prediction", *lag_cols, "area_sqm")
-        )
+        # A year's rows depend only on the persisted scenario and the checkpointed history,
+        # so caching them is enough: a lost executor recomputes one projection.
+        scored = scored.select(
+            "id", "municipality", F.col("transaction_year").alias("year"), "prediction", *lag_cols, "area_sqm"
+        ).persist()
         outputs.append(scored.drop("area_sqm"))
         if year > first_year:
             unit = scored.where(F.col("municipality").isNotNull()).select(
                 "municipality", "year", F.when(F.col("area_sqm") != 0, F.col("prediction") / F.col("area_sqm")).alias("_u")
             )
-            new = grouped_median(unit, ["municipality", "year"], {"median_price": "_u"})
+            new = grouped_median(unit, ["municipality", "year"], {"median_price": "_u"}, method=method)
             hist = cut_lineage(hist.unionByName(new.select("municipality", "year", "median_price")))
     preds = outputs[0]
     for part in outputs[1:]:
@@ -107,6 +111,14 @@ def recursive_forecast(
     return preds, hist
 
 
+def lags_for_year(history: DataFrame, year: int, n_lags: int = 5) -> DataFrame:
+    """One row per ward of the history: its values in calendar years `year - 1` … `year - n_lags`."""
+    recent = history.where((F.col("year") >= year - n_lags) & (F.col("year") < year))
+    return recent.groupBy("municipality").agg(
+        *[F.max(F.when(F.col("year") == year - k, F.col("median_price"))).alias(f"median_price_{k}year_ago") for k in range(1, n_lags + 1)]
+    )
+
+
 def prediction_agreement(preds: DataFrame, source: str, base_year: int, years: Sequence[int]) -> DataFrame:
     """Per later year: ids predicted in both years, the share predicted identically, and ward agreement."""
     base = preds.where(F.col("year") == base_year).select("id", F.col("municipality").alias("_w0"), F.col("prediction").alias("_p0"))

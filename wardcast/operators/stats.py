@@ -63,6 +63,14 @@ def _median_expr(values: dict[str, Column]) -> list[Column]:
     return [F.median(c).alias(name) for name, c in values.items()]
 
 
+def median_method(df: DataFrame, max_buffer_rows: int = DEFAULT_MAX_BUFFER_ROWS) -> str:
+    """`buffer` when `df` has at most `max_buffer_rows` rows (no group can be larger), else `band`.
+
+    The count stops reading once the bound is passed.
+    """
+    return "buffer" if df.limit(max_buffer_rows + 1).count() <= max_buffer_rows else "band"
+
+
 def grouped_median(
     df: DataFrame,
     keys: Sequence[str],
@@ -80,9 +88,7 @@ def grouped_median(
     exprs = {name: (F.col(c) if isinstance(c, str) else c).cast("double") for name, c in values.items()}
     base = df.select(*keys, *[e.alias(n) for n, e in exprs.items()])
     if method == "auto":
-        # No group can outgrow the whole input, so a bounded count of the input decides:
-        # it stops reading once the bound is passed.
-        method = "buffer" if base.limit(max_buffer_rows + 1).count() <= max_buffer_rows else "band"
+        method = median_method(base, max_buffer_rows)
     if method == "buffer":
         aggs = _median_expr({n: F.col(n) for n in exprs})
         if count_alias:

@@ -42,7 +42,14 @@ class Inputs:
 
     @cached_property
     def deals(self) -> DataFrame:
-        return self.table("deals")
+        """The raw deals. A table stored in fewer pieces than the session has cores (one
+        small file, say) is spread over the cores; a large table keeps its own splits and
+        is not shuffled."""
+        df = self.table("deals")
+        cores = self.spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+        return df
 
     @cached_property
     def silver(self) -> DataFrame:

@@ -57,9 +57,16 @@ def run_path(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise a DataFrame reliably in the checkpoint folder and cut its lineage."""
+    """Materialise a DataFrame reliably in the checkpoint folder and cut its lineage.
+
+    The rows are cached first, so the checkpoint write reads them instead of computing
+    the plan a second time.
+    """
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist()
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
 
 
 def local_path(path: str) -> str:
