@@ -67,8 +67,8 @@ def lags_from_history(
 def calendar_year_lags(medians: DataFrame, first_target: int, last_target: int, n: int = 5) -> DataFrame:
     """For each ward and target year, its median in each of the n calendar years before."""
     wards = medians.select("municipality").distinct()
-    targets = wards.crossJoin(
-        F.broadcast(medians.sparkSession.range(first_target, last_target + 1).select(F.col("id").alias("target_year")))
+    targets = wards.select(
+        "municipality", F.explode(F.sequence(F.lit(first_target).cast("long"), F.lit(last_target).cast("long"))).alias("target_year")
     )
     out = lags_from_history(targets, medians, year_col="target_year", n=n, history_year="transaction_year")
     return out.select("municipality", "target_year", *presets.LAG_COLUMNS)

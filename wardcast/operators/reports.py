@@ -23,10 +23,13 @@ def cell_counts(df: DataFrame, dims=("municipality", "transaction_year", "transa
 
 def observed_grid(df: DataFrame, dims: Sequence[str]) -> DataFrame:
     """Product of the distinct observed values of each dimension (not a calendar range)."""
-    grid = None
-    for d in dims:
-        values = df.select(d).distinct()
-        grid = values if grid is None else grid.crossJoin(F.broadcast(values))
+    first, *rest = dims
+    # The other dimensions are calendar-like (years, quarters): their distinct values are a
+    # short list each, read once and exploded onto every value of the first dimension.
+    row = df.agg(*[F.array_sort(F.collect_set(d)).alias(d) for d in rest]).first()
+    grid = df.select(first).distinct()
+    for d in rest:
+        grid = grid.withColumn(d, F.explode(F.lit(list(row[d])).cast(f"array<{df.schema[d].dataType.simpleString()}>")))
     return grid
 
 
@@ -74,7 +77,7 @@ def profile_columns(df: DataFrame, approximate: bool = False, rsd: float = 0.01)
         [(f.name, f.dataType.simpleString(), i) for i, f in enumerate(df.schema.fields)],
         "column_name string, data_type string, ord int",
     )
-    rows = df.agg(F.count(F.lit(1)).alias("row_count"))
+    rows = df.count()
     long = _unpivot_as_text(df, df.columns)
     if approximate:
         stats = long.groupBy("column_name").agg(
@@ -92,12 +95,11 @@ def profile_columns(df: DataFrame, approximate: bool = False, rsd: float = 0.01)
     return (
         F.broadcast(types)
         .join(stats, "column_name", "left")
-        .crossJoin(rows)
         .orderBy("ord")
         .select(
             "column_name",
             "data_type",
-            F.col("row_count").cast("long"),
+            F.lit(rows).cast("long").alias("row_count"),
             F.coalesce(F.col("non_null_count"), F.lit(0)).cast("long").alias("non_null_count"),
             F.coalesce(F.col(dist_col), F.lit(0)).cast("long").alias(dist_col),
         )

@@ -44,15 +44,12 @@ def growth_from_base(
     target_dates: Sequence[str] = presets.GROWTH_TARGET_DATES,
 ) -> DataFrame:
     """Trend growth in percent from the base date to each target date, per series."""
-    spark = decomposed.sparkSession
-    targets = spark.createDataFrame([(d,) for d in target_dates], "target string").select(
-        F.to_date("target").alias("target_date")
-    )
+    targets = F.array(*[F.to_date(F.lit(d)) for d in target_dates])
     series = decomposed.select("series").distinct()
     base = decomposed.where(F.col("date") == F.to_date(F.lit(base_date))).select("series", F.col("trend").alias("base_trend"))
     tgt = decomposed.select("series", F.col("date").alias("target_date"), F.col("trend").alias("target_trend"))
     out = (
-        series.crossJoin(F.broadcast(targets))
+        series.select("series", F.explode(targets).alias("target_date"))
         .join(base, "series", "left")
         .join(tgt, ["series", "target_date"], "left")
     )
@@ -65,10 +62,9 @@ def growth_from_base(
 
 def residual_bands(decomposed: DataFrame, benchmark: str = presets.CITY_LABEL, z: float = 1.96) -> DataFrame:
     """Band of ±z sample standard deviations of the benchmark's residuals, applied to every series."""
-    sigma = decomposed.where(F.col("series") == benchmark).agg(F.stddev_samp("resid").alias("_sigma"))
-    out = decomposed.crossJoin(F.broadcast(sigma)).select(
-        "series", "date", "resid", (F.lit(z) * F.col("_sigma")).alias("band")
-    )
+    # One number: the benchmark's residual spread, applied to every row.
+    sigma = decomposed.where(F.col("series") == benchmark).agg(F.stddev_samp("resid")).first()[0]
+    out = decomposed.select("series", "date", "resid", (F.lit(z) * F.lit(sigma).cast("double")).alias("band"))
     return out.withColumn("outside", F.abs(F.col("resid")) > F.col("band"))
 
 
@@ -86,7 +82,6 @@ def residual_extremes(decomposed: DataFrame, k: int = 3) -> DataFrame:
 
 def residual_histogram(decomposed: DataFrame, bins: int = 10) -> DataFrame:
     """Equal-width histogram of each series' residuals; the last bin holds the maximum; empty bins kept."""
-    spark = decomposed.sparkSession
     bounds = decomposed.groupBy("series").agg(F.min("resid").alias("_lo"), F.max("resid").alias("_hi")).withColumn(
         "_w", (F.col("_hi") - F.col("_lo")) / bins
     )
@@ -94,7 +89,7 @@ def residual_histogram(decomposed: DataFrame, bins: int = 10) -> DataFrame:
         F.least(F.floor((F.col("resid") - F.col("_lo")) / F.col("_w")).cast("int") + 1, F.lit(bins))
     )
     counts = decomposed.join(bounds, "series").groupBy("series", idx.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
-    all_bins = bounds.crossJoin(F.broadcast(spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))))
+    all_bins = bounds.select("*", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     return all_bins.join(counts, ["series", "bin"], "left").select(
         "series",
         "bin",

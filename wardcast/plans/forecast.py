@@ -74,8 +74,7 @@ def scenario_flag_pivot(spark: SparkSession, base: str) -> DataFrame:
     """
     inp = Inputs(spark, base)
     wards = scenario_of(inp).select("municipality").distinct()
-    years = spark.createDataFrame([(y,) for y in FORECAST_YEARS], "transaction_year long")
-    grid = wards.crossJoin(F.broadcast(years))
+    grid = wards.select("municipality", F.explode(F.sequence(F.lit(BASE).cast("long"), F.lit(LAST).cast("long"))).alias("transaction_year"))
     flagged = forecast.event_step_flags(grid, inp.milestones)
     return flagged.select(
         "municipality", F.col("transaction_year").alias("year"),
