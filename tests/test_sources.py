@@ -87,3 +87,14 @@ def test_workbook_cells_give_the_prefecture_total(spark):
     assert cells.where((F.col("row_no") == 4) & (F.col("col_no") == 13)).first()["cell_text"] == "120"
     out = [tuple(r) for r in guests_by_year(cells).collect()]
     assert out == [(2019, 120)]
+
+
+def test_utf8_csv_with_byte_order_mark(spark):
+    from wardcast.sources.tables import scan_utf8_csv
+
+    folder = tempfile.mkdtemp(prefix="calendar-")
+    # A made-up event calendar with a byte-order mark, CRLF line ends and a blank last line.
+    with open(os.path.join(folder, "events.csv"), "w", encoding="utf-8-sig", newline="") as fh:
+        fh.write("municipality,event_type,year,detail\r\n北区,announcement,2018,発表\r\n北区,implementation,2025,\r\n\r\n")
+    rows = scan_utf8_csv(spark, folder, "municipality string, event_type string, year long, detail string").collect()
+    assert [(r["municipality"], r["year"], r["detail"]) for r in rows] == [("北区", 2018, "発表"), ("北区", 2025, None)]

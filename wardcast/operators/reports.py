@@ -48,6 +48,11 @@ def value_counts(df: DataFrame, column: str, count_alias: str = "n_rows") -> Dat
     return counts.withColumn("position", F.row_number().over(w).cast("long"))
 
 
+def ordered_head(df: DataFrame, order: Sequence[str], n: int) -> DataFrame:
+    """The first `n` rows in a total order given by `order` (a preview; the limit is the point)."""
+    return df.orderBy(*order).limit(n)
+
+
 def group_mean(df: DataFrame, key: str, value: str, alias: str) -> DataFrame:
     """Mean of `value` per `key` over non-NULL values, smallest first, ties by code points."""
     agg = (

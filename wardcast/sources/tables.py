@@ -16,6 +16,11 @@ def scan_table(spark: SparkSession, base: str, name: str) -> DataFrame:
         return spark.read.parquet(path)
 
 
+def scan_utf8_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Typed UTF-8 CSV files with a header line; a byte-order mark and blank lines are skipped."""
+    return spark.read.option("header", True).option("encoding", "UTF-8").schema(schema).csv(path)
+
+
 def write_table(df: DataFrame, base: str, name: str, partition_by: list[str] | None = None) -> str:
     """Replace the Parquet table `<base>/<name>`; a rerun replaces, never appends."""
     path = table_path(base, name)
