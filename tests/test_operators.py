@@ -111,3 +111,13 @@ def test_extremes_ties_by_date(spark):
         "series", F.to_date("d").alias("date"), "resid")
     out = {(r["direction"], r["rank"]): str(r["date"]) for r in timeseries.residual_extremes(df).collect()}
     assert out[("high", 1)] == "2020-01-01" and out[("high", 2)] == "2020-04-01" and out[("low", 1)] == "2020-07-01"
+
+
+def test_event_dates_take_the_first_year_per_type(spark):
+    ms = spark.createDataFrame(
+        [("expo", "潮見区", "development_start", 2022), ("expo", "潮見区", "development_start", 2019),
+         ("ir", "潮見区", "announcement", 2019), ("expo", "朝霧区", "announcement", 2017)],
+        "program string, municipality string, event_type string, year long",
+    )
+    rows = [(str(r["date"]), r["label"]) for r in timeseries.event_dates(ms).collect()]
+    assert rows == [("2019-01-01", "development_start")]

@@ -99,6 +99,15 @@ def residual_histogram(decomposed: DataFrame, bins: int = 10) -> DataFrame:
     )
 
 
+def event_dates(milestones: DataFrame, ward: str = presets.HOST_WARD, program: str = "expo") -> DataFrame:
+    """Companion table of the trend report: `(date, label)` of one ward's milestones of one
+    program, dated to the first day of the milestone year, earliest year per type."""
+    firsts = milestones.where((F.col("municipality") == ward) & (F.col("program") == program)).groupBy("event_type").agg(
+        F.min("year").alias("year")
+    )
+    return firsts.select(F.make_date(F.col("year").cast("int"), F.lit(1), F.lit(1)).alias("date"), F.col("event_type").alias("label"))
+
+
 def trend_comparison(
     decomposed: DataFrame,
     groups: Sequence[str] = (presets.HOST_WARD, presets.COMPARISON_WARD, presets.CITY_LABEL),

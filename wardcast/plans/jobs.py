@@ -38,6 +38,7 @@ def trend_analysis(spark: SparkSession, base: str, out: str) -> DataFrame:
     export_csv(segment_report(with_unit_price(inp.silver)), table_path(out, "segment_trend_report_csv"))
     comparison = timeseries.trend_comparison(decomposed)
     export_csv(comparison, table_path(out, "trend_comparison_report_csv"))
+    export_csv(timeseries.event_dates(inp.milestones), table_path(out, "event_dates_csv"))
     return spark.read.option("header", True).schema("date date, price_per_sqm double, group string").csv(
         table_path(out, "trend_comparison_report_csv")
     )
