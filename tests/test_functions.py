@@ -58,6 +58,7 @@ def test_quarter_start(spark):
 
 
 def raw_row(**kw):
+    # A made-up raw transaction; tests override single fields.
     base = {c: None for c in RAW_DEAL_COLUMNS}
     base.update(id="x", type="中古マンション等", price_info_class="成約価格情報", municipality_code="27100",
                 prefecture="大阪府", municipality="大阪市北区", transaction_price="1000", area_sqm="50")

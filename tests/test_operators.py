@@ -114,6 +114,7 @@ def test_extremes_ties_by_date(spark):
 
 
 def test_event_dates_take_the_first_year_per_type(spark):
+    # A made-up milestone calendar.
     ms = spark.createDataFrame(
         [("expo", "潮見区", "development_start", 2022), ("expo", "潮見区", "development_start", 2019),
          ("ir", "潮見区", "announcement", 2019), ("expo", "朝霧区", "announcement", 2017)],

@@ -36,8 +36,8 @@ def raw_to_silver(
 ) -> DataFrame:
     """Run the whole load and return `(table_name, n_rows)` of the written tables.
 
-    Deal values that do not parse stop the job (ANSI casts), as the silver contract
-    requires; `wardcast.operators.cleaning.validate_raw_deals` lists them beforehand.
+    Deal values that do not parse stop the job (ANSI casts) instead of reaching silver;
+    `wardcast.operators.cleaning.validate_raw_deals` lists them beforehand.
     """
     raw_ns, silver_ns = table_path(warehouse, "raw"), table_path(warehouse, "silver")
     ensure_folder(raw_ns)
