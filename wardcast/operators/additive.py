@@ -123,6 +123,9 @@ class AdditiveModel:
         return spark.createDataFrame(rows, schema)
 
 
+FOLD = "_fold"
+
+
 def _bin_specs(
     df: DataFrame,
     target: str,
@@ -131,14 +134,13 @@ def _bin_specs(
     max_bins: int,
     max_categories: int,
     accuracy: int,
-) -> tuple[list[Term], float, int]:
-    """(terms with bin edges and category lists, target mean, row count): two aggregations.
+) -> dict[int, tuple[dict[str, Term], float, int]]:
+    """Per model (`_fold`): terms with bin edges and category lists, target mean, row count.
 
-    Numeric edges come from one pass of mergeable quantile sketches. Text categories are
-    counted once; a window per feature ranks them, so only the top `max_categories` of
-    each feature reach the driver.
+    Two aggregations serve every model at once. Numeric edges come from mergeable quantile
+    sketches. Text categories are counted once; a window per model and feature ranks
+    them, so only the top `max_categories` of each reach the driver.
     """
-    terms: dict[str, Term] = {}
     probs = [k / max_bins for k in range(1, max_bins)]
     aggs = [F.avg(F.col(target).cast("double")).alias("_mean"), F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(numeric):
@@ -148,39 +150,50 @@ def _bin_specs(
             F.min(x).alias(f"lo{i}"),
             F.max(x).alias(f"hi{i}"),
         ]
-    row = df.agg(*aggs).first()
-    for i, c in enumerate(numeric):
-        qs = row[f"q{i}"] or []
-        lo, hi = row[f"lo{i}"], row[f"hi{i}"]
-        cuts = sorted({float(q) for q in qs if q is not None and lo is not None and float(q) > float(lo)})
-        # The largest value gets a bin of its own: a top-code or an extreme value must not
-        # pull the mean of the whole top quantile bin.
-        if hi is not None and float(hi) > float(lo) and (not cuts or float(hi) > cuts[-1]):
-            cuts.append(float(hi))
-        terms[c] = Term(c, "numeric", cuts=cuts, low=lo, high=hi)
+    out: dict[int, tuple[dict[str, Term], float, int]] = {}
+    for row in df.groupBy(FOLD).agg(*aggs).collect():
+        terms: dict[str, Term] = {}
+        for i, c in enumerate(numeric):
+            qs = row[f"q{i}"] or []
+            lo, hi = row[f"lo{i}"], row[f"hi{i}"]
+            cuts = sorted({float(q) for q in qs if q is not None and lo is not None and float(q) > float(lo)})
+            # The largest value gets a bin of its own: a top-code or an extreme value must not
+            # pull the mean of the whole top quantile bin.
+            if hi is not None and float(hi) > float(lo) and (not cuts or float(hi) > cuts[-1]):
+                cuts.append(float(hi))
+            terms[c] = Term(c, "numeric", cuts=cuts, low=lo, high=hi)
+        out[row[FOLD]] = (terms, float(row["_mean"]), int(row["_rows"]))
     if text:
         pairs = F.array(*[F.struct(F.lit(c).alias("f"), F.col(c).cast("string").alias("v")) for c in text])
-        counts = df.select(F.inline(pairs)).where(F.col("v").isNotNull()).groupBy("f", "v").agg(F.count(F.lit(1)).alias("n"))
-        by_feature = Window.partitionBy("f")
+        counts = (
+            df.select(FOLD, F.inline(pairs))
+            .where(F.col("v").isNotNull())
+            .groupBy(FOLD, "f", "v")
+            .agg(F.count(F.lit(1)).alias("n"))
+        )
+        by_feature = Window.partitionBy(FOLD, "f")
         ranked = counts.select(
+            FOLD,
             "f",
             "v",
             F.row_number().over(by_feature.orderBy(F.desc("n"), F.asc("v"))).alias("rn"),
             F.count(F.lit(1)).over(by_feature).alias("k"),
         ).where(F.col("rn") <= max_categories)
-        found: dict[str, list[str]] = {c: [] for c in text}
-        distinct: dict[str, int] = {}
+        found: dict[tuple[int, str], list[str]] = {}
+        distinct: dict[tuple[int, str], int] = {}
         for r in ranked.collect():
-            found[r["f"]].append(r["v"])
-            distinct[r["f"]] = r["k"]
-        for c in text:
-            cats = sorted(found[c])
-            terms[c] = Term(c, "text", categories=cats, has_other=distinct.get(c, 0) > len(cats))
-    return [terms[c] for c in list(numeric) + list(text)], float(row["_mean"]), int(row["_rows"])
+            found.setdefault((r[FOLD], r["f"]), []).append(r["v"])
+            distinct[(r[FOLD], r["f"])] = r["k"]
+        for fold, (terms, _, _) in out.items():
+            for c in text:
+                cats = sorted(found.get((fold, c), []))
+                terms[c] = Term(c, "text", categories=cats, has_other=distinct.get((fold, c), 0) > len(cats))
+    return out
 
 
 STATS_SCHEMA = T.StructType(
     [
+        T.StructField(FOLD, T.IntegerType()),
         T.StructField("g1", T.IntegerType()),
         T.StructField("g2", T.IntegerType()),
         T.StructField("n", T.LongType()),
@@ -189,19 +202,19 @@ STATS_SCHEMA = T.StructType(
 )
 
 
-def _stats_partition(terms: list[Term], target: str, offsets: list[int]):
-    """Per-partition bin statistics: diagonal entries carry counts and target sums, others pair counts."""
-    sizes = [t.n_bins for t in terms]
-    n_feat = len(sizes)
-    total_bins = offsets[-1] + sizes[-1]
+def _stats_partition(models: dict[int, list[Term]], target: str):
+    """Per-partition bin statistics of every model: diagonal entries carry counts and target
+    sums, the others pair counts."""
 
-    def run(batches):
+    def one_model(terms: list[Term], frames: list[pd.DataFrame]) -> pd.DataFrame:
+        sizes = [t.n_bins for t in terms]
+        offsets = np.cumsum([0] + sizes[:-1])
+        total_bins = int(sum(sizes))
+        n_feat = len(terms)
         diag_n = np.zeros(total_bins, dtype=np.int64)
         diag_y = np.zeros(total_bins, dtype=np.float64)
-        pairs = {}
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
+        pairs: dict[tuple[int, int], np.ndarray] = {}
+        for pdf in frames:
             y = pd.to_numeric(pdf[target]).astype("float64").to_numpy()
             bins = [t.bins_of(pdf[t.name]) for t in terms]
             for j in range(n_feat):
@@ -210,33 +223,40 @@ def _stats_partition(terms: list[Term], target: str, offsets: list[int]):
                 diag_y += np.bincount(g, weights=y, minlength=total_bins)
             for a in range(n_feat):
                 for b in range(a + 1, n_feat):
-                    code = bins[a] * sizes[b] + bins[b]
-                    counts = np.bincount(code, minlength=sizes[a] * sizes[b])
+                    counts = np.bincount(bins[a] * sizes[b] + bins[b], minlength=sizes[a] * sizes[b])
                     if (a, b) in pairs:
                         pairs[(a, b)] += counts
                     else:
                         pairs[(a, b)] = counts
-        g1, g2, n, sy = [], [], [], []
         nz = np.nonzero(diag_n)[0]
-        g1.append(nz)
-        g2.append(nz)
-        n.append(diag_n[nz])
-        sy.append(diag_y[nz])
+        g1, g2, n, sy = [nz], [nz], [diag_n[nz]], [diag_y[nz]]
         for (a, b), counts in pairs.items():
             nz = np.nonzero(counts)[0]
             g1.append(nz // sizes[b] + offsets[a])
             g2.append(nz % sizes[b] + offsets[b])
             n.append(counts[nz])
             sy.append(np.zeros(len(nz)))
-        yield pd.DataFrame(
+        g1a = np.concatenate(g1).astype(np.int32)
+        return pd.DataFrame(
             {
-                "g1": np.concatenate(g1).astype(np.int32),
+                FOLD: np.zeros(len(g1a), dtype=np.int32),
+                "g1": g1a,
                 "g2": np.concatenate(g2).astype(np.int32),
                 "n": np.concatenate(n).astype(np.int64),
                 "sy": np.concatenate(sy).astype(np.float64),
             }
         )
 
+    def run(batches):
+        frames: dict[int, list[pd.DataFrame]] = {}
+        for pdf in batches:
+            for fold, part in pdf.groupby(FOLD):
+                frames.setdefault(int(fold), []).append(part)
+        for fold, parts in frames.items():
+            out = one_model(models[fold], parts)
+            out[FOLD] = np.int32(fold)
+            yield out
+
     return run
 
 
@@ -263,8 +283,9 @@ def _boost(
     return scores
 
 
-def fit_additive_model(
+def fit_additive_models(
     df: DataFrame,
+    fold: str,
     features: Sequence[str],
     target: str,
     text_features: Sequence[str] = (),
@@ -274,44 +295,62 @@ def fit_additive_model(
     learning_rate: float = 0.1,
     smoothing: float = 5.0,
     accuracy: int = 1_000,
-) -> AdditiveModel:
-    """Fit the additive model of `target` on `features`; text features are listed in `text_features`."""
+) -> dict[int, AdditiveModel]:
+    """One model per value of the int column `fold`, all trained with the same two passes.
+
+    A row may train several models (nested backtest windows): give it once per model.
+    """
     spark = df.sparkSession
     text = [c for c in features if c in set(text_features)]
     numeric = [c for c in features if c not in set(text_features)]
-    rows = df.where(F.col(target).isNotNull()).select(target, *features)
+    rows = df.where(F.col(target).isNotNull()).select(F.col(fold).cast("int").alias(FOLD), target, *features)
     if rows.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
         rows = rows.repartition(spark.sparkContext.defaultParallelism)
     rows = rows.persist()
-    spec_list, intercept, n_rows = _bin_specs(rows, target, numeric, text, max_bins, max_categories, accuracy)
-    specs = {t.name: t for t in spec_list}
-    terms = [specs[c] for c in features]
-    sizes = [t.n_bins for t in terms]
-    offsets = list(np.cumsum([0] + sizes[:-1]))
-    total_bins = int(sum(sizes))
+    specs = _bin_specs(rows, target, numeric, text, max_bins, max_categories, accuracy)
+    models = {f: [terms[c] for c in features] for f, (terms, _, _) in specs.items()}
     stats = (
-        rows.mapInPandas(_stats_partition(terms, target, [int(o) for o in offsets]), STATS_SCHEMA)
-        .groupBy("g1", "g2")
+        rows.mapInPandas(_stats_partition(models, target), STATS_SCHEMA)
+        .groupBy(FOLD, "g1", "g2")
         .agg(F.sum("n").alias("n"), F.sum("sy").alias("sy"))
         .toPandas()
     )
     rows.unpersist()
-    gram = np.zeros((total_bins, total_bins))
-    g1, g2 = stats["g1"].to_numpy(), stats["g2"].to_numpy()
-    gram[g1, g2] = stats["n"].to_numpy(dtype=float)
-    gram[g2, g1] = stats["n"].to_numpy(dtype=float)
-    counts = np.diag(gram).copy()
-    ysum = np.zeros(total_bins)
-    diag = g1 == g2
-    ysum[g1[diag]] = stats["sy"].to_numpy()[diag]
-    blocks = [slice(int(o), int(o) + s) for o, s in zip(offsets, sizes)]
-    scores = _boost(gram, ysum, counts, blocks, intercept, rounds, learning_rate, smoothing)
-    for t, blk in zip(terms, blocks):
-        t.scores = scores[blk]
-        t.counts = counts[blk].astype(np.int64)
-        # A bin with no training rows keeps score 0, as does an empty term.
-        t.scores = np.where(t.counts > 0, t.scores, 0.0)
-    return AdditiveModel(intercept, terms, n_rows)
+    out = {}
+    for f, terms in models.items():
+        _, intercept, n_rows = specs[f]
+        part = stats[stats[FOLD] == f]
+        sizes = [t.n_bins for t in terms]
+        offsets = list(np.cumsum([0] + sizes[:-1]))
+        total_bins = int(sum(sizes))
+        gram = np.zeros((total_bins, total_bins))
+        g1, g2 = part["g1"].to_numpy(), part["g2"].to_numpy()
+        gram[g1, g2] = part["n"].to_numpy(dtype=float)
+        gram[g2, g1] = part["n"].to_numpy(dtype=float)
+        counts = np.diag(gram).copy()
+        ysum = np.zeros(total_bins)
+        diag = g1 == g2
+        ysum[g1[diag]] = part["sy"].to_numpy()[diag]
+        blocks = [slice(int(o), int(o) + s) for o, s in zip(offsets, sizes)]
+        scores = _boost(gram, ysum, counts, blocks, intercept, rounds, learning_rate, smoothing)
+        for t, blk in zip(terms, blocks):
+            t.counts = counts[blk].astype(np.int64)
+            # A bin with no training rows keeps score 0, as does an empty term.
+            t.scores = np.where(t.counts > 0, scores[blk], 0.0)
+        out[f] = AdditiveModel(intercept, terms, n_rows)
+    return out
+
+
+def fit_additive_model(
+    df: DataFrame,
+    features: Sequence[str],
+    target: str,
+    text_features: Sequence[str] = (),
+    **options,
+) -> AdditiveModel:
+    """Fit the additive model of `target` on `features`; text features are listed in `text_features`."""
+    one = df.withColumn(FOLD, F.lit(0))
+    return fit_additive_models(one, FOLD, features, target, text_features, **options)[0]
 
 
 def score(df: DataFrame, model: AdditiveModel, keep: Sequence[str] = ("id",), alias: str = "prediction") -> DataFrame:

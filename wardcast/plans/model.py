@@ -77,19 +77,22 @@ def explain_local(spark: SparkSession, base: str) -> DataFrame:
 
 
 def backtest_models(inputs: DataFrame) -> tuple[DataFrame, dict[int, additive.AdditiveModel]]:
-    """(metrics per fold, fitted model per fold) of the out-of-time backtest."""
+    """(metrics per fold, fitted model per fold) of the out-of-time backtest.
+
+    The three folds' models are trained together: each training row is given once per
+    fold whose training years hold it, and one pair of passes fits all three.
+    """
     assigned = backtest.expanding_folds(inputs).persist()
+    models = additive.fit_additive_models(
+        assigned.where(F.col("role") == "train"), "fold", presets.MODEL_FEATURES, "target",
+        text_features=presets.MODEL_TEXT_FEATURES,
+    )
     scored = None
-    counts = []
-    models = {}
     for fold, *_ in presets.BACKTEST_FOLDS:
-        train = assigned.where((F.col("fold") == fold) & (F.col("role") == "train"))
-        model = fit(train)
-        models[fold] = model
-        counts.append((fold, model.n_rows))
         test = assigned.where((F.col("fold") == fold) & (F.col("role") == "test"))
-        part = additive.score(test, model, keep=["fold", "target"])
+        part = additive.score(test, models[fold], keep=["fold", "target"])
         scored = part if scored is None else scored.unionByName(part)
+    counts = [(fold, models[fold].n_rows) for fold, *_ in presets.BACKTEST_FOLDS]
     n_train = inputs.sparkSession.createDataFrame(counts, "fold int, n_train long")
     metrics = backtest.regression_metrics(scored, ["fold"])
     out = n_train.join(metrics, "fold").select(
