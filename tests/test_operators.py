@@ -122,3 +122,17 @@ def test_event_dates_take_the_first_year_per_type(spark):
     )
     rows = [(str(r["date"]), r["label"]) for r in timeseries.event_dates(ms).collect()]
     assert rows == [("2019-01-01", "development_start")]
+
+
+def test_global_position_matches_a_single_window(spark):
+    from pyspark.sql import Window
+
+    from wardcast.operators.stats import global_position
+
+    rng = np.random.default_rng(5)
+    df = spark.createDataFrame([(f"k{i}", int(v)) for i, v in enumerate(rng.integers(0, 50, 5000))], "k string, v long")
+    order = [F.desc("v"), F.col("k").asc()]
+    ours = {r["k"]: r["position"] for r in global_position(df.repartition(7), order).collect()}
+    w = Window.orderBy(*order)
+    ref = {r["k"]: r["p"] for r in df.select("k", F.row_number().over(w).alias("p")).collect()}
+    assert ours == ref

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wardcast import presets
 from wardcast.operators.additive import AdditiveModel, score
 from wardcast.operators.side_tables import event_step_flags
-from wardcast.operators.stats import broadcast_checked, grouped_median, median_method
+from wardcast.operators.stats import broadcast_checked, global_position, grouped_median, median_method
 from wardcast.session import cut_lineage
 
 SCENARIO_COLUMNS = tuple(c for c in presets.FEATURE_COLUMNS if c not in ("transaction_price", "price_per_sqm"))
@@ -154,8 +154,8 @@ def price_index(preds: DataFrame, base_year: int = presets.FORECAST_BASE_YEAR) -
 
 def rank_by_value(df: DataFrame, key: str, value: str) -> DataFrame:
     """Gap-free position by descending value, ties by code points of the key (one row per key)."""
-    w = Window.orderBy(F.desc(value), F.col(key).cast("binary"))
-    return df.where(F.col(value).isNotNull()).select(key, value, F.row_number().over(w).cast("long").alias("position"))
+    rows = df.where(F.col(value).isNotNull()).select(key, value)
+    return global_position(rows, [F.desc(value), F.col(key).cast("binary").asc()]).select(key, value, "position")
 
 
 def forecast_history_table(hist: DataFrame, first_year: int, base_year: int) -> DataFrame:

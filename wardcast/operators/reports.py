@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wardcast import presets
 from wardcast.functions.parsing import quarter_start
-from wardcast.operators.stats import grouped_median
+from wardcast.operators.stats import global_position, grouped_median
 
 
 def cell_counts(df: DataFrame, dims=("municipality", "transaction_year", "transaction_quarter")) -> DataFrame:
@@ -43,9 +43,9 @@ def missing_cells(df: DataFrame, dims=("municipality", "transaction_year", "tran
 def value_counts(df: DataFrame, column: str, count_alias: str = "n_rows") -> DataFrame:
     """Frequency of each non-NULL value, with a gap-free position: most frequent first, ties by code points."""
     counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias(count_alias))
-    w = Window.orderBy(F.desc(count_alias), F.col(column).cast("binary"))
-    # The ranking window sees one row per distinct value, a table far smaller than the input.
-    return counts.withColumn("position", F.row_number().over(w).cast("long"))
+    return global_position(counts, [F.desc(count_alias), F.col(column).cast("binary").asc()]).select(
+        column, count_alias, "position"
+    )
 
 
 def ordered_head(df: DataFrame, order: Sequence[str], n: int) -> DataFrame:
@@ -60,8 +60,9 @@ def group_mean(df: DataFrame, key: str, value: str, alias: str) -> DataFrame:
         .groupBy(key)
         .agg(F.avg(F.col(value).cast("double")).alias(alias), F.count(F.lit(1)).alias("n_rows"))
     )
-    w = Window.orderBy(F.col(alias), F.col(key).cast("binary"))
-    return agg.withColumn("position", F.row_number().over(w).cast("long"))
+    return global_position(agg, [F.col(alias).asc(), F.col(key).cast("binary").asc()]).select(
+        key, alias, "n_rows", "position"
+    )
 
 
 def _unpivot_as_text(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -59,6 +59,35 @@ def broadcast_checked(
     return dim
 
 
+def global_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
+    """Add a gap-free 1-based position of every row in the total order `order`.
+
+    A window without partitions would pull every row into one task. Instead the rows are
+    range-partitioned and sorted by `order`, each partition's row count gives its offset
+    (a table with one row per partition), and a row's position is its partition's offset
+    plus its place inside the partition. The sorted rows are cached so that the counts
+    and the positions see the same partitioning.
+    """
+    spark = df.sparkSession
+    parts = max(1, spark.sparkContext.defaultParallelism)
+    ranked = (
+        df.repartitionByRange(parts, *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_mono", F.monotonically_increasing_id())
+        .persist()
+    )
+    counts = ranked.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    local = F.col("_mono") - F.shiftleft(F.col("_pid").cast("long"), 33)
+    return (
+        ranked.join(F.broadcast(offsets), "_pid")
+        .withColumn(name, (F.col("_offset") + local + 1).cast("long"))
+        .drop("_pid", "_mono", "_offset")
+    )
+
+
 def _median_expr(values: dict[str, Column]) -> list[Column]:
     return [F.median(c).alias(name) for name, c in values.items()]
 
