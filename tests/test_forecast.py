@@ -63,3 +63,15 @@ def test_sweep_is_flat_where_recursion_moves(spark, data_dir, run):
     assert all(r["ward_consistent"] for r in agree.values())
     rec = {(r["year"]): r for r in forecast.prediction_agreement(run.predictions, "recursive", 2025, [2026, 2027]).collect()}
     assert all(r["n_ids"] == agree[y]["n_ids"] for y, r in rec.items())
+
+
+def test_split_scoring_equals_direct_scoring(spark, data_dir, run):
+    from wardcast.operators.additive import score
+
+    inp = Inputs(spark, os.path.join(data_dir, "sf0.001"))
+    sweep = forecast.scenario_sweep(run.scenario, run.model, inp.milestones, [2027])
+    direct = score(forecast.at_year(run.scenario, 2027, inp.milestones), run.model, keep=["id"])
+    joined = sweep.join(direct.withColumnRenamed("prediction", "d"), "id")
+    assert joined.count() == run.scenario.count()
+    worst = joined.agg(F.max(F.abs(F.col("prediction") - F.col("d")) / F.greatest(F.abs(F.col("d")), F.lit(1.0)))).first()[0]
+    assert worst < 1e-9

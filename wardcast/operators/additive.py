@@ -114,6 +114,17 @@ class AdditiveModel:
             total = total + t.scores_of(pdf[t.name])
         return total
 
+    def split(self, names: Sequence[str]) -> tuple["AdditiveModel", "AdditiveModel"]:
+        """(the intercept and the other terms, the named terms with no intercept).
+
+        The model is a sum, so the two parts' predictions add up to the whole model's
+        (up to the order of floating-point additions).
+        """
+        named = set(names)
+        rest = AdditiveModel(self.intercept, [t for t in self.terms if t.name not in named], self.n_rows)
+        part = AdditiveModel(0.0, [t for t in self.terms if t.name in named], self.n_rows)
+        return rest, part
+
     def term_table(self, spark) -> DataFrame:
         rows = [(INTERCEPT, "all", None, None, float(self.intercept), int(self.n_rows))]
         for t in self.terms:

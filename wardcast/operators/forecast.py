@@ -60,12 +60,37 @@ def at_year(rows: DataFrame, year: int, milestones: DataFrame) -> DataFrame:
     return event_step_flags(rows.withColumn("transaction_year", F.lit(year).cast("long")), milestones)
 
 
+YEAR_TERMS = ("transaction_year",) + presets.EVENT_FLAG_COLUMNS
+LAG_TERMS = presets.LAG_COLUMNS
+
+
+def _static_scores(scenario: DataFrame, model: AdditiveModel, moving: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """The part of every row's prediction that does not change from year to year."""
+    static, _ = model.split(moving)
+    return score(scenario, static, keep=list(keep), alias="_static")
+
+
+def _ward_year_scores(wards: DataFrame, model: AdditiveModel, moving: Sequence[str]) -> DataFrame:
+    """The moving part of the prediction for each row of a small (ward, year, ...) table."""
+    _, part = model.split(moving)
+    return score(wards, part, keep=list(wards.columns), alias="_moving")
+
+
 def scenario_sweep(scenario: DataFrame, model: AdditiveModel, milestones: DataFrame, years: Sequence[int]) -> DataFrame:
-    """Score every scenario row in each year with frozen lags and refreshed flags."""
-    spread = scenario.withColumn("transaction_year", F.explode(F.array(*[F.lit(y).cast("long") for y in years])))
-    flagged = event_step_flags(spread, milestones)
-    scored = score(flagged, model, keep=["id", "municipality", "transaction_year"])
-    return scored.select("id", "municipality", F.col("transaction_year").alias("year"), "prediction")
+    """Score every scenario row in each year with frozen lags and refreshed flags.
+
+    Only the year and the event flags change between years, and both depend on the ward
+    alone, so the model's sum splits into a per-row part scored once and a per-ward,
+    per-year part scored on a table of wards × years.
+    """
+    static = _static_scores(scenario, model, YEAR_TERMS, ["id", "municipality"])
+    wards = scenario.select("municipality").distinct()
+    grid = wards.select("municipality", F.explode(F.array(*[F.lit(y).cast("long") for y in years])).alias("transaction_year"))
+    moving = _ward_year_scores(event_step_flags(grid, milestones), model, YEAR_TERMS).select(
+        F.col("municipality").alias("_w"), F.col("transaction_year").alias("year"), "_moving"
+    )
+    joined = static.join(broadcast_checked(moving), static["municipality"].eqNullSafe(F.col("_w")))
+    return joined.select("id", "municipality", "year", (F.col("_static") + F.col("_moving")).alias("prediction"))
 
 
 def recursive_forecast(
@@ -82,21 +107,29 @@ def recursive_forecast(
     `history` is `(municipality, year, median_price)` of actual medians. Each year reads
     its lags from the history; from the year after `first_year` on, the ward median of
     prediction / area is added to the history. The first year's prediction is only a base.
+
+    The year, the event flags and the lags depend on the ward and the year only, so each
+    row's prediction is a fixed per-row part (scored once) plus a per-ward part scored
+    on one row per ward each year; every year is then a broadcast join and one median.
     """
-    hist = cut_lineage(history.select("municipality", F.col("year").cast("long"), F.col("median_price").cast("double")))
-    outputs = []
     lag_cols = [f"median_price_{k}year_ago" for k in range(1, n_lags + 1)]
+    moving_terms = YEAR_TERMS + tuple(lag_cols)
+    static = _static_scores(scenario, model, moving_terms, ["id", "municipality", "area_sqm"]).persist()
+    wards = scenario.select("municipality").distinct().persist()
+    hist = cut_lineage(history.select("municipality", F.col("year").cast("long"), F.col("median_price").cast("double")))
     # Every year scores the same scenario rows, so one bounded count picks the median
     # method for all years.
-    method = median_method(scenario)
+    method = median_method(static)
+    outputs = []
     for year in range(first_year, last_year + 1):
-        rows = at_year(scenario.drop(*lag_cols), year, milestones)
-        rows = rows.join(broadcast_checked(lags_for_year(hist, year, n_lags)), "municipality", "left")
-        scored = score(rows, model, keep=["id", "municipality", "transaction_year", *lag_cols, "area_sqm"])
-        # A year's rows depend only on the persisted scenario and the checkpointed history,
-        # so caching them is enough: a lost executor recomputes one projection.
-        scored = scored.select(
-            "id", "municipality", F.col("transaction_year").alias("year"), "prediction", *lag_cols, "area_sqm"
+        ward_rows = at_year(wards, year, milestones)
+        ward_rows = ward_rows.join(broadcast_checked(lags_for_year(hist, year, n_lags)), "municipality", "left")
+        moving = _ward_year_scores(ward_rows, model, moving_terms).select(
+            F.col("municipality").alias("_w"), *lag_cols, "_moving"
+        )
+        scored = static.join(broadcast_checked(moving), static["municipality"].eqNullSafe(F.col("_w"))).select(
+            "id", "municipality", F.lit(year).cast("long").alias("year"),
+            (F.col("_static") + F.col("_moving")).alias("prediction"), *lag_cols, "area_sqm",
         ).persist()
         outputs.append(scored.drop("area_sqm"))
         if year > first_year:
