@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 from wardcast import presets
 from wardcast.operators.additive import AdditiveModel, score
 from wardcast.operators.side_tables import event_step_flags
-from wardcast.operators.stats import broadcast_checked, global_position, grouped_median, median_method
+from wardcast.operators.stats import (
+    DEFAULT_BROADCAST_ROWS,
+    broadcast_checked,
+    global_position,
+    grouped_median,
+    median_method,
+)
 from wardcast.session import cut_lineage
 
 SCENARIO_COLUMNS = tuple(c for c in presets.FEATURE_COLUMNS if c not in ("transaction_price", "price_per_sqm"))
@@ -64,6 +70,13 @@ YEAR_TERMS = ("transaction_year",) + presets.EVENT_FLAG_COLUMNS
 LAG_TERMS = presets.LAG_COLUMNS
 
 
+def ward_hint(wards: DataFrame, per_ward: int = 1, max_rows: int = DEFAULT_BROADCAST_ROWS):
+    """A broadcast hint for tables with at most `per_ward` rows per ward, when the wards are few."""
+    if wards.count() * per_ward <= max_rows:
+        return F.broadcast
+    return lambda df: df
+
+
 def _static_scores(scenario: DataFrame, model: AdditiveModel, moving: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """The part of every row's prediction that does not change from year to year."""
     static, _ = model.split(moving)
@@ -84,12 +97,13 @@ def scenario_sweep(scenario: DataFrame, model: AdditiveModel, milestones: DataFr
     per-year part scored on a table of wards × years.
     """
     static = _static_scores(scenario, model, YEAR_TERMS, ["id", "municipality"])
-    wards = scenario.select("municipality").distinct()
+    wards = scenario.select("municipality").distinct().coalesce(1).persist()
+    small = ward_hint(wards, len(years))
     grid = wards.select("municipality", F.explode(F.array(*[F.lit(y).cast("long") for y in years])).alias("transaction_year"))
     moving = _ward_year_scores(event_step_flags(grid, milestones), model, YEAR_TERMS).select(
         F.col("municipality").alias("_w"), F.col("transaction_year").alias("year"), "_moving"
     )
-    joined = static.join(broadcast_checked(moving), static["municipality"].eqNullSafe(F.col("_w")))
+    joined = static.join(small(moving), static["municipality"].eqNullSafe(F.col("_w")))
     return joined.select("id", "municipality", "year", (F.col("_static") + F.col("_moving")).alias("prediction"))
 
 
@@ -115,7 +129,10 @@ def recursive_forecast(
     lag_cols = [f"median_price_{k}year_ago" for k in range(1, n_lags + 1)]
     moving_terms = YEAR_TERMS + tuple(lag_cols)
     static = _static_scores(scenario, model, moving_terms, ["id", "municipality", "area_sqm"]).persist()
-    wards = scenario.select("municipality").distinct().persist()
+    wards = scenario.select("municipality").distinct().coalesce(1).persist()
+    # Ward-level tables have at most one row per ward (the history's wards come from the
+    # same transactions), so one count bounds every yearly side table.
+    small = ward_hint(wards)
     hist = cut_lineage(history.select("municipality", F.col("year").cast("long"), F.col("median_price").cast("double")))
     # Every year scores the same scenario rows, so one bounded count picks the median
     # method for all years.
@@ -123,11 +140,11 @@ def recursive_forecast(
     outputs = []
     for year in range(first_year, last_year + 1):
         ward_rows = at_year(wards, year, milestones)
-        ward_rows = ward_rows.join(broadcast_checked(lags_for_year(hist, year, n_lags)), "municipality", "left")
+        ward_rows = ward_rows.join(small(lags_for_year(hist, year, n_lags)), "municipality", "left")
         moving = _ward_year_scores(ward_rows, model, moving_terms).select(
             F.col("municipality").alias("_w"), *lag_cols, "_moving"
         )
-        scored = static.join(broadcast_checked(moving), static["municipality"].eqNullSafe(F.col("_w"))).select(
+        scored = static.join(small(moving), static["municipality"].eqNullSafe(F.col("_w"))).select(
             "id", "municipality", F.lit(year).cast("long").alias("year"),
             (F.col("_static") + F.col("_moving")).alias("prediction"), *lag_cols, "area_sqm",
         ).persist()
