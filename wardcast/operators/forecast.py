@@ -3,7 +3,7 @@
 The scenario table has one row per historical transaction and is persisted once; every
 forecast year is a projection of it (new year, refreshed flags, lags from the history)
 followed by one grouped median. The ward history is tiny (wards × years) and is
-checkpointed after every year, so neither the plan nor the lineage grows with the horizon.
+written as a table after every year, so neither the plan nor the lineage grows with the horizon.
 """
 
 from __future__ import annotations
@@ -23,7 +23,9 @@ from wardcast.operators.stats import (
     grouped_median,
     median_method,
 )
-from wardcast.session import cut_lineage
+from wardcast.session import run_path, table_path
+
+HISTORY_SCHEMA = "municipality string, median_price double, year long"
 
 SCENARIO_COLUMNS = tuple(c for c in presets.FEATURE_COLUMNS if c not in ("transaction_price", "price_per_sqm"))
 
@@ -133,7 +135,15 @@ def recursive_forecast(
     # Ward-level tables have at most one row per ward (the history's wards come from the
     # same transactions), so one count bounds every yearly side table.
     small = ward_hint(wards)
-    hist = cut_lineage(history.select("municipality", F.col("year").cast("long"), F.col("median_price").cast("double")))
+    # The history is kept as a small table partitioned by year on shared storage: each year
+    # adds its own partition (rewriting it if the year is run again), and every read of
+    # the table starts a fresh lineage.
+    spark = scenario.sparkSession
+    hist_path = table_path(run_path(spark, "forecast_history"), "history")
+    history.select("municipality", F.col("median_price").cast("double"), F.col("year").cast("long")).write.mode(
+        "overwrite"
+    ).partitionBy("year").parquet(hist_path)
+    hist = spark.read.schema(HISTORY_SCHEMA).parquet(hist_path)
     # Every year scores the same scenario rows, so one bounded count picks the median
     # method for all years.
     method = median_method(static)
@@ -154,7 +164,10 @@ def recursive_forecast(
                 "municipality", "year", F.when(F.col("area_sqm") != 0, F.col("prediction") / F.col("area_sqm")).alias("_u")
             )
             new = grouped_median(unit, ["municipality", "year"], {"median_price": "_u"}, method=method)
-            hist = cut_lineage(hist.unionByName(new.select("municipality", "year", "median_price")))
+            new.select("municipality", F.col("median_price").cast("double")).write.mode("overwrite").parquet(
+                f"{hist_path}/year={year}"
+            )
+            hist = spark.read.schema(HISTORY_SCHEMA).parquet(hist_path)
     preds = outputs[0]
     for part in outputs[1:]:
         preds = preds.unionByName(part)
