@@ -56,19 +56,6 @@ def run_path(spark: SparkSession, name: str) -> str:
     return work_path(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise a DataFrame reliably in the checkpoint folder and cut its lineage.
-
-    The rows are cached first, so the checkpoint write reads them instead of computing
-    the plan a second time.
-    """
-    shared_dir(df.sparkSession)
-    cached = df.persist()
-    out = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return out
-
-
 def local_path(path: str) -> str:
     """Strip a `file:` scheme so plain Python file calls can use a local path."""
     if path.startswith("file://"):
