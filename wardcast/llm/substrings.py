@@ -85,10 +85,13 @@ def minimiser_runs(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, n
     return first, np.diff([*first, len(least)]), least[first].view(np.int64), counts[np.searchsorted(kinds, least[first])]
 
 
-def _keyed(docs: DataFrame, *more: str) -> DataFrame:
+#: Stands for a null doc_id in keys.
+NO_ID = -(2**63)
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
     """The texts under a key without nulls: the doc_id, and a hash to tell apart rows that repeat it."""
-    key = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-(2**63)))
-    return docs.select(*more, key.alias("id"), text_key().alias("text_key"), "text")
+    return docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("id"), text_key().alias("text_key"), "text")
 
 
 def _runs(docs: DataFrame, window: int) -> DataFrame:
@@ -226,5 +229,5 @@ def drop_repeated(docs: DataFrame, window: int = 35) -> DataFrame:
             rows.append((len(words), int(gone.sum()), b" ".join(compress(words, (~gone).tolist())).decode()))
         return list(zip(*rows, strict=True))
 
-    joined = _keyed(docs, "doc_id").join(spans, ["id", "text_key"], "left").select("doc_id", "text", "spans")
+    joined = _keyed(docs).join(spans, ["id", "text_key"], "left").select(F.nullif("id", F.lit(NO_ID)).alias("doc_id"), "text", "spans")
     return add_columns(joined, ["text", "spans"], {"n_words": "bigint", "n_removed": "bigint", "text": "string"}, lambda: remove)
