@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from itertools import chain, pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame, functions as F
@@ -85,10 +85,11 @@ class Encoder:
         self.tokenizer.no_padding()
         self.part, self.known = part, {}
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
-        self.folds = normalizer is not None and normalizer.normalize_str(UPPER) == LOWER
-        self.parts = splitter is not None and all(len(splitter.pre_tokenize_str(t)) == 2 for t in ("a.", "a,"))
         self.token = {i: t for t, i in self.tokenizer.get_vocab(with_added_tokens=True).items()}
+        self.added_bytes = [t.encode() for t in self.added]
+        self.merged: dict[str, bytes] = {}
+        normalizer = self.tokenizer.normalizer
+        self.folds = normalizer is not None and normalizer.normalize_str(UPPER) == LOWER
 
     def _split(self, text: str) -> list[bytes]:
         """The words of a text, A-Z in lower case if the tokenizer ignores case."""
@@ -97,26 +98,45 @@ class Encoder:
             raw = raw.lower()
         return raw.split()
 
+    def _by_pieces(self, words: list[bytes]) -> bool:
+        """Encode words through the tokenizer's own steps, so that each piece is merged only once.
+
+        False, with nothing done, if normalisation changes the number of words.
+        """
+        text = " ".join([w.decode() for w in words])
+        text = self.tokenizer.normalizer.normalize_str(text) if self.tokenizer.normalizer else text
+        if text.count(" ") != len(words) - 1:
+            return False
+        ids = [[] for _ in words]
+        word, end = -1, -1
+        ends = iter(accumulate(len(w) + 1 for w in text.split(" ")))
+        merged, merge = self.merged, self.tokenizer.model.tokenize
+        for piece, (start, _) in self.tokenizer.pre_tokenizer.pre_tokenize_str(text):
+            while start >= end:
+                end, word = next(ends), word + 1
+            if piece not in merged:
+                merged[piece] = np.array([t.id for t in merge(piece)], dtype="<u4").tobytes()
+            ids[word].append(merged[piece])
+        self.known.update(zip(words, map(b"".join, ids), strict=True))
+        return True
+
     def learn(self, texts: list[str]) -> None:
-        """Encode the words of some texts that are not known yet, in one call."""
+        """Encode the words of some texts that are not known yet."""
         words: set[bytes] = set()
         for text in texts:
             words.update(self._split(text))
         if len(self.known) + len(words) > REMEMBERED:
-            self.known = {}
-        new = words - self.known.keys()
-        # A comma or full stop after a letter is a token of its own.
-        ended = [w for w in new if w[-1:] in b".," and w[-2:-1].isalpha()] if self.parts else []
-        new = new.difference(ended).union(w[:-1] for w in ended).union(w[-1:] for w in ended) - self.known.keys()
-        short = [w for w in new if len(w) <= self.part]
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in short], add_special_tokens=False)]
-        ids = np.fromiter(chain.from_iterable(encoded), dtype="<u4").tobytes()
-        ends = (4 * np.cumsum([0, *map(len, encoded)])).tolist()
-        self.known.update(zip(short, (ids[a:b] for a, b in pairwise(ends)), strict=True))
+            self.known, self.merged = {}, {}
+        new = {w for w in words if w not in self.known}
+        special = [w for w in new if any(t in w for t in self.added_bytes)]
+        plain = [w for w in new.difference(special) if len(w) <= self.part]
+        if not (plain and self.tokenizer.pre_tokenizer and self._by_pieces(plain)):
+            special += plain
+        for w, e in zip(special, self.tokenizer.encode_batch_fast([w.decode() for w in special], add_special_tokens=False), strict=True):
+            self.known[w] = np.array(e.ids, dtype="<u4").tobytes()
         for w in new:
             if len(w) > self.part:
                 self.known[w] = encode_unspaced(self.tokenizer, w.decode(), self.part)[:, 0].astype("<u4").tobytes()
-        self.known.update([(w, self.known[w[:-1]] + self.known[w[-1:]]) for w in ended])
 
     def _words(self, text: str) -> list[bytes]:
         """The ids of each word of a text."""
