@@ -195,7 +195,7 @@ def _predicted(docs: DataFrame, names: list[str], log_prob: np.ndarray, vocabula
             split = [words_of(t) if t else [] for t in texts]
             if len(known) > REMEMBERED:
                 known, scores = {}, scores[:0]
-            new = list(set().union(*split) - known.keys())
+            new = [w for w in set().union(*split) if w not in known]
             known.update(zip(new, range(len(known), len(known) + len(new)), strict=True))
             scores = np.concatenate([scores, log_likelihood(pieces, new, shared.value)])
             best, sure = [], []
