@@ -7,12 +7,14 @@ import os
 
 import duckdb
 import pandas as pd
+import pyarrow as pa
 
 TABLES = ("deals", "lodgings", "stations", "milestones", "resident_files", "guest_cells")
 
 
-def run_reference(sql: str, folder: str) -> pd.DataFrame:
+def run_reference(sql: str, folder: str, silver: pa.Table) -> pd.DataFrame:
     con = duckdb.connect()
+    con.register("silver", silver)
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t + '.parquet')}')")
     return con.execute(sql).df()

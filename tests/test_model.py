@@ -58,3 +58,9 @@ def test_model_round_trips_through_its_term_table(spark, planted):
     a = additive.score(planted, model).withColumnRenamed("prediction", "a")
     b = additive.score(planted, again).withColumnRenamed("prediction", "b")
     assert a.join(b, "id").where(F.abs(F.col("a") - F.col("b")) > 1e-6).count() == 0
+
+
+def test_partitioning_does_not_move_the_bins(spark, planted):
+    fits = [additive.fit_additive_model(planted.repartition(n), ["ward", "year", "area"], "target", text_features=["ward"]) for n in (5, 16)]
+    a, b = ([(t.name, t.cuts, t.categories) for t in f.terms] for f in fits)
+    assert a == b

@@ -5,28 +5,51 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
+from wardcast import presets
 from wardcast.operators import panel, reports, timeseries
+from wardcast.operators.cleaning import clean_transactions, validate_raw_deals
 from wardcast.operators.features import calendar_year_lags, lag_panel, lags_from_history
 from wardcast.operators.side_tables import event_step_flags, first_milestone_pivot
 from wardcast.operators.stats import grouped_median
 from wardcast.operators.stl import stl
 
 
-def test_exact_median_even_count_and_nulls(spark):
-    df = spark.createDataFrame([("a", v) for v in (1.0, 2.0, 4.0, 7.0, None)] + [("b", 5.0)], "k string, v double")
-    for method in ("buffer", "band"):
-        out = {r["k"]: r["m"] for r in grouped_median(df, ["k"], {"m": "v"}, method=method).collect()}
-        assert out == {"a": 3.0, "b": 5.0}
+def test_exact_median_even_count_nulls_and_null_keys(spark):
+    rows = [("a", v, None) for v in (1.0, 2.0, 4.0, 7.0, None)] + [("b", 5.0, 1.0), (None, 1.0, 3.0), (None, 3.0, None), ("c", None, 2.0)]
+    df = spark.createDataFrame(rows, "k string, v double, w double")
+    out = {r["k"]: (r["m"], r["w"], r["n"]) for r in grouped_median(df, ["k"], {"m": "v", "w": "w"}, count_alias="n").collect()}
+    assert out == {"a": (3.0, None, 5), "b": (5.0, 1.0, 1), None: (2.0, 3.0, 2), "c": (None, 2.0, 1)}
 
 
-def test_band_median_equals_buffered_median_on_skewed_groups(spark):
+def test_median_of_a_hot_group_and_many_small_ones(spark):
     rng = np.random.default_rng(7)
-    hot = [("hot", float(x)) for x in rng.integers(0, 500, 20001)]
-    cold = [(f"k{i}", float(x)) for i in range(30) for x in rng.normal(size=rng.integers(1, 40))]
-    df = spark.createDataFrame(hot + cold, "k string, v double").repartition(5)
-    a = {r["k"]: r["m"] for r in grouped_median(df, ["k"], {"m": "v"}, method="buffer").collect()}
-    b = {r["k"]: r["m"] for r in grouped_median(df, ["k"], {"m": "v"}, method="band").collect()}
-    assert a == b
+    groups = {"hot": rng.normal(size=200_001), **{f"k{i}": rng.normal(size=rng.integers(1, 40)) for i in range(30)}}
+    df = spark.createDataFrame([(k, float(x)) for k, xs in groups.items() for x in xs], "k string, v double").repartition(5)
+    out = {r["k"]: r["m"] for r in grouped_median(df, ["k"], {"m": "v"}).collect()}
+    assert out == {k: float(np.median(xs)) for k, xs in groups.items()}
+
+
+def test_clean_transactions_on_hand_made_rows(spark):
+    columns = [*presets.RAW_DEAL_COLUMNS]
+    row = dict.fromkeys(columns) | {"id": "1", "municipality": "大阪市潮見区", "transaction_price": "100", "area_sqm": "2,000㎡以上",
+        "building_year": "戦前", "time_to_station": "30分～60分", "transaction_period": "2014年第2四半期"}
+    other = row | {"id": "2", "area_sqm": "50", "building_year": "1998年", "time_to_station": "2H～", "transaction_period": None}
+    town = row | {"id": "3", "municipality": "河内野市"}
+    df = spark.createDataFrame([tuple(r[c] for c in columns) for r in (row, other, town)], ", ".join(f"{c} string" for c in columns))
+    out = {r["id"]: r for r in clean_transactions(df).collect()}
+    assert set(out) == {"1", "2"}
+    names = ("municipality", "transaction_price", "area_sqm", "area_no_max_limit_flag", "building_year", "building_before_war_flag",
+             "time_to_station", "time_range_write_flag", "time_no_max_limit_flag", "transaction_year")
+    assert tuple(out["1"][n] for n in names) == ("潮見区", 100, None, 1, None, 1, 45, 1, 0, 2014)
+    assert tuple(out["2"][n] for n in names) == ("潮見区", 100, 50, 0, 1998, 0, 135, 1, 1, None)
+    assert out["1"]["transaction_quarter"] == 2
+
+
+def test_values_that_end_in_a_line_break_are_bad(spark):
+    columns = [*presets.RAW_DEAL_COLUMNS]
+    row = dict.fromkeys(columns) | {"id": "1", "coverage_ratio": "60\n", "floor_area_ratio": "200"}
+    df = spark.createDataFrame([tuple(row[c] for c in columns)], ", ".join(f"{c} string" for c in columns))
+    assert [(r["column_name"], r["value"]) for r in validate_raw_deals(df).collect()] == [("coverage_ratio", "60\n")]
 
 
 def test_lags_count_rows_but_calendar_lags_count_years(spark):

@@ -3,15 +3,16 @@
 The small scale and the table copy with NULLs, repeated rows and repeated keys are used.
 """
 
+import functools
 import os
 
 import pytest
 
 from compare import assert_same_rows, run_reference
 from wardcast.plans import features, forecast, model, reports
+from wardcast.plans.inputs import Inputs
 
 CASES = [
-    (features, "clean_deals_to_silver"),
     (features, "unit_price_table"),
     (features, "ward_yearly_median_lags"),
     (features, "attach_lag_features"),
@@ -46,12 +47,18 @@ CASES = [
 ]
 
 
+@pytest.fixture(scope="module")
+def silver(spark, data_dir):
+    """The cleaned deals of a folder, read once; their own rules are tested on hand-made rows."""
+    return functools.cache(lambda folder: Inputs(spark, os.path.join(data_dir, folder)).silver.toArrow())
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
-def test_query_matches_reference_sql(spark, data_dir, module, name, folder):
+def test_query_matches_reference_sql(spark, data_dir, silver, module, name, folder):
     base = os.path.join(data_dir, folder)
     if not os.path.isdir(base):
         pytest.skip(f"no {folder} tables")
-    expected = run_reference(getattr(module, name.upper() + "_SQL"), base)
+    expected = run_reference(getattr(module, name.upper() + "_SQL"), base, silver(folder))
     actual = getattr(module, name)(spark, base).toPandas()
     assert_same_rows(actual, expected)

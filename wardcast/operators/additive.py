@@ -10,12 +10,11 @@ with squared loss, and with squared loss every boosting step needs only
 so training reads the data twice whatever the number of boosting rounds: one pass for
 the bin edges and category lists, one pass that sums those statistics partition by
 partition (`mapInPandas`, then a grouped sum). Boosting then runs on statistics whose
-size depends on the number of bins, never on the number of rows. Scoring is a
-projection of built-in expressions over literal arrays and maps, so it stays in
-whole-stage code generation.
+size depends on the number of bins, never on the number of rows. Scoring looks the
+scores up with an Arrow-batched numpy kernel.
 
-Bins: numeric features get up to `max_bins` quantile bins (edges from a mergeable
-quantile sketch), text features one bin per category (the `max_categories` most
+Bins: numeric features get up to `max_bins` quantile bins (edges from exact
+counts per value), text features one bin per category (the `max_categories` most
 frequent; rarer ones share an `__other__` bin), and NULL always has a bin of its own.
 A value beyond the training range falls in the edge bin; a category never seen in
 training scores 0.
@@ -144,20 +143,27 @@ def _bin_specs(
     text: Sequence[str],
     max_bins: int,
     max_categories: int,
-    accuracy: int,
 ) -> dict[int, tuple[dict[str, Term], float, int]]:
     """Per model (`_fold`): terms with bin edges and category lists, target mean, row count.
 
-    Two aggregations serve every model at once. Numeric edges come from mergeable quantile
-    sketches. Text categories are counted once; a window per model and feature ranks
+    The aggregations serve every model at once. Text categories are counted once; a window per model and feature ranks
     them, so only the top `max_categories` of each reach the driver.
     """
-    probs = [k / max_bins for k in range(1, max_bins)]
+    # Edges are read off exact counts per value, so the partitioning of the rows cannot move them.
+    values = F.array(*[F.struct(F.lit(i).alias("f"), F.col(c).cast("double").alias("x")) for i, c in enumerate(numeric)])
+    counts = df.select(FOLD, F.inline(values)).where("x is not null").groupBy(FOLD, "f", "x").agg(F.count(F.lit(1)).alias("n"))
+    feature = Window.partitionBy(FOLD, "f")
+    upto = F.sum("n").over(feature.orderBy("x").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    placed = counts.select(FOLD, "f", "x", "n", upto.alias("upto"), F.sum("n").over(feature).alias("all"))
+    # A value is an edge if it holds a row whose rank is a multiple of a bin's share.
+    edges = placed.where(F.floor(F.col("upto") * max_bins / F.col("all")) > F.floor((F.col("upto") - F.col("n")) * max_bins / F.col("all")))
+    cuts_of: dict[tuple[int, int], list[float]] = {}
+    for r in edges.select(FOLD, "f", "x").collect() if numeric else ():
+        cuts_of.setdefault((r[FOLD], r["f"]), []).append(r["x"])
     aggs = [F.avg(F.col(target).cast("double")).alias("_mean"), F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(numeric):
         x = F.col(c).cast("double")
         aggs += [
-            F.percentile_approx(x, probs, accuracy).alias(f"q{i}"),
             F.min(x).alias(f"lo{i}"),
             F.max(x).alias(f"hi{i}"),
         ]
@@ -165,7 +171,7 @@ def _bin_specs(
     for row in df.groupBy(FOLD).agg(*aggs).collect():
         terms: dict[str, Term] = {}
         for i, c in enumerate(numeric):
-            qs = row[f"q{i}"] or []
+            qs = cuts_of.get((row[FOLD], i), [])
             lo, hi = row[f"lo{i}"], row[f"hi{i}"]
             cuts = sorted({float(q) for q in qs if q is not None and lo is not None and float(q) > float(lo)})
             # The largest value gets a bin of its own: a top-code or an extreme value must not
@@ -305,20 +311,16 @@ def fit_additive_models(
     rounds: int = 300,
     learning_rate: float = 0.1,
     smoothing: float = 5.0,
-    accuracy: int = 1_000,
 ) -> dict[int, AdditiveModel]:
     """One model per value of the int column `fold`, all trained with the same two passes.
 
     A row may train several models (nested backtest windows): give it once per model.
     """
-    spark = df.sparkSession
     text = [c for c in features if c in set(text_features)]
     numeric = [c for c in features if c not in set(text_features)]
     rows = df.where(F.col(target).isNotNull()).select(F.col(fold).cast("int").alias(FOLD), target, *features)
-    if rows.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
-        rows = rows.repartition(spark.sparkContext.defaultParallelism)
     rows = rows.persist()
-    specs = _bin_specs(rows, target, numeric, text, max_bins, max_categories, accuracy)
+    specs = _bin_specs(rows, target, numeric, text, max_bins, max_categories)
     models = {f: [terms[c] for c in features] for f, (terms, _, _) in specs.items()}
     stats = (
         rows.mapInPandas(_stats_partition(models, target), STATS_SCHEMA)

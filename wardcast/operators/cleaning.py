@@ -62,7 +62,7 @@ def _one_of(c: Column, texts) -> Column:
 # The accepted form of each raw column that silver casts; anything else is a bad value.
 def _column_rules() -> dict[str, Column]:
     def digits(name: str) -> Column:
-        return F.col(name).rlike(r"^[0-9]+$")
+        return F.col(name).rlike(r"^[0-9]+\z")
 
     ranges = list(presets.TIME_RANGES)
     return {
@@ -71,9 +71,9 @@ def _column_rules() -> dict[str, Column]:
         "floor_area_ratio": digits("floor_area_ratio"),
         "area_sqm": digits("area_sqm") | (F.col("area_sqm") == F.lit(presets.AREA_TOP_CODE)),
         "building_year": (F.col("building_year") == F.lit(presets.PRE_WAR))
-        | F.col("building_year").rlike("^[0-9]{4}年$"),
+        | F.col("building_year").rlike(r"^[0-9]{4}年\z"),
         "time_to_station": digits("time_to_station") | _one_of(F.col("time_to_station"), ranges),
-        "transaction_period": F.col("transaction_period").rlike("^[0-9]{4}年第[1-4]四半期$"),
+        "transaction_period": F.col("transaction_period").rlike(r"^[0-9]{4}年第[1-4]四半期\z"),
     }
 
 

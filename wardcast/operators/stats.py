@@ -2,29 +2,22 @@
 
 Exact medians
 -------------
-Spark's `median` buffers every distinct value of a group inside one task. That is the
-fastest plan while groups are small, and a task killer when one ward holds a third of a
-100 TB table. `grouped_median` therefore bounds the group size first and picks:
-
-* `buffer`: `groupBy().agg(median)` when the whole input has at most `max_buffer_rows`
-  rows, so no group can exceed that;
-* `band`: an exact selection that never gathers a group. A mergeable quantile sketch
-  (`percentile_approx`, partial aggregation on the map side) brackets the median between
-  two values whose rank error is bounded; one more pass counts the rows below the band
-  and ranks only the distinct values inside it, which hold about `8 / accuracy` of the
-  group. The median is then read off by rank, so it is exact.
-
-Both paths give the mean of the two middle values for an even count, like `median`.
+Spark's `median` buffers every distinct value of a group inside one task, which fails when
+one ward holds a third of a large table. `grouped_median` never gathers a group: a mergeable
+quantile sketch brackets the median between two values whose rank error is bounded, and one
+more pass counts the rows below the band and each distinct value inside it. The median is
+then read off by rank, so it is exact. All value columns share both passes. For an even count
+it is the mean of the two middle values.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_MAX_BUFFER_ROWS = 2_000_000
 DEFAULT_BROADCAST_ROWS = 1_000_000
 DEFAULT_BROADCAST_BYTES = 64 << 20
 BAND_ACCURACY = 100_000
@@ -36,7 +29,7 @@ def estimated_bytes(df: DataFrame) -> int | None:
     try:
         size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
         return int(size if isinstance(size, int) else size.toString())
-    except Exception:
+    except (Py4JError, ValueError):
         return None
 
 
@@ -88,88 +81,38 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "positio
     )
 
 
-def _median_expr(values: dict[str, Column]) -> list[Column]:
-    return [F.median(c).alias(name) for name, c in values.items()]
-
-
-def median_method(df: DataFrame, max_buffer_rows: int = DEFAULT_MAX_BUFFER_ROWS) -> str:
-    """`buffer` when `df` has at most `max_buffer_rows` rows (no group can be larger), else `band`.
-
-    The count stops reading once the bound is passed.
-    """
-    return "buffer" if df.limit(max_buffer_rows + 1).count() <= max_buffer_rows else "band"
-
-
 def grouped_median(
-    df: DataFrame,
-    keys: Sequence[str],
-    values: dict[str, Column | str],
-    count_alias: str | None = None,
-    max_buffer_rows: int = DEFAULT_MAX_BUFFER_ROWS,
-    method: str = "auto",
+    df: DataFrame, keys: Sequence[str], values: dict[str, Column | str], count_alias: str | None = None
 ) -> DataFrame:
     """Exact median of each value expression per group of `keys`, NULLs skipped.
 
-    `values` maps output names to columns. `count_alias` adds the group's row count.
-    `method` is `auto`, `buffer` or `band`.
+    `values` maps output names to columns. `count_alias` adds the group's row count. NULL keys
+    form groups like any other value; a group without values has a NULL median.
     """
-    keys = list(keys)
-    exprs = {name: (F.col(c) if isinstance(c, str) else c).cast("double") for name, c in values.items()}
-    base = df.select(*keys, *[e.alias(n) for n, e in exprs.items()])
-    if method == "auto":
-        method = median_method(base, max_buffer_rows)
-    if method == "buffer":
-        aggs = _median_expr({n: F.col(n) for n in exprs})
-        if count_alias:
-            aggs.append(F.count(F.lit(1)).alias(count_alias))
-        return base.groupBy(*keys).agg(*aggs)
-    if method != "band":
-        raise ValueError(f"unknown median method {method!r}")
-    base = base.persist()
-    out = base.groupBy(*keys).agg(
-        *([F.count(F.lit(1)).alias(count_alias)] if count_alias else [F.count(F.lit(1)).alias("_rows")])
-    )
-    for name in exprs:
-        out = out.join(_band_median(base, keys, name), keys, "left")
-    if not count_alias:
-        out = out.drop("_rows")
-    return out
-
-
-def _band_median(base: DataFrame, keys: list[str], name: str, accuracy: int = BAND_ACCURACY) -> DataFrame:
-    """Exact median of one column by bracketing it with a quantile sketch and ranking the band."""
-    eps = 4.0 / accuracy
-    vals = base.select(*keys, F.col(name).alias("_v")).where(F.col("_v").isNotNull())
-    bounds = vals.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_v", F.array(F.lit(max(0.0, 0.5 - eps)), F.lit(min(1.0, 0.5 + eps))), accuracy).alias("_q"),
-    ).select(*keys, "_n", F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi"))
-    bounds = broadcast_checked(bounds)
-    tagged = vals.join(bounds, keys)
-    below = tagged.groupBy(*keys).agg(
-        F.sum(F.when(F.col("_v") < F.col("_lo"), 1).otherwise(0)).alias("_below"),
-        F.first("_n").alias("_n"),
-    )
-    band = (
-        tagged.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-        .groupBy(*keys, "_v")
-        .agg(F.count(F.lit(1)).alias("_c"))
-    )
-    w = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    band = band.withColumn("_cum", F.sum("_c").over(w)).join(below, keys)
-    r1 = F.floor((F.col("_n") + 1) / 2)
-    r2 = F.floor(F.col("_n") / 2) + 1
-    first = F.col("_below") + F.col("_cum") - F.col("_c")
-    last = F.col("_below") + F.col("_cum")
-    picked = band.groupBy(*keys).agg(
-        F.max(F.when((first < r1) & (r1 <= last), F.col("_v"))).alias("_a"),
-        F.max(F.when((first < r2) & (r2 <= last), F.col("_v"))).alias("_b"),
-    )
-    result = picked.select(*keys, (F.col("_a") * 0.5 + F.col("_b") * 0.5).alias(name))
-    # The sketch's rank guarantee makes a miss impossible; should it happen, those groups
-    # fall back to the buffered median so the answer stays exact.
-    missed = bounds.select(*keys).join(result.where(F.col(name).isNotNull()), keys, "left_anti")
-    if missed.limit(1).count() > 0:
-        fallback = vals.join(missed, keys).groupBy(*keys).agg(F.median("_v").alias(name))
-        result = result.where(F.col(name).isNotNull()).unionByName(fallback)
-    return result
+    exprs = [(F.col(c) if isinstance(c, str) else c).cast("double").alias(name) for name, c in values.items()]
+    # Structs compare their NULL fields as equal, so that NULL keys join.
+    base = df.select(F.struct(*keys).alias("_group"), *exprs).persist()
+    pairs = F.array(*(F.struct(F.lit(name).alias("_name"), F.col(name).alias("_v")) for name in values))
+    long = base.select("_group", F.inline(pairs)).where(F.col("_v").isNotNull())
+    by = ["_group", "_name"]
+    slack = 4.0 / BAND_ACCURACY
+    band = F.percentile_approx("_v", F.array(F.lit(0.5 - slack), F.lit(0.5 + slack)), BAND_ACCURACY)
+    bounds = long.groupBy(*by).agg(F.count("*").alias("_n"), band.alias("_q"))
+    bounds = broadcast_checked(bounds.select(*by, "_n", F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi")))
+    # Rows below the band count under NULL, which sorts first.
+    inside = F.when(F.col("_v") >= F.col("_lo"), F.col("_v")).alias("_v")
+    counted = long.join(bounds, by).where(F.col("_v") <= F.col("_hi")).groupBy(*by, "_n", inside).agg(F.count("*").alias("_c"))
+    running = Window.partitionBy(*by).orderBy(F.asc_nulls_first("_v")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = counted.withColumn("_upto", F.sum("_c").over(running))
+
+    def at_rank(rank: Column) -> Column:
+        return F.max(F.when((F.col("_upto") - F.col("_c") < rank) & (rank <= F.col("_upto")), F.col("_v")))
+
+    middle = (at_rank(F.floor((F.col("_n") + 1) / 2)) + at_rank(F.floor(F.col("_n") / 2) + 1)) / 2
+    picked = counted.groupBy(*by).agg(middle.alias("_median"))
+    # The sketch's error bound rules this out; a wrong median must not pass unseen.
+    exact = F.coalesce("_median", F.raise_error(F.lit("the median lies outside its band")).cast("double"))
+    medians = picked.groupBy("_group").agg(*(F.max(F.when(F.col("_name") == name, exact)).alias(name) for name in values))
+    groups = base.groupBy("_group").agg(F.count("*").alias(count_alias or "_rows"))
+    out = groups.join(medians, "_group", "left")
+    return out.select("_group.*", *values, *([count_alias] if count_alias else []))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 # Settings a session should carry for these jobs; the caller owns the session, so
 # `configure` only fills in what is unset.
 RECOMMENDED_CONF = {
+    "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

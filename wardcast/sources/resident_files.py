@@ -43,7 +43,7 @@ def read_resident_files(
     rows = lines.select(
         "source_file",
         header.alias("header"),
-        F.posexplode(F.slice(F.col("_lines"), 2, 1 << 20)).alias("_pos", "_line"),
+        F.posexplode(F.slice(F.col("_lines"), 2, F.size("_lines"))).alias("_pos", "_line"),
     ).where(F.length(F.trim(F.col("_line"))) > 0)
     names = {}
     for text, name in aliases.items():

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.session import table_path
@@ -12,7 +13,9 @@ def scan_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     path = table_path(base, name)
     try:
         return spark.read.parquet(path + ".parquet")
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.read.parquet(path)
 
 
@@ -34,8 +37,9 @@ def write_table(df: DataFrame, base: str, name: str, partition_by: list[str] | N
 def export_csv(df: DataFrame, path: str) -> str:
     """Write a report as one CSV file with a header line and no index column.
 
-    Reports are small aggregates, so one output partition is cheap; the write itself
+    Reports are small aggregates, so one output partition is cheap, and
+    the stages before it keep their own tasks; the write itself
     replaces any earlier report at `path`.
     """
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    df.repartition(1).write.mode("overwrite").option("header", True).csv(path)
     return path

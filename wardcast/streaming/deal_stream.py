@@ -53,13 +53,11 @@ def stream_silver(
     silver_path: str,
     checkpoint: str,
     files_per_batch: int = 1,
-    once: bool = False,
 ) -> StreamingQuery:
-    """Start cleaning arriving files into the silver table; `once` processes a single batch and stops."""
+    """Start cleaning arriving files into the silver table; stops when none is left."""
     cleaned = clean_transactions(read_deal_stream(spark, source, files_per_batch))
     writer = cleaned.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-    writer = writer.trigger(once=True) if once else writer.trigger(availableNow=True)
-    return writer.start(silver_path)
+    return writer.trigger(availableNow=True).start(silver_path)
 
 
 def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
@@ -113,14 +111,12 @@ def stream_quarterly_medians(
     store: str,
     checkpoint: str,
     files_per_batch: int = 1,
-    once: bool = False,
     city_label: str = presets.CITY_LABEL,
 ) -> StreamingQuery:
     """Start keeping exact quarterly medians current as files arrive."""
     stream = read_deal_stream(spark, source, files_per_batch)
     writer = stream.writeStream.foreachBatch(_update_medians(store, city_label)).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(once=True) if once else writer.trigger(availableNow=True)
-    return writer.start()
+    return writer.trigger(availableNow=True).start()
 
 
 def latest_medians(spark: SparkSession, store: str) -> DataFrame:
