@@ -31,12 +31,17 @@ def fixed_spans(text: str) -> list[tuple[int, int, str]]:
 
 
 def _transitions(tokens: list[str]) -> np.ndarray:
-    """Log-probabilities of a character given the one before, with one added to each count."""
-    counts = np.ones((len(ALPHABET), len(ALPHABET)))
+    """Log-probabilities of a character given the one before.
+
+    Rare pairs lean on how frequent the second character is, and no character is rarer than 1 in 500.
+    """
+    counts = np.zeros((len(ALPHABET), len(ALPHABET)))
     for token in tokens:
         codes = CODE[np.frombuffer(token.encode(), dtype=np.uint8)]
         np.add.at(counts, (codes[:-1], codes[1:]), 1)
-    return np.log(counts / counts.sum(axis=1, keepdims=True))
+    floor = len(ALPHABET) / 500
+    single = (1 - floor) * counts.sum(axis=0) / max(1, counts.sum()) + floor / len(ALPHABET)
+    return np.log((counts + 5 * single) / (counts.sum(axis=1, keepdims=True) + 5))
 
 
 def train(random: list[str], ordinary: list[str]) -> np.ndarray:
