@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+from xml.etree import ElementTree
 import zipfile
 
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from wardcast.operators.side_tables import guests_by_year, residents_from_rows
 from wardcast.presets import DEAL_HEADERS
 from wardcast.sources.deal_files import ingest_deal_files, read_deal_files
 from wardcast.sources.resident_files import read_resident_files
+from wardcast.plans.features import ingest_guest_xlsx
+from wardcast.sources import workbooks
 from wardcast.sources.workbooks import read_workbook_cells
 
 
@@ -89,6 +92,20 @@ def test_workbook_cells_give_the_prefecture_total(spark):
     assert out == [(2019, 120)]
 
 
+def test_guest_totals_of_the_published_workbooks(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.001")
+    rows = ingest_guest_xlsx(spark, base).collect()
+    names = [r["file_name"] for r in spark.read.parquet(os.path.join(base, "guest_workbooks.parquet")).select("file_name").collect()]
+    assert sorted(r["year"] for r in rows) == sorted(int(n[:4]) for n in names)
+    assert all(r["actual_foreign_guests"] is None or r["actual_foreign_guests"] > 0 for r in rows)
+
+
+def test_reading_aids_are_left_out():
+    main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    node = ElementTree.fromstring(f'<si xmlns="{main}"><r><t>大阪</t></r><r><t>府</t></r><rPh sb="0" eb="2"><t>オオサカ</t></rPh></si>')
+    assert workbooks._text(node) == "大阪府"
+
+
 def test_utf8_csv_with_byte_order_mark(spark):
     from wardcast.sources.tables import scan_utf8_csv
 

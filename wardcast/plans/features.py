@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from wardcast import presets
 from wardcast.operators import cleaning, features, side_tables
+from wardcast.operators.side_tables import guests_by_year
 from wardcast.operators.stats import broadcast_checked
 from wardcast.plans.inputs import Inputs, keep
+from wardcast.sources.workbooks import cells_of_workbooks
 
 log = logging.getLogger(__name__)
 
@@ -134,6 +136,13 @@ def ingest_guest_workbooks(spark: SparkSession, base: str) -> DataFrame:
     return keep(Inputs(spark, base).guests, "silver_guests")
 
 
+def ingest_guest_xlsx(spark: SparkSession, base: str) -> DataFrame:
+    """Each year's prefecture foreign-guest total read from .xlsx workbooks, written as the raw cells and the silver table."""
+    workbooks = Inputs(spark, base).table("guest_workbooks").withColumnRenamed("file_name", "source_file")
+    cells = keep(cells_of_workbooks(workbooks), "raw_guest_cells")
+    return keep(guests_by_year(cells), "silver_guests")
+
+
 def ingest_lodging_list(spark: SparkSession, base: str) -> DataFrame:
     """Lodging facilities per ward, the ward taken from the address, written as the silver table."""
     return keep(Inputs(spark, base).facilities, "silver_facilities")

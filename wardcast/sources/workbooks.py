@@ -37,7 +37,9 @@ def _column_index(letters: str) -> int:
 
 
 def _text(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{_MAIN}t"))
+    """The text of all runs; reading aids (furigana) stand in parts of their own and are left out."""
+    runs = [node, *node.findall(f"{_MAIN}r")]
+    return "".join(t.text or "" for run in runs for t in run.findall(f"{_MAIN}t"))
 
 
 def _sheet_part(archive: zipfile.ZipFile, sheet: str) -> str | None:
@@ -54,11 +56,11 @@ def _sheet_part(archive: zipfile.ZipFile, sheet: str) -> str | None:
 
 
 def workbook_cells(content: bytes, sheet: str) -> list[tuple[int, int, str | None]]:
-    """(row, column, text) of every cell of one sheet, positions from 0; [] when the sheet is absent."""
+    """(row, column, text) of every cell of one sheet, positions from 0; an error if there is no such sheet."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         part = _sheet_part(archive, sheet)
         if part is None or part not in archive.namelist():
-            return []
+            raise ValueError(f"the workbook has no sheet {sheet}")
         shared: list[str] = []
         if "xl/sharedStrings.xml" in archive.namelist():
             root = ElementTree.fromstring(archive.read("xl/sharedStrings.xml"))
@@ -87,15 +89,8 @@ def workbook_cells(content: bytes, sheet: str) -> list[tuple[int, int, str | Non
         return out
 
 
-def read_workbook_cells(spark: SparkSession, folder: str, sheet: str = presets.GUEST_SHEET) -> DataFrame:
-    """Cells of the named sheet of every .xlsx workbook under `folder`."""
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.xlsx")
-        .option("recursiveFileLookup", True)
-        .load(folder)
-        .select(F.element_at(F.split(F.col("path"), "/"), -1).alias("source_file"), "content")
-    )
+def cells_of_workbooks(files: DataFrame, sheet: str = presets.GUEST_SHEET) -> DataFrame:
+    """Cells of the named sheet of workbooks given as `(source_file, content)`."""
 
     def run(batches):
         for pdf in batches:
@@ -106,4 +101,16 @@ def read_workbook_cells(spark: SparkSession, folder: str, sheet: str = presets.G
                 {"row_no": "int32", "col_no": "int32"}
             )
 
-    return files.mapInPandas(run, CELLS_SCHEMA)
+    return files.select("source_file", "content").mapInPandas(run, CELLS_SCHEMA)
+
+
+def read_workbook_cells(spark: SparkSession, folder: str, sheet: str = presets.GUEST_SHEET) -> DataFrame:
+    """Cells of the named sheet of every .xlsx workbook under `folder`."""
+    files = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "*.xlsx")
+        .option("recursiveFileLookup", True)
+        .load(folder)
+        .select(F.element_at(F.split(F.col("path"), "/"), -1).alias("source_file"), "content")
+    )
+    return cells_of_workbooks(files, sheet)
