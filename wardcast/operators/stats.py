@@ -18,6 +18,8 @@ from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardcast.session import run_path
+
 DEFAULT_BROADCAST_ROWS = 1_000_000
 DEFAULT_BROADCAST_BYTES = 64 << 20
 BAND_ACCURACY = 100_000
@@ -91,7 +93,11 @@ def grouped_median(
     """
     exprs = [(F.col(c) if isinstance(c, str) else c).cast("double").alias(name) for name, c in values.items()]
     # Structs compare their NULL fields as equal, so that NULL keys join.
-    base = df.select(F.struct(*keys).alias("_group"), *exprs).persist()
+    # Both passes read a written table: medians of medians would otherwise repeat the whole plan.
+    spark = df.sparkSession
+    path = run_path(spark, "median-values")
+    df.select(F.struct(*keys).alias("_group"), *exprs).write.parquet(path)
+    base = spark.read.parquet(path)
     pairs = F.array(*(F.struct(F.lit(name).alias("_name"), F.col(name).alias("_v")) for name in values))
     long = base.select("_group", F.inline(pairs)).where(F.col("_v").isNotNull())
     by = ["_group", "_name"]
