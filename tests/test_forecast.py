@@ -43,13 +43,27 @@ def test_recursive_forecast_laws(spark, run):
         )
         bad = joined.where(~F.col(f"p.median_price_{k}year_ago").eqNullSafe(F.col("h.median_price")))
         assert bad.count() == 0
-    assert hist.where(F.col("year") == presets.FORECAST_BASE_YEAR).count() == hist.where(
-        (F.col("year") == presets.FORECAST_BASE_YEAR)
-    ).count()
+
+
+def test_each_forecast_year_feeds_its_ward_medians_back(run):
+    area = run.scenario.select("id", "area_sqm")
+    rows = run.predictions.where(F.col("year") > presets.FORECAST_BASE_YEAR).join(area, "id").toPandas()
+    rows["unit"] = rows["prediction"] / rows["area_sqm"].astype(float).where(rows["area_sqm"] != 0)
+    expected = rows.groupby(["municipality", "year"])["unit"].median()
+    found = run.history.where(F.col("year") > presets.FORECAST_BASE_YEAR).toPandas().set_index(["municipality", "year"])["median_price"]
+    assert len(found) == len(expected) > 0
+    assert ((found - expected).abs() <= 1e-9 * expected.abs()).all()
+
+
+def test_wide_predictions_equal_the_yearly_rows(run):
+    wide = forecast.predictions_wide(run.forecasts, [2025, 2030, 2031]).toPandas().set_index("id")
+    long = run.predictions.toPandas().pivot(index="id", columns="year", values="prediction")
+    assert len(wide) == len(long) and wide["pred_2031"].isna().all()
+    assert all((wide[f"pred_{y}"] == long[y].reindex(wide.index)).all() for y in (2025, 2030))
 
 
 def test_index_base_year_is_100(spark, run):
-    idx = forecast.price_index(run.predictions, presets.FORECAST_BASE_YEAR)
+    idx = forecast.price_index(run.forecasts, presets.FORECAST_BASE_YEAR)
     base = idx.where(F.col("year") == presets.FORECAST_BASE_YEAR).collect()
     assert base and all(r["rate_of_increase"] == 100.0 for r in base)
     ranked = forecast.rank_by_value(idx.where(F.col("year") == 2030), "municipality", "rate_of_increase").collect()

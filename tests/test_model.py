@@ -60,7 +60,23 @@ def test_model_round_trips_through_its_term_table(spark, planted):
     assert a.join(b, "id").where(F.abs(F.col("a") - F.col("b")) > 1e-6).count() == 0
 
 
-def test_partitioning_does_not_move_the_bins(spark, planted):
+def test_partitioning_does_not_move_the_fit(spark, planted):
     fits = [additive.fit_additive_model(planted.repartition(n), ["ward", "year", "area"], "target", text_features=["ward"]) for n in (5, 16)]
-    a, b = ([(t.name, t.cuts, t.categories) for t in f.terms] for f in fits)
+    a, b = ([(t.name, t.cuts) for t in f.terms] for f in fits)
     assert a == b
+    tables = [f.categories.toPandas().sort_values("category").reset_index(drop=True) for f in fits]
+    assert tables[0]["category"].equals(tables[1]["category"]) and np.allclose(tables[0]["score"], tables[1]["score"])
+
+
+def test_every_category_has_a_score_of_its_own(spark):
+    """3,000 categories, more than there are bins, each with an effect of its own; NULL is one more."""
+    rows = [(f"{i}-{k}", None if i == 0 else f"c{i}", float((i * 37) % 101)) for i in range(3000) for k in range(4)]
+    df = spark.createDataFrame(rows, "id string, kind string, target double").withColumn("size", F.lit(1.0))
+    model = additive.fit_additive_model(df, ["kind", "size"], "target", text_features=["kind"])
+    terms = model.term_table(spark).where("term = 'kind'")
+    assert terms.count() == 3000 and terms.where("n_rows <> 4").count() == 0
+    assert terms.where("bin_label is null").count() == 1
+    error = additive.score(df, model, keep=["target"]).agg(F.avg(F.pow(F.col("target") - F.col("prediction"), F.lit(2))), F.var_pop("target")).first()
+    assert error[0] < 0.01 * error[1]
+    unseen = spark.createDataFrame([("z", "new", 1.0)], "id string, kind string, size double")
+    assert additive.explain_local(unseen, model).where("term = 'kind'").first()["contribution"] == 0.0

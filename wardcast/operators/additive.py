@@ -1,117 +1,81 @@
-"""An explainable additive regression model trained on Spark: binned shape functions per feature.
-
-The model is intercept + one score per feature, looked up from the bin the feature value
-falls in (Lou, Caruana and Gehrke, KDD 2012). It is fitted by cyclic gradient boosting
-with squared loss, and with squared loss every boosting step needs only
-
-* the count and target sum of every bin, and
-* the co-occurrence counts of every pair of bins of different features,
-
-so training reads the data twice whatever the number of boosting rounds: one pass for
-the bin edges and category lists, one pass that sums those statistics partition by
-partition (`mapInPandas`, then a grouped sum). Boosting then runs on statistics whose
-size depends on the number of bins, never on the number of rows. Scoring looks the
-scores up with an Arrow-batched numpy kernel.
-
-Bins: numeric features get up to `max_bins` quantile bins (edges from exact
-counts per value), text features one bin per category (the `max_categories` most
-frequent; rarer ones share an `__other__` bin), and NULL always has a bin of its own.
-A value beyond the training range falls in the edge bin; a category never seen in
-training scores 0.
+"""An explainable additive regression model trained on Spark: one score per bin or category of each feature.
+
+The model is intercept + one score per feature, looked up from the bin or category of the
+feature's value (Lou, Caruana and Gehrke, KDD 2012). It is fitted by cyclic gradient boosting with
+squared loss, for which every boosting step needs only the count and target sum of every bin and
+the co-occurrence counts of every pair of bins of different features. Training therefore reads the
+data a fixed number of times, whatever the number of boosting rounds and of categories:
+
+1. Each category of a text feature gets a level, its smoothed mean target, so that text features
+   can be binned like numeric ones.
+2. Bin edges come from exact counts, so the partitioning of the rows cannot move them.
+3. The bin statistics are summed batch by batch on the executors. Boosting runs on them; their
+   size depends on the number of bins only.
+4. Each category starts from the score of its level's bin and moves by the mean of what is
+   left of its own rows' targets.
+
+Categories and their scores stay in a table, however many there are; only numeric bins reach the
+driver. NULL has a bin of its own. A value beyond the training range falls in the edge bin; a
+category never seen in training scores 0.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, field
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-OTHER = "__other__"
+from wardcast.session import run_path
+
 INTERCEPT = "intercept"
+FOLD = "_fold"
 
 
 @dataclass
 class Term:
-    """Shape function of one feature. Bin 0 is NULL; numeric bins 1..len(cuts)+1; text bins follow `categories`."""
+    """Shape function of one feature over ordered bins. Bin 0 is NULL, bins 1..len(cuts)+1 follow the edges."""
 
     name: str
-    kind: str  # "numeric" or "text"
-    cuts: list[float] = field(default_factory=list)
+    cuts: list[float]
     low: float | None = None
     high: float | None = None
-    categories: list[str] = field(default_factory=list)
-    has_other: bool = False
     scores: np.ndarray | None = None
     counts: np.ndarray | None = None
 
     @property
     def n_bins(self) -> int:
-        if self.kind == "numeric":
-            return len(self.cuts) + 2
-        return len(self.categories) + 1 + (1 if self.has_other else 0)
-
-    def _category_scores(self) -> dict[str, float]:
-        return {c: float(v) for c, v in zip(self.categories, self.scores[1 : len(self.categories) + 1])}
-
-    def bins_of(self, values: pd.Series) -> np.ndarray:
-        """Bin of each value (0 for NULL); an unseen category gets -1, or the `__other__` bin."""
-        if self.kind == "numeric":
-            x = pd.to_numeric(values, errors="coerce").astype("float64").to_numpy()
-            idx = np.searchsorted(np.asarray(self.cuts, dtype=float), x, side="right") + 1
-            idx[np.isnan(x)] = 0
-            return idx.astype(np.int64)
-        lookup = {c: i + 1 for i, c in enumerate(self.categories)}
-        unknown = self.n_bins - 1 if self.has_other else -1
-        idx = values.map(lookup).astype("float64").fillna(unknown).to_numpy().astype(np.int64)
-        idx[values.isna().to_numpy()] = 0
-        return idx
-
-    def scores_of(self, values: pd.Series) -> np.ndarray:
-        """Score of each value's bin; 0 for a category never seen in training."""
-        scores = np.asarray(self.scores, dtype=float)
-        if self.kind == "numeric":
-            return scores[self.bins_of(values)]
-        fallback = float(scores[-1]) if self.has_other else 0.0
-        out = values.map(self._category_scores()).astype("float64").fillna(fallback).to_numpy()
-        out[values.isna().to_numpy()] = float(scores[0])
-        return out
+        return len(self.cuts) + 2
+
+    def bins_of(self, values: np.ndarray) -> np.ndarray:
+        """Bin of each value; NaN stands for NULL."""
+        return np.where(np.isnan(values), 0, np.searchsorted(self.cuts, values, side="right") + 1)
 
     def labels(self) -> list[tuple[str | None, float | None, float | None]]:
         """(bin_label, bin_low, bin_high) of each bin, in bin order."""
-        out: list[tuple[str | None, float | None, float | None]] = [(None, None, None)]
-        if self.kind == "numeric":
-            edges = [self.low, *self.cuts, self.high]
-            for i in range(len(self.cuts) + 1):
-                lo, hi = edges[i], edges[i + 1]
-                out.append((f"[{lo!r}, {hi!r}{']' if i == len(self.cuts) else ')'}", lo, hi))
-            return out
-        out += [(c, None, None) for c in self.categories]
-        if self.has_other:
-            out.append((OTHER, None, None))
-        return out
+        edges, last = [self.low, *self.cuts, self.high], len(self.cuts)
+        ranges = [(f"[{lo!r}, {hi!r}{']' if i == last else ')'}", lo, hi) for i, (lo, hi) in enumerate(zip(edges, edges[1:]))]
+        return [(None, None, None), *ranges]
 
 
 @dataclass
 class AdditiveModel:
+    """`terms` are the numeric features; `categories` (term, category, score, n_rows) holds the text features."""
+
     intercept: float
+    features: list[str]
     terms: list[Term]
+    categories: DataFrame
     n_rows: int
 
     @property
-    def features(self) -> list[str]:
-        return [t.name for t in self.terms]
-
-    def predict_frame(self, pdf: pd.DataFrame) -> np.ndarray:
-        """Intercept plus the score of every term, summed in term order."""
-        total = np.full(len(pdf), float(self.intercept))
-        for t in self.terms:
-            total = total + t.scores_of(pdf[t.name])
-        return total
+    def text_features(self) -> list[str]:
+        numeric = {t.name for t in self.terms}
+        return [c for c in self.features if c not in numeric]
 
     def split(self, names: Sequence[str]) -> tuple["AdditiveModel", "AdditiveModel"]:
         """(the intercept and the other terms, the named terms with no intercept).
@@ -119,185 +83,180 @@ class AdditiveModel:
         The model is a sum, so the two parts' predictions add up to the whole model's
         (up to the order of floating-point additions).
         """
-        named = set(names)
-        rest = AdditiveModel(self.intercept, [t for t in self.terms if t.name not in named], self.n_rows)
-        part = AdditiveModel(0.0, [t for t in self.terms if t.name in named], self.n_rows)
-        return rest, part
+        rest, part = ([c for c in self.features if (c in set(names)) == named] for named in (False, True))
+        return tuple(
+            replace(self, intercept=intercept, features=some, terms=[t for t in self.terms if t.name in some])
+            for intercept, some in ((self.intercept, rest), (0.0, part))
+        )
 
-    def term_table(self, spark) -> DataFrame:
+    def term_table(self, spark: SparkSession) -> DataFrame:
+        """One row per term and bin or category, and one for the intercept."""
         rows = [(INTERCEPT, "all", None, None, float(self.intercept), int(self.n_rows))]
         for t in self.terms:
-            for (label, lo, hi), s, n in zip(t.labels(), t.scores, t.counts):
-                rows.append((t.name, label, None if lo is None else float(lo), None if hi is None else float(hi), float(s), int(n)))
-        schema = "term string, bin_label string, bin_low double, bin_high double, score double, n_rows bigint"
-        return spark.createDataFrame(rows, schema)
+            rows += [(t.name, label, lo, hi, float(s), int(n)) for (label, lo, hi), s, n in zip(t.labels(), t.scores, t.counts)]
+        numeric = spark.createDataFrame(rows, "term string, bin_label string, bin_low double, bin_high double, score double, n_rows bigint")
+        none = F.lit(None).cast("double")
+        text = self.categories.where(F.col("term").isin(self.text_features))
+        return numeric.union(text.select("term", "category", none, none, "score", "n_rows"))
 
 
-FOLD = "_fold"
+def _written(df: DataFrame, name: str) -> DataFrame:
+    path = run_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _bin_specs(
-    df: DataFrame,
-    target: str,
-    numeric: Sequence[str],
-    text: Sequence[str],
-    max_bins: int,
-    max_categories: int,
-) -> dict[int, tuple[dict[str, Term], float, int]]:
-    """Per model (`_fold`): terms with bin edges and category lists, target mean, row count.
-
-    The aggregations serve every model at once. Text categories are counted once; a window per model and feature ranks
-    them, so only the top `max_categories` of each reach the driver.
+def _look_up(rows: DataFrame, table: DataFrame, columns: Sequence[str], value: str, alias: str, by: Sequence[str] = ()) -> DataFrame:
+    """Add `alias`0, `alias`1, ...: the `value` that `table` holds for each text column's category, else NULL.
+
+    Spark broadcasts the table if its files are small and shuffles otherwise.
     """
-    # Edges are read off exact counts per value, so the partitioning of the rows cannot move them.
-    values = F.array(*[F.struct(F.lit(i).alias("f"), F.col(c).cast("double").alias("x")) for i, c in enumerate(numeric)])
-    counts = df.select(FOLD, F.inline(values)).where("x is not null").groupBy(FOLD, "f", "x").agg(F.count(F.lit(1)).alias("n"))
+    for i, c in enumerate(columns):
+        side = table.where(F.col("term") == c).select(*(F.col(k).alias(f"_by_{k}") for k in by), F.col("category").alias("_category"), F.col(value).alias(f"{alias}{i}"))
+        same = F.col(c).cast("string").eqNullSafe(F.col("_category"))
+        for k in by:
+            same = same & (F.col(k) == F.col(f"_by_{k}"))
+        rows = rows.join(side, same, "left").drop("_category", *(f"_by_{k}" for k in by))
+    return rows
+
+
+def _by_text(columns: Sequence[str], **values: Sequence[Column]) -> Column:
+    """One (term, category, ...) row per text column."""
+    return F.inline(F.array(*(
+        F.struct(F.lit(c).alias("term"), F.col(c).cast("string").alias("category"), *(v[i].alias(name) for name, v in values.items()))
+        for i, c in enumerate(columns)
+    )))
+
+
+def _category_levels(rows: DataFrame, text: Sequence[str], smoothing: float) -> DataFrame:
+    """(fold, term, category, level): the mean target of each category, drawn towards 0 if it is rare."""
+    # Decimal sums are exact, so the order of the rows cannot move a level.
+    y = F.col("_y").cast("decimal(28,10)").alias("_y")
+    sums = rows.select(FOLD, y, _by_text(text)).groupBy(FOLD, "term", "category").agg(F.sum("_y").cast("double").alias("y"), F.count("*").alias("n"))
+    return _written(sums.select(FOLD, "term", "category", (F.col("y") / (F.col("n") + smoothing)).alias("level")), "category-levels")
+
+
+def _rounded(x: Column) -> Column:
+    """The value rounded down to 13 binary digits, which leaves few distinct values however many rows there are."""
+    step = F.pow(F.lit(2.0), F.floor(F.log2(F.abs(x))) - 12)
+    return F.when(x == 0, F.lit(0.0)).otherwise(F.floor(x / step) * step)
+
+
+def _bins(rows: DataFrame, bins: Sequence[int], names: Sequence[str]) -> dict[int, list[Term]]:
+    """The terms of each model with their bin edges; `bins` gives the quantile bins of each of the columns _x0, _x1, ..."""
+    values = F.array(*(F.struct(F.lit(i).alias("f"), F.lit(n).alias("bins"), F.col(f"_x{i}").alias("x")) for i, n in enumerate(bins)))
+    long = rows.select(FOLD, F.inline(values)).where("x is not null")
+    counts = long.groupBy(FOLD, "f", "bins", _rounded(F.col("x")).alias("cut")).agg(F.count("*").alias("n"), F.min("x").alias("low"), F.max("x").alias("high"))
     feature = Window.partitionBy(FOLD, "f")
-    upto = F.sum("n").over(feature.orderBy("x").rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    placed = counts.select(FOLD, "f", "x", "n", upto.alias("upto"), F.sum("n").over(feature).alias("all"))
+    upto = F.sum("n").over(feature.orderBy("cut").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    placed = counts.select("*", upto.alias("upto"), F.sum("n").over(feature).alias("all"))
     # A value is an edge if it holds a row whose rank is a multiple of a bin's share.
-    edges = placed.where(F.floor(F.col("upto") * max_bins / F.col("all")) > F.floor((F.col("upto") - F.col("n")) * max_bins / F.col("all")))
-    cuts_of: dict[tuple[int, int], list[float]] = {}
-    for r in edges.select(FOLD, "f", "x").collect() if numeric else ():
-        cuts_of.setdefault((r[FOLD], r["f"]), []).append(r["x"])
-    aggs = [F.avg(F.col(target).cast("double")).alias("_mean"), F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(numeric):
-        x = F.col(c).cast("double")
-        aggs += [
-            F.min(x).alias(f"lo{i}"),
-            F.max(x).alias(f"hi{i}"),
-        ]
-    out: dict[int, tuple[dict[str, Term], float, int]] = {}
-    for row in df.groupBy(FOLD).agg(*aggs).collect():
-        terms: dict[str, Term] = {}
-        for i, c in enumerate(numeric):
-            qs = cuts_of.get((row[FOLD], i), [])
-            lo, hi = row[f"lo{i}"], row[f"hi{i}"]
-            cuts = sorted({float(q) for q in qs if q is not None and lo is not None and float(q) > float(lo)})
+    share = F.col("bins") / F.col("all")
+    edge = F.when(F.floor(F.col("upto") * share) > F.floor((F.col("upto") - F.col("n")) * share), F.col("cut"))
+    found = placed.groupBy(FOLD, "f").agg(F.collect_list(edge).alias("cuts"), F.min("low").alias("low"), F.max("high").alias("high"))
+    of = {(r[FOLD], r["f"]): r for r in found.collect()}
+    terms: dict[int, list[Term]] = {}
+    for fold in {fold for fold, _ in of}:
+        terms[fold] = []
+        for i, name in enumerate(names):
+            r = of.get((fold, i))
+            cuts = sorted(c for c in r["cuts"] if c > r["low"]) if r else []
             # The largest value gets a bin of its own: a top-code or an extreme value must not
             # pull the mean of the whole top quantile bin.
-            if hi is not None and float(hi) > float(lo) and (not cuts or float(hi) > cuts[-1]):
-                cuts.append(float(hi))
-            terms[c] = Term(c, "numeric", cuts=cuts, low=lo, high=hi)
-        out[row[FOLD]] = (terms, float(row["_mean"]), int(row["_rows"]))
-    if text:
-        pairs = F.array(*[F.struct(F.lit(c).alias("f"), F.col(c).cast("string").alias("v")) for c in text])
-        counts = (
-            df.select(FOLD, F.inline(pairs))
-            .where(F.col("v").isNotNull())
-            .groupBy(FOLD, "f", "v")
-            .agg(F.count(F.lit(1)).alias("n"))
-        )
-        by_feature = Window.partitionBy(FOLD, "f")
-        ranked = counts.select(
-            FOLD,
-            "f",
-            "v",
-            F.row_number().over(by_feature.orderBy(F.desc("n"), F.asc("v"))).alias("rn"),
-            F.count(F.lit(1)).over(by_feature).alias("k"),
-        ).where(F.col("rn") <= max_categories)
-        found: dict[tuple[int, str], list[str]] = {}
-        distinct: dict[tuple[int, str], int] = {}
-        for r in ranked.collect():
-            found.setdefault((r[FOLD], r["f"]), []).append(r["v"])
-            distinct[(r[FOLD], r["f"])] = r["k"]
-        for fold, (terms, _, _) in out.items():
-            for c in text:
-                cats = sorted(found.get((fold, c), []))
-                terms[c] = Term(c, "text", categories=cats, has_other=distinct.get((fold, c), 0) > len(cats))
-    return out
-
-
-STATS_SCHEMA = T.StructType(
-    [
-        T.StructField(FOLD, T.IntegerType()),
-        T.StructField("g1", T.IntegerType()),
-        T.StructField("g2", T.IntegerType()),
-        T.StructField("n", T.LongType()),
-        T.StructField("sy", T.DoubleType()),
-    ]
-)
-
-
-def _stats_partition(models: dict[int, list[Term]], target: str):
-    """Per-partition bin statistics of every model: diagonal entries carry counts and target
-    sums, the others pair counts."""
-
-    def one_model(terms: list[Term], frames: list[pd.DataFrame]) -> pd.DataFrame:
-        sizes = [t.n_bins for t in terms]
-        offsets = np.cumsum([0] + sizes[:-1])
-        total_bins = int(sum(sizes))
-        n_feat = len(terms)
-        diag_n = np.zeros(total_bins, dtype=np.int64)
-        diag_y = np.zeros(total_bins, dtype=np.float64)
-        pairs: dict[tuple[int, int], np.ndarray] = {}
-        for pdf in frames:
-            y = pd.to_numeric(pdf[target]).astype("float64").to_numpy()
-            bins = [t.bins_of(pdf[t.name]) for t in terms]
-            for j in range(n_feat):
-                g = bins[j] + offsets[j]
-                diag_n += np.bincount(g, minlength=total_bins)
-                diag_y += np.bincount(g, weights=y, minlength=total_bins)
-            for a in range(n_feat):
-                for b in range(a + 1, n_feat):
-                    counts = np.bincount(bins[a] * sizes[b] + bins[b], minlength=sizes[a] * sizes[b])
-                    if (a, b) in pairs:
-                        pairs[(a, b)] += counts
-                    else:
-                        pairs[(a, b)] = counts
-        nz = np.nonzero(diag_n)[0]
-        g1, g2, n, sy = [nz], [nz], [diag_n[nz]], [diag_y[nz]]
-        for (a, b), counts in pairs.items():
-            nz = np.nonzero(counts)[0]
-            g1.append(nz // sizes[b] + offsets[a])
-            g2.append(nz % sizes[b] + offsets[b])
-            n.append(counts[nz])
-            sy.append(np.zeros(len(nz)))
-        g1a = np.concatenate(g1).astype(np.int32)
-        return pd.DataFrame(
-            {
-                FOLD: np.zeros(len(g1a), dtype=np.int32),
-                "g1": g1a,
-                "g2": np.concatenate(g2).astype(np.int32),
-                "n": np.concatenate(n).astype(np.int64),
-                "sy": np.concatenate(sy).astype(np.float64),
-            }
-        )
-
-    def run(batches):
-        frames: dict[int, list[pd.DataFrame]] = {}
-        for pdf in batches:
-            for fold, part in pdf.groupby(FOLD):
-                frames.setdefault(int(fold), []).append(part)
-        for fold, parts in frames.items():
-            out = one_model(models[fold], parts)
-            out[FOLD] = np.int32(fold)
-            yield out
-
-    return run
-
-
-def _boost(
-    gram: np.ndarray,
-    ysum: np.ndarray,
-    counts: np.ndarray,
-    blocks: list[slice],
-    intercept: float,
-    rounds: int,
-    learning_rate: float,
-    smoothing: float,
-) -> np.ndarray:
-    """Cyclic boosting of all terms on the bin statistics; returns the concatenated, centred scores."""
-    scores = np.zeros(len(ysum))
-    n_total = counts[blocks[0]].sum()
+            if r and r["high"] > r["low"] and (not cuts or r["high"] > cuts[-1]):
+                cuts.append(r["high"])
+            terms[fold].append(Term(name, cuts, r and r["low"], r and r["high"]))
+    return terms
+
+
+def _statistics(rows: DataFrame, models: dict[int, list[Term]]) -> pd.DataFrame:
+    """Per model, row counts of every pair of bins (g1, g2), and target sums where both are the same bin."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pairs: dict[tuple[int, int, int], np.ndarray] = {}
+        sums: dict[tuple[int, int], np.ndarray] = {}
+        for batch in batches:
+            for fold, part in batch.groupby(FOLD):
+                terms, y = models[fold], part["_y"].to_numpy()
+                bins = [t.bins_of(part[f"_x{i}"].to_numpy(dtype=float)) for i, t in enumerate(terms)]
+                for a, first in enumerate(terms):
+                    sums[fold, a] = sums.get((fold, a), 0) + np.bincount(bins[a], weights=y, minlength=first.n_bins)
+                    for b in range(a, len(terms)):
+                        size = terms[b].n_bins
+                        pairs[fold, a, b] = pairs.get((fold, a, b), 0) + np.bincount(bins[a] * size + bins[b], minlength=first.n_bins * size)
+        for (fold, a, b), counts in pairs.items():
+            size, at = models[fold][b].n_bins, np.flatnonzero(counts)
+            start = np.cumsum([0, *(t.n_bins for t in models[fold])])
+            y = sums[fold, a][at // size] if a == b else 0.0
+            yield pd.DataFrame({FOLD: fold, "g1": at // size + start[a], "g2": at % size + start[b], "n": counts[at], "y": y})
+
+    long = rows.mapInPandas(run, f"{FOLD} int, g1 int, g2 int, n bigint, y double")
+    return long.groupBy(FOLD, "g1", "g2").agg(F.sum("n").alias("n"), F.sum("y").alias("y")).toPandas()
+
+
+def _boost(terms: list[Term], stats: pd.DataFrame, rounds: int, learning_rate: float, smoothing: float) -> None:
+    """Set the scores and counts of all terms by cyclic boosting on the bin statistics; scores are centred."""
+    start = np.cumsum([0, *(t.n_bins for t in terms)])
+    together, target = np.zeros((start[-1], start[-1])), np.zeros(start[-1])
+    g1, g2 = stats["g1"].to_numpy(), stats["g2"].to_numpy()
+    together[g1, g2] = together[g2, g1] = stats["n"].to_numpy()
+    target[g1[g1 == g2]] = stats["y"].to_numpy()[g1 == g2]
+    counts, scores = np.diag(together).copy(), np.zeros(start[-1])
+    blocks = [slice(a, b) for a, b in zip(start, start[1:])]
     for _ in range(rounds):
-        for blk in blocks:
-            fitted = intercept * counts[blk] + gram[blk, :] @ scores
-            resid = ysum[blk] - fitted
-            step = np.where(counts[blk] > 0, resid / (counts[blk] + smoothing), 0.0)
-            scores[blk] += learning_rate * step
-            scores[blk] -= (counts[blk] * scores[blk]).sum() / n_total
-    return scores
+        for block in blocks:
+            left = target[block] - together[block] @ scores
+            scores[block] += learning_rate * left / (counts[block] + smoothing)
+            scores[block] -= counts[block] @ scores[block] / counts[block].sum()
+    for term, block in zip(terms, blocks):
+        term.counts = counts[block].astype(np.int64)
+        term.scores = np.where(term.counts > 0, scores[block], 0.0)  # a bin without training rows scores 0
+
+
+def _scored(df: DataFrame, models: dict[int, list[Term]], keep: Sequence[str], listed: bool = False) -> DataFrame:
+    """The `keep` columns with `_total`, the sum of the terms' scores, and if `listed` with `_parts`, the single scores.
+
+    `df` holds the terms' values as _x0, _x1, ...; its column `_fold` picks the model if there are several.
+    """
+    keep, several = list(keep), len(models) > 1
+    size = len(next(iter(models.values())))
+    schema = [f"`{c}` {df.schema[c].dataType.simpleString()}" for c in keep] + ["_total double"] + ["_parts array<double>"] * listed
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = np.zeros((batch.num_rows, size))
+            for fold, terms in models.items():
+                at = batch.column("_model").to_numpy() == fold if several else slice(None)
+                for i, term in enumerate(terms):
+                    values = batch.column(f"_x{i}").to_numpy(zero_copy_only=False).astype(float)
+                    parts[at, i] = term.scores[term.bins_of(values[at])]
+            made = [pa.array(parts.sum(axis=1))]
+            if listed:
+                made.append(pa.ListArray.from_arrays(np.arange(batch.num_rows + 1, dtype=np.int32) * size, parts.ravel()))
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), *made], names=[*keep, "_total", "_parts"][: len(keep) + len(made)])
+
+    model = [F.col(FOLD).alias("_model")] if several else []
+    return df.select(*keep, *model, *(f"_x{i}" for i in range(size))).mapInArrow(run, ", ".join(schema))
+
+
+def _category_scores(rows: DataFrame, models: dict[int, list[Term]], text: Sequence[str], smoothing: float) -> DataFrame:
+    """(fold, term, category, score, n_rows); the text features are the first terms of the models.
+
+    All text features move at once, each by its share of the step that would suit it alone, which
+    cannot raise the squared error.
+    """
+    scored = _scored(rows, models, [FOLD, "_y", *text], listed=True)
+    parts = [F.col("_parts")[i] for i in range(len(text))]
+    long = scored.select(FOLD, (F.col("_y") - F.col("_total")).alias("left"), _by_text(text, start=parts))
+    sums = long.groupBy(FOLD, "term", "category").agg(F.max("start").alias("start"), F.sum("left").alias("left"), F.count("*").alias("n_rows"))
+    # NULL is a category of every text feature, with or without rows.
+    nulls = [(fold, c, None, 0.0, 0.0, 0) for fold in models for c in text]
+    sums = sums.union(rows.sparkSession.createDataFrame(nulls, sums.schema)).groupBy(FOLD, "term", "category").agg(*(F.sum(c).alias(c) for c in ("start", "left", "n_rows")))
+    moved = F.col("start") + F.col("left") / (F.col("n_rows") + smoothing) / len(text)
+    moved = _written(sums.select(FOLD, "term", "category", moved.alias("score"), "n_rows"), "category-scores")
+    centre = moved.groupBy(FOLD, "term").agg((F.sum(F.col("score") * F.col("n_rows")) / F.sum("n_rows")).alias("centre"))
+    score = F.when(F.col("n_rows") > 0, F.col("score") - F.col("centre")).otherwise(0.0)
+    return _written(moved.join(F.broadcast(centre), [FOLD, "term"]).select(FOLD, "term", "category", score.alias("score"), "n_rows"), "categories")
 
 
 def fit_additive_models(
@@ -307,51 +266,41 @@ def fit_additive_models(
     target: str,
     text_features: Sequence[str] = (),
     max_bins: int = 32,
-    max_categories: int = 1024,
+    text_bins: int = 128,
     rounds: int = 300,
     learning_rate: float = 0.1,
     smoothing: float = 5.0,
 ) -> dict[int, AdditiveModel]:
-    """One model per value of the int column `fold`, all trained with the same two passes.
+    """One model per value of the int column `fold`, all trained with the same passes.
 
-    A row may train several models (nested backtest windows): give it once per model.
+    A row may train several models (nested backtest windows): give it once per model. `max_bins`
+    and `text_bins` are the quantile bins of a numeric feature and of a text feature's levels.
     """
     text = [c for c in features if c in set(text_features)]
     numeric = [c for c in features if c not in set(text_features)]
-    rows = df.where(F.col(target).isNotNull()).select(F.col(fold).cast("int").alias(FOLD), target, *features)
+    rows = df.where(F.col(target).isNotNull()).select(F.col(fold).cast("int").alias(FOLD), F.col(target).cast("double").alias("_y"), *features)
+    exact = F.sum(F.col("_y").cast("decimal(28,10)")).cast("double")
+    means = {r[FOLD]: (r["mean"], r["n"]) for r in rows.groupBy(FOLD).agg((exact / F.count("*")).alias("mean"), F.count("*").alias("n")).collect()}
+    spark = df.sparkSession
+    middle = spark.createDataFrame([(f, mean) for f, (mean, _) in means.items()], f"{FOLD} int, _mean double")
+    rows = rows.join(F.broadcast(middle), FOLD).withColumn("_y", F.col("_y") - F.col("_mean"))
+    if text:
+        rows = _look_up(rows, _category_levels(rows, text, smoothing), text, "level", "_x", by=[FOLD])
+    rows = rows.select(FOLD, "_y", *text, *(f"_x{i}" for i in range(len(text))), *(F.col(c).cast("double").alias(f"_x{i}") for i, c in enumerate(numeric, len(text))))
     rows = rows.persist()
-    specs = _bin_specs(rows, target, numeric, text, max_bins, max_categories)
-    models = {f: [terms[c] for c in features] for f, (terms, _, _) in specs.items()}
-    stats = (
-        rows.mapInPandas(_stats_partition(models, target), STATS_SCHEMA)
-        .groupBy(FOLD, "g1", "g2")
-        .agg(F.sum("n").alias("n"), F.sum("sy").alias("sy"))
-        .toPandas()
-    )
-    rows.unpersist()
-    out = {}
+    models = _bins(rows, [text_bins] * len(text) + [max_bins] * len(numeric), text + numeric)
+    stats = _statistics(rows.drop(*text), models)
     for f, terms in models.items():
-        _, intercept, n_rows = specs[f]
-        part = stats[stats[FOLD] == f]
-        sizes = [t.n_bins for t in terms]
-        offsets = list(np.cumsum([0] + sizes[:-1]))
-        total_bins = int(sum(sizes))
-        gram = np.zeros((total_bins, total_bins))
-        g1, g2 = part["g1"].to_numpy(), part["g2"].to_numpy()
-        gram[g1, g2] = part["n"].to_numpy(dtype=float)
-        gram[g2, g1] = part["n"].to_numpy(dtype=float)
-        counts = np.diag(gram).copy()
-        ysum = np.zeros(total_bins)
-        diag = g1 == g2
-        ysum[g1[diag]] = part["sy"].to_numpy()[diag]
-        blocks = [slice(int(o), int(o) + s) for o, s in zip(offsets, sizes)]
-        scores = _boost(gram, ysum, counts, blocks, intercept, rounds, learning_rate, smoothing)
-        for t, blk in zip(terms, blocks):
-            t.counts = counts[blk].astype(np.int64)
-            # A bin with no training rows keeps score 0, as does an empty term.
-            t.scores = np.where(t.counts > 0, scores[blk], 0.0)
-        out[f] = AdditiveModel(intercept, terms, n_rows)
-    return out
+        _boost(terms, stats[stats[FOLD] == f], rounds, learning_rate, smoothing)
+    if text:
+        categories = _category_scores(rows, models, text, smoothing)
+    else:
+        categories = spark.createDataFrame([], f"{FOLD} int, term string, category string, score double, n_rows bigint")
+    rows.unpersist()
+    return {
+        f: AdditiveModel(means[f][0], list(features), terms[len(text) :], categories.where(F.col(FOLD) == f).drop(FOLD), means[f][1])
+        for f, terms in models.items()
+    }
 
 
 def fit_additive_model(
@@ -366,50 +315,35 @@ def fit_additive_model(
     return fit_additive_models(one, FOLD, features, target, text_features, **options)[0]
 
 
-def score(df: DataFrame, model: AdditiveModel, keep: Sequence[str] = ("id",), alias: str = "prediction") -> DataFrame:
-    """Prediction of every row: intercept plus the score of each feature's bin.
+def _prepared(df: DataFrame, model: AdditiveModel, keep: Sequence[Column | str]) -> DataFrame:
+    """The kept columns, numeric values as _x0, ... and scores of text features as _s0, ..."""
+    text = model.text_features
+    df = _look_up(df, model.categories, text, "score", "_s")
+    values = [F.col(t.name).cast("double").alias(f"_x{i}") for i, t in enumerate(model.terms)]
+    return df.select(*keep, *values, *(F.coalesce(f"_s{i}", F.lit(0.0)).alias(f"_s{i}") for i in range(len(text))))
 
-    Scoring runs as an Arrow-batched numpy kernel (binary search over bin edges, hash
-    lookups for categories): the same arithmetic as the term table, without compiling
-    one branch per bin of every feature into the query plan.
-    """
-    keep = list(keep)
-    cols = keep + [f for f in model.features if f not in keep]
-    fields = [df.schema[c] for c in keep] + [T.StructField(alias, T.DoubleType())]
 
-    def run(batches):
-        for pdf in batches:
-            out = pdf[keep].copy()
-            out[alias] = model.predict_frame(pdf)
-            yield out
+def score(df: DataFrame, model: AdditiveModel, keep: Sequence[str] = ("id",), alias: str = "prediction") -> DataFrame:
+    """Prediction of every row: intercept plus the score of each feature's bin or category.
 
-    return df.select(*cols).mapInPandas(run, T.StructType(fields))
+    Scores of categories are joined. Numeric features go through an Arrow-batched binary search over
+    the bin edges, which avoids one branch per bin of every feature in the query plan.
+    """
+    rows = _prepared(df, model, keep)
+    text = sum((F.col(f"_s{i}") for i in range(len(model.text_features))), F.lit(float(model.intercept)))
+    scored = _scored(rows.withColumn("_text", text), {0: model.terms}, [*keep, "_text"])
+    return scored.select(*keep, (F.col("_text") + F.col("_total")).alias(alias))
 
 
 def explain_local(df: DataFrame, model: AdditiveModel, key: str = "id") -> DataFrame:
     """One row per input row and term (intercept included): the value as text and its contribution."""
-    texts = [F.col(t.name).cast("string").alias(f"_v{j}") for j, t in enumerate(model.terms)]
-    names = [INTERCEPT] + model.features
-    schema = T.StructType(
-        [df.schema[key], T.StructField("term", T.StringType()), T.StructField("value", T.StringType()),
-         T.StructField("contribution", T.DoubleType())]
-    )
-
-    def run(batches):
-        for pdf in batches:
-            n = len(pdf)
-            contrib = [np.full(n, float(model.intercept))] + [t.scores_of(pdf[t.name]) for t in model.terms]
-            values = [np.full(n, None, dtype=object)] + [pdf[f"_v{j}"].to_numpy(dtype=object) for j in range(len(model.terms))]
-            yield pd.DataFrame(
-                {
-                    key: np.repeat(pdf[key].to_numpy(dtype=object), len(names)),
-                    "term": np.tile(np.asarray(names, dtype=object), n),
-                    "value": np.stack(values, axis=1).reshape(-1),
-                    "contribution": np.stack(contrib, axis=1).reshape(-1),
-                }
-            )
-
-    return df.select(key, *model.features, *texts).mapInPandas(run, schema)
+    texts = [F.col(c).cast("string").alias(f"_v{j}") for j, c in enumerate(model.features)]
+    kept = [key, *(f"_v{j}" for j in range(len(texts))), *(f"_s{i}" for i in range(len(model.text_features)))]
+    scored = _scored(_prepared(df, model, [key, *texts]), {0: model.terms}, kept, listed=True)
+    of = {t.name: F.col("_parts")[i] for i, t in enumerate(model.terms)} | {c: F.col(f"_s{i}") for i, c in enumerate(model.text_features)}
+    rows = [(INTERCEPT, F.lit(None).cast("string"), F.lit(float(model.intercept)))] + [(c, F.col(f"_v{j}"), of[c]) for j, c in enumerate(model.features)]
+    structs = (F.struct(F.lit(name).alias("term"), value.alias("value"), part.alias("contribution")) for name, value, part in rows)
+    return scored.select(key, F.inline(F.array(*structs)))
 
 
 def explain_global(terms: DataFrame) -> DataFrame:
@@ -424,29 +358,17 @@ def explain_global(terms: DataFrame) -> DataFrame:
 
 
 def model_from_terms(terms: DataFrame, features: Sequence[str], text_features: Sequence[str]) -> AdditiveModel:
-    """Rebuild a model from its stored term table (small: one row per bin)."""
-    pdf = terms.toPandas()
-    inter = pdf[pdf["term"] == INTERCEPT].iloc[0]
-    out = []
-    for name in features:
-        part = pdf[pdf["term"] == name]
-        null_row = part[part["bin_label"].isna()]
-        rest = part[part["bin_label"].notna()]
-        null_score = float(null_row["score"].iloc[0]) if len(null_row) else 0.0
-        null_n = int(null_row["n_rows"].iloc[0]) if len(null_row) else 0
-        if name in set(text_features):
-            other = rest[rest["bin_label"] == OTHER]
-            cats = rest[rest["bin_label"] != OTHER].sort_values("bin_label")
-            t = Term(name, "text", categories=list(cats["bin_label"]), has_other=len(other) > 0)
-            scores = [null_score, *cats["score"]] + ([float(other["score"].iloc[0])] if len(other) else [])
-            ns = [null_n, *cats["n_rows"]] + ([int(other["n_rows"].iloc[0])] if len(other) else [])
-        else:
-            rest = rest.sort_values("bin_low", na_position="first")
-            lows = list(rest["bin_low"])
-            t = Term(name, "numeric", cuts=[float(v) for v in lows[1:]], low=lows[0] if lows else None, high=float(rest["bin_high"].iloc[-1]) if len(rest) else None)
-            scores = [null_score, *rest["score"]]
-            ns = [null_n, *rest["n_rows"]]
-        t.scores = np.asarray(scores, dtype=float)
-        t.counts = np.asarray(ns, dtype=np.int64)
-        out.append(t)
-    return AdditiveModel(float(inter["score"]), out, int(inter["n_rows"]))
+    """Rebuild a model from its stored term table. Only the numeric bins are collected."""
+    text = F.col("term").isin(*text_features)
+    bins = terms.where(~text).toPandas()
+    whole = bins[bins["term"] == INTERCEPT].iloc[0]
+    numeric = []
+    for name in (c for c in features if c not in set(text_features)):
+        # The NULL bin comes first, then a term without values, then the ranges in order.
+        part = bins[bins["term"] == name].sort_values(["bin_low"], na_position="first", kind="stable")
+        part = pd.concat([part[part["bin_label"].isna()], part[part["bin_label"].notna()]])
+        lows = part["bin_low"].tolist()[1:]
+        low, high = (None, None) if np.isnan(lows[0]) else (lows[0], part["bin_high"].iloc[-1])
+        numeric.append(Term(name, lows[1:], low, high, part["score"].to_numpy(dtype=float), part["n_rows"].to_numpy(dtype=np.int64)))
+    categories = terms.where(text).select("term", F.col("bin_label").alias("category"), "score", "n_rows")
+    return AdditiveModel(float(whole["score"]), list(features), numeric, categories, int(whole["n_rows"]))

@@ -1,16 +1,16 @@
 """Future scenarios, year sweeps, the recursive ward forecast and the ward price index.
 
-The scenario table has one row per historical transaction and is persisted once; every
-forecast year is a projection of it (new year, refreshed flags, lags from the history)
-followed by one grouped median. The ward history is tiny (wards × years) and is
-written as a table after every year, so neither the plan nor the lineage grows with the horizon.
+The scenario table has one row per historical transaction. What changes from year to year (the
+year, the event flags, the lags) depends on the ward alone, so each forecast year scores one row
+per ward and takes one grouped median over the transactions. The ward tables are tiny (wards ×
+years) and written after every year, so neither the plan nor the lineage grows with the horizon.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcast import presets
@@ -117,15 +117,14 @@ def recursive_forecast(
     last_year: int = presets.FORECAST_LAST_YEAR,
     n_lags: int = 5,
 ) -> tuple[DataFrame, DataFrame]:
-    """(predictions with the lags used, ward history).
+    """(forecasts, ward history).
+
+    The forecasts have one row per scenario row: id, municipality, and `forecasts`, an array with
+    the year, the prediction and the lags used of every year. `yearly` gives a row per year.
 
     `history` is `(municipality, year, median_price)` of actual medians. Each year reads
     its lags from the history; from the year after `first_year` on, the ward median of
     prediction / area is added to the history. The first year's prediction is only a base.
-
-    The year, the event flags and the lags depend on the ward and the year only, so each
-    row's prediction is a fixed per-row part (scored once) plus a per-ward part scored
-    on one row per ward each year; every year is then a broadcast join and one median.
     """
     lag_cols = [f"median_price_{k}year_ago" for k in range(1, n_lags + 1)]
     moving_terms = YEAR_TERMS + tuple(lag_cols)
@@ -134,40 +133,42 @@ def recursive_forecast(
     # Ward-level tables have at most one row per ward (the history's wards come from the
     # same transactions), so one count bounds every yearly side table.
     small = ward_hint(wards)
-    # The history is kept as a small table partitioned by year on shared storage: each year
-    # adds its own partition (rewriting it if the year is run again), and every read of
-    # the table starts a fresh lineage.
+    # Each year adds a partition to the history and to the ward scores on shared storage;
+    # every read starts a fresh lineage.
     spark = scenario.sparkSession
-    hist_path = table_path(run_path(spark, "forecast_history"), "history")
-    history.select("municipality", F.col("median_price").cast("double"), F.col("year").cast("long")).write.mode(
-        "overwrite"
-    ).partitionBy("year").parquet(hist_path)
+    out = run_path(spark, "forecast")
+    hist_path, scores_path = table_path(out, "history"), table_path(out, "ward_scores")
+    history.select("municipality", F.col("median_price").cast("double"), F.col("year").cast("long")).write.partitionBy("year").parquet(hist_path)
     hist = spark.read.schema(HISTORY_SCHEMA).parquet(hist_path)
-    outputs = []
     for year in range(first_year, last_year + 1):
         ward_rows = at_year(wards, year, milestones)
         ward_rows = ward_rows.join(small(lags_for_year(hist, year, n_lags)), "municipality", "left")
-        moving = _ward_year_scores(ward_rows, model, moving_terms).select(
-            F.col("municipality").alias("_w"), *lag_cols, "_moving"
-        )
-        scored = static.join(small(moving), static["municipality"].eqNullSafe(F.col("_w"))).select(
-            "id", "municipality", F.lit(year).cast("long").alias("year"),
-            (F.col("_static") + F.col("_moving")).alias("prediction"), *lag_cols, "area_sqm",
-        ).persist()
-        outputs.append(scored.drop("area_sqm"))
+        moving = _ward_year_scores(ward_rows, model, moving_terms).select(F.col("municipality").alias("_w"), "_moving", *lag_cols)
+        year_path = f"{scores_path}/year={year}"
+        moving.write.parquet(year_path)
         if year > first_year:
-            unit = scored.where(F.col("municipality").isNotNull()).select(
-                "municipality", "year", F.when(F.col("area_sqm") != 0, F.col("prediction") / F.col("area_sqm")).alias("_u")
-            )
-            new = grouped_median(unit, ["municipality", "year"], {"median_price": "_u"})
-            new.select("municipality", F.col("median_price").cast("double")).write.mode("overwrite").parquet(
-                f"{hist_path}/year={year}"
-            )
+            moving = spark.read.schema(moving.schema).parquet(year_path).select("_w", "_moving")
+            scored = static.where(F.col("municipality").isNotNull()).join(small(moving), F.col("municipality") == F.col("_w"))
+            unit = F.when(F.col("area_sqm") != 0, (F.col("_static") + F.col("_moving")) / F.col("area_sqm"))
+            new = grouped_median(scored.select("municipality", unit.alias("_u")), ["municipality"], {"median_price": "_u"})
+            new.select("municipality", F.col("median_price").cast("double")).write.mode("overwrite").parquet(f"{hist_path}/year={year}")
             hist = spark.read.schema(HISTORY_SCHEMA).parquet(hist_path)
-    preds = outputs[0]
-    for part in outputs[1:]:
-        preds = preds.unionByName(part)
-    return preds, hist
+    scores = spark.read.schema(f"_w string, _moving double, {', '.join(f'{c} double' for c in lag_cols)}, year long").parquet(scores_path)
+    by_ward = scores.groupBy("_w").agg(F.sort_array(F.collect_list(F.struct("year", "_moving", *lag_cols))).alias("_years"))
+    forecasts = F.transform(
+        "_years", lambda y: F.struct(y["year"].alias("year"), (F.col("_static") + y["_moving"]).alias("prediction"), *(y[c].alias(c) for c in lag_cols))
+    )
+    joined = static.join(small(by_ward), F.col("municipality").eqNullSafe(F.col("_w")))
+    return joined.select("id", "municipality", forecasts.alias("forecasts")), hist
+
+
+def yearly(forecasts: DataFrame) -> DataFrame:
+    """One row per scenario row and year: id, municipality, year, prediction and the lags used."""
+    return forecasts.select("id", "municipality", F.inline("forecasts"))
+
+
+def _prediction_in(year: int) -> Column:
+    return F.get(F.filter("forecasts", lambda f: f["year"] == year), F.lit(0))["prediction"]
 
 
 def lags_for_year(history: DataFrame, year: int, n_lags: int = 5) -> DataFrame:
@@ -190,23 +191,16 @@ def prediction_agreement(preds: DataFrame, source: str, base_year: int, years: S
     ).select(F.lit(source).alias("source"), F.col("year").cast("long"), F.col("n_ids").cast("long"), "share_identical", "ward_consistent")
 
 
-def predictions_wide(preds: DataFrame, years: Sequence[int]) -> DataFrame:
+def predictions_wide(forecasts: DataFrame, years: Sequence[int]) -> DataFrame:
     """One row per id with one prediction column per year."""
-    return preds.groupBy("id").agg(
-        F.first("municipality", ignorenulls=True).alias("municipality"),
-        *[F.max(F.when(F.col("year") == y, F.col("prediction"))).alias(f"pred_{y}") for y in years],
-    )
+    return forecasts.select("id", "municipality", *[_prediction_in(y).alias(f"pred_{y}") for y in years])
 
 
-def price_index(preds: DataFrame, base_year: int = presets.FORECAST_BASE_YEAR) -> DataFrame:
+def price_index(forecasts: DataFrame, base_year: int = presets.FORECAST_BASE_YEAR) -> DataFrame:
     """Ward median over properties of (p_y - p_base) / p_base * 100 + 100, per year."""
-    w = Window.partitionBy("id")
-    base = F.max(F.when(F.col("year") == base_year, F.col("prediction"))).over(w)
-    indexed = preds.select(
-        "municipality",
-        "year",
-        F.when(base != 0, (F.col("prediction") - base) / base * 100 + 100).alias("_index"),
-    )
+    rows = forecasts.select("municipality", _prediction_in(base_year).alias("_base"), F.inline("forecasts"))
+    growth = (F.col("prediction") - F.col("_base")) / F.col("_base") * 100 + 100
+    indexed = rows.select("municipality", "year", F.when(F.col("_base") != 0, growth).alias("_index"))
     out = grouped_median(indexed, ["municipality", "year"], {"rate_of_increase": "_index"})
     return out.select("municipality", "rate_of_increase", F.col("year").cast("long"))
 

@@ -28,9 +28,14 @@ FORECAST_YEARS = list(range(BASE, LAST + 1))
 class ForecastRun:
     model: AdditiveModel
     scenario: DataFrame
-    predictions: DataFrame
+    forecasts: DataFrame
     history: DataFrame
 
+    @property
+    def predictions(self) -> DataFrame:
+        """One row per property and year."""
+        return forecast.yearly(self.forecasts)
+
 
 def scenario_of(inp: Inputs) -> DataFrame:
     return forecast.future_scenario(inp.features, inp.milestones, SCENARIO_SEED)
@@ -51,8 +56,8 @@ def run_forecast(spark: SparkSession, base: str, model: AdditiveModel | None = N
     if model is None:
         model = fit(training_rows(model_input(feats)))
     scenario = scenario_of(inp).persist()
-    preds, hist = forecast.recursive_forecast(scenario, actual_history(inp), model, inp.milestones, BASE, LAST)
-    return ForecastRun(model, scenario, preds, hist)
+    forecasts, hist = forecast.recursive_forecast(scenario, actual_history(inp), model, inp.milestones, BASE, LAST)
+    return ForecastRun(model, scenario, forecasts, hist)
 
 
 def freeze_covariates(spark: SparkSession, base: str) -> DataFrame:
@@ -117,28 +122,22 @@ def prediction_agreement(spark: SparkSession, base: str) -> DataFrame:
 
 def predictions_wide(spark: SparkSession, base: str) -> DataFrame:
     """One row per scenario property with its recursive predictions for 2025 to 2030."""
-    return forecast.predictions_wide(run_forecast(spark, base).predictions, FORECAST_YEARS)
-
-
-def index_report(preds: DataFrame) -> DataFrame:
-    return forecast.price_index(preds, BASE)
+    return forecast.predictions_wide(run_forecast(spark, base).forecasts, FORECAST_YEARS)
 
 
 def price_index_report(spark: SparkSession, base: str, out_path: str | None = None) -> DataFrame:
     """Ward price index 2025 to 2030 with 2025 = 100, also written as one CSV."""
-    report = index_report(run_forecast(spark, base).predictions).persist()
+    report = forecast.price_index(run_forecast(spark, base).forecasts, BASE).persist()
     export_csv(report, out_path or run_path(spark, "price_index_report"))
     return report
 
 
 def rank_wards_by_index(spark: SparkSession, base: str) -> DataFrame:
     """Wards ordered by their forecast 2030 index, highest first."""
-    idx = index_report(run_forecast(spark, base).predictions).where(F.col("year") == LAST)
+    idx = forecast.price_index(run_forecast(spark, base).forecasts, BASE).where(F.col("year") == LAST)
     return forecast.rank_by_value(idx, "municipality", "rate_of_increase")
 
 
-
-
 # Reference SQL (DuckDB, tables registered as views under their names), used by the tests.
 
 FREEZE_COVARIATES_SQL = FEATURES_CTE_SQL + "SELECT municipality, " + ", ".join(

@@ -58,12 +58,14 @@ def modelling(spark: SparkSession, base: str, out: str) -> DataFrame:
     scenario = forecast.future_scenario(feats, inp.milestones, forecast_plan.SCENARIO_SEED)
     write_table(scenario, out, "scenario")
     scenario = scan_table(spark, out, "scenario")
-    preds, hist = forecast.recursive_forecast(
+    forecasts, hist = forecast.recursive_forecast(
         scenario, forecast_plan.actual_history(inp), model, inp.milestones, forecast_plan.BASE, forecast_plan.LAST
     )
-    write_table(preds, out, "recursive_forecast")
+    write_table(forecasts, out, "forecasts")
+    forecasts = scan_table(spark, out, "forecasts")
+    write_table(forecast.yearly(forecasts), out, "recursive_forecast")
     write_table(hist, out, "forecast_history")
-    report = forecast.price_index(scan_table(spark, out, "recursive_forecast"), forecast_plan.BASE)
+    report = forecast.price_index(forecasts, forecast_plan.BASE)
     export_csv(report, table_path(out, "price_index_report_csv"))
     return spark.read.option("header", True).schema("municipality string, rate_of_increase double, year long").csv(
         table_path(out, "price_index_report_csv")
