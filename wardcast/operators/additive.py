@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardcast.session import run_path
+from wardcast.session import written
 
 INTERCEPT = "intercept"
 FOLD = "_fold"
@@ -100,12 +100,6 @@ class AdditiveModel:
         return numeric.union(text.select("term", "category", none, none, "score", "n_rows"))
 
 
-def _written(df: DataFrame, name: str) -> DataFrame:
-    path = run_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _look_up(rows: DataFrame, table: DataFrame, columns: Sequence[str], value: str, alias: str, by: Sequence[str] = ()) -> DataFrame:
     """Add `alias`0, `alias`1, ...: the `value` that `table` holds for each text column's category, else NULL.
 
@@ -133,7 +127,7 @@ def _category_levels(rows: DataFrame, text: Sequence[str], smoothing: float) ->
     # Decimal sums are exact, so the order of the rows cannot move a level.
     y = F.col("_y").cast("decimal(28,10)").alias("_y")
     sums = rows.select(FOLD, y, _by_text(text)).groupBy(FOLD, "term", "category").agg(F.sum("_y").cast("double").alias("y"), F.count("*").alias("n"))
-    return _written(sums.select(FOLD, "term", "category", (F.col("y") / (F.col("n") + smoothing)).alias("level")), "category-levels")
+    return written(sums.select(FOLD, "term", "category", (F.col("y") / (F.col("n") + smoothing)).alias("level")), "category-levels")
 
 
 def _rounded(x: Column) -> Column:
@@ -253,10 +247,10 @@ def _category_scores(rows: DataFrame, models: dict[int, list[Term]], text: Seque
     nulls = [(fold, c, None, 0.0, 0.0, 0) for fold in models for c in text]
     sums = sums.union(rows.sparkSession.createDataFrame(nulls, sums.schema)).groupBy(FOLD, "term", "category").agg(*(F.sum(c).alias(c) for c in ("start", "left", "n_rows")))
     moved = F.col("start") + F.col("left") / (F.col("n_rows") + smoothing) / len(text)
-    moved = _written(sums.select(FOLD, "term", "category", moved.alias("score"), "n_rows"), "category-scores")
+    moved = written(sums.select(FOLD, "term", "category", moved.alias("score"), "n_rows"), "category-scores")
     centre = moved.groupBy(FOLD, "term").agg((F.sum(F.col("score") * F.col("n_rows")) / F.sum("n_rows")).alias("centre"))
     score = F.when(F.col("n_rows") > 0, F.col("score") - F.col("centre")).otherwise(0.0)
-    return _written(moved.join(F.broadcast(centre), [FOLD, "term"]).select(FOLD, "term", "category", score.alias("score"), "n_rows"), "categories")
+    return written(moved.join(F.broadcast(centre), [FOLD, "term"]).select(FOLD, "term", "category", score.alias("score"), "n_rows"), "categories")
 
 
 def fit_additive_models(
@@ -287,7 +281,7 @@ def fit_additive_models(
     if text:
         rows = _look_up(rows, _category_levels(rows, text, smoothing), text, "level", "_x", by=[FOLD])
     rows = rows.select(FOLD, "_y", *text, *(f"_x{i}" for i in range(len(text))), *(F.col(c).cast("double").alias(f"_x{i}") for i, c in enumerate(numeric, len(text))))
-    rows = rows.persist()
+    rows = written(rows, "training-rows")
     models = _bins(rows, [text_bins] * len(text) + [max_bins] * len(numeric), text + numeric)
     stats = _statistics(rows.drop(*text), models)
     for f, terms in models.items():
@@ -296,7 +290,6 @@ def fit_additive_models(
         categories = _category_scores(rows, models, text, smoothing)
     else:
         categories = spark.createDataFrame([], f"{FOLD} int, term string, category string, score double, n_rows bigint")
-    rows.unpersist()
     return {
         f: AdditiveModel(means[f][0], list(features), terms[len(text) :], categories.where(F.col(FOLD) == f).drop(FOLD), means[f][1])
         for f, terms in models.items()

@@ -22,7 +22,7 @@ from wardcast.operators.stats import (
     global_position,
     grouped_median,
 )
-from wardcast.session import run_path, table_path
+from wardcast.session import run_path, table_path, written
 
 HISTORY_SCHEMA = "municipality string, median_price double, year long"
 
@@ -128,8 +128,9 @@ def recursive_forecast(
     """
     lag_cols = [f"median_price_{k}year_ago" for k in range(1, n_lags + 1)]
     moving_terms = YEAR_TERMS + tuple(lag_cols)
-    static = _static_scores(scenario, model, moving_terms, ["id", "municipality", "area_sqm"]).persist()
-    wards = scenario.select("municipality").distinct().coalesce(1).persist()
+    static = _static_scores(scenario, model, moving_terms, ["id", "municipality", "area_sqm"])
+    static = written(static, "static-scores")
+    wards = written(static.select("municipality").distinct().coalesce(1), "wards")
     # Ward-level tables have at most one row per ward (the history's wards come from the
     # same transactions), so one count bounds every yearly side table.
     small = ward_hint(wards)

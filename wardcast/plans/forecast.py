@@ -52,10 +52,10 @@ def actual_history(inp: Inputs) -> DataFrame:
 def run_forecast(spark: SparkSession, base: str, model: AdditiveModel | None = None) -> ForecastRun:
     """Fit (unless given) the fold-3 model, build the scenario and run the recursive forecast."""
     inp = Inputs(spark, base)
-    feats = inp.features.persist()
+    inp.features = keep(inp.features, "features")
     if model is None:
-        model = fit(training_rows(model_input(feats)))
-    scenario = scenario_of(inp).persist()
+        model = fit(training_rows(model_input(inp.features)))
+    scenario = keep(scenario_of(inp), "scenario")
     forecasts, hist = forecast.recursive_forecast(scenario, actual_history(inp), model, inp.milestones, BASE, LAST)
     return ForecastRun(model, scenario, forecasts, hist)
 
@@ -90,8 +90,8 @@ def scenario_flag_pivot(spark: SparkSession, base: str) -> DataFrame:
 def scenario_sweep(spark: SparkSession, base: str) -> DataFrame:
     """Every scenario property scored in each year 2025 to 2030 with frozen lags."""
     inp = Inputs(spark, base)
-    feats = inp.features.persist()
-    model = fit(training_rows(model_input(feats)))
+    inp.features = keep(inp.features, "features")
+    model = fit(training_rows(model_input(inp.features)))
     return forecast.scenario_sweep(scenario_of(inp), model, inp.milestones, FORECAST_YEARS)
 
 

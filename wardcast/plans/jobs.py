@@ -48,7 +48,7 @@ def modelling(spark: SparkSession, base: str, out: str) -> DataFrame:
     """Backtest, fit on fold 3, explain, scenario, recursive forecast and the ward index report."""
     inp = Inputs(spark, base)
     feats = keep_features(inp, out)
-    inputs = model_input(feats).persist()
+    inputs = model_input(feats)
     metrics, models = backtest_models(inputs)
     write_table(metrics, out, "backtest_metrics")
     model = models[3]

@@ -47,7 +47,7 @@ def fit(inputs: DataFrame) -> additive.AdditiveModel:
 
 def fitted_model(spark: SparkSession, base: str, fold: int = FIT_FOLD) -> tuple[additive.AdditiveModel, DataFrame]:
     """(model fitted on the fold's training years, the model input table)."""
-    inputs = backtest.model_input(Inputs(spark, base).features).persist()
+    inputs = keep(backtest.model_input(Inputs(spark, base).features), "model_input")
     return fit(training_rows(inputs, fold)), inputs
 
 
@@ -82,7 +82,7 @@ def backtest_models(inputs: DataFrame) -> tuple[DataFrame, dict[int, additive.Ad
     The three folds' models are trained together: each training row is given once per
     fold whose training years hold it, and one pair of passes fits all three.
     """
-    assigned = backtest.expanding_folds(inputs).persist()
+    assigned = backtest.expanding_folds(inputs)
     models = additive.fit_additive_models(
         assigned.where(F.col("role") == "train"), "fold", presets.MODEL_FEATURES, "target",
         text_features=presets.MODEL_TEXT_FEATURES,
@@ -103,7 +103,7 @@ def backtest_models(inputs: DataFrame) -> tuple[DataFrame, dict[int, additive.Ad
 
 def backtest_price_model(spark: SparkSession, base: str) -> DataFrame:
     """Out-of-time backtest of the additive model over three expanding folds."""
-    inputs = backtest.model_input(Inputs(spark, base).features).persist()
+    inputs = keep(backtest.model_input(Inputs(spark, base).features), "model_input")
     metrics, _ = backtest_models(inputs)
     return metrics
 

@@ -57,6 +57,16 @@ def run_path(spark: SparkSession, name: str) -> str:
     return work_path(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table under the shared folder and read it back.
+
+    Later plans start from its files: they stay small, and a lost executor costs a reread.
+    """
+    path = run_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strip a `file:` scheme so plain Python file calls can use a local path."""
     if path.startswith("file://"):
