@@ -26,7 +26,7 @@ def clean_deals_to_silver(spark: SparkSession, base: str) -> DataFrame:
     The casts are strict: a value that does not parse stops the write (see
     `validate_raw_deals` for the quarantine list).
     """
-    return keep(Inputs(spark, base).silver, "silver_deals")
+    return Inputs(spark, base).store_silver()
 
 
 def validate_raw_deals(spark: SparkSession, base: str) -> DataFrame:
@@ -149,8 +149,8 @@ def ingest_lodging_list(spark: SparkSession, base: str) -> DataFrame:
 
 
 def build_feature_table(spark: SparkSession, base: str) -> DataFrame:
-    """The 46-column feature table, kept as a written table for reports and the model."""
-    return keep(Inputs(spark, base).features, "features")
+    """The 46-column feature table, stored for reports and the model."""
+    return Inputs(spark, base).features
 
 
 # Reference SQL (DuckDB), used by the tests to check the queries above on whole tables. The

@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from wardcast import presets
 from wardcast.operators import forecast
 from wardcast.operators.additive import AdditiveModel
-from wardcast.operators.backtest import model_input
 from wardcast.operators.features import ward_yearly_median_lags
 from wardcast.plans.features import FEATURES_CTE_SQL
-from wardcast.plans.inputs import Inputs, keep
-from wardcast.plans.model import fit, training_rows
+from wardcast.plans.inputs import Inputs
+from wardcast.plans.model import stored_model
 from wardcast.session import run_path
 from wardcast.sources.tables import export_csv
 
@@ -49,14 +48,15 @@ def actual_history(inp: Inputs) -> DataFrame:
     )
 
 
-def run_forecast(spark: SparkSession, base: str, model: AdditiveModel | None = None) -> ForecastRun:
-    """Fit (unless given) the fold-3 model, build the scenario and run the recursive forecast."""
+def run_forecast(spark: SparkSession, base: str) -> ForecastRun:
+    """The stored scenario and its recursive forecast by the stored model."""
     inp = Inputs(spark, base)
-    inp.features = keep(inp.features, "features")
-    if model is None:
-        model = fit(training_rows(model_input(inp.features)))
-    scenario = keep(scenario_of(inp), "scenario")
-    forecasts, hist = forecast.recursive_forecast(scenario, actual_history(inp), model, inp.milestones, BASE, LAST)
+    model = stored_model(inp)
+    scenario = inp.stored(lambda: [scenario_of(inp)], "scenario")[0]
+    forecasts, hist = inp.stored(
+        lambda: forecast.recursive_forecast(scenario, actual_history(inp), model, inp.milestones, BASE, LAST),
+        "forecasts", "forecast_history",
+    )
     return ForecastRun(model, scenario, forecasts, hist)
 
 
@@ -78,7 +78,7 @@ def scenario_flag_pivot(spark: SparkSession, base: str) -> DataFrame:
     therefore gives the same table without moving every row to every year.
     """
     inp = Inputs(spark, base)
-    wards = scenario_of(inp).select("municipality").distinct()
+    wards = inp.silver.select("municipality").distinct()
     grid = wards.select("municipality", F.explode(F.sequence(F.lit(BASE).cast("long"), F.lit(LAST).cast("long"))).alias("transaction_year"))
     flagged = forecast.event_step_flags(grid, inp.milestones)
     return flagged.select(
@@ -90,17 +90,13 @@ def scenario_flag_pivot(spark: SparkSession, base: str) -> DataFrame:
 def scenario_sweep(spark: SparkSession, base: str) -> DataFrame:
     """Every scenario property scored in each year 2025 to 2030 with frozen lags."""
     inp = Inputs(spark, base)
-    inp.features = keep(inp.features, "features")
-    model = fit(training_rows(model_input(inp.features)))
-    return forecast.scenario_sweep(scenario_of(inp), model, inp.milestones, FORECAST_YEARS)
+    return forecast.scenario_sweep(scenario_of(inp), stored_model(inp), inp.milestones, FORECAST_YEARS)
 
 
 def recursive_ward_forecast(spark: SparkSession, base: str) -> DataFrame:
     """Scenario prices forecast year by year, each year's ward medians fed back as lags; the
-    per-year ward history is kept as a written table for inspection."""
-    run = run_forecast(spark, base)
-    keep(forecast.forecast_history_table(run.history, presets.HISTORY_FIRST_YEAR, BASE), "forecast_history")
-    return run.predictions
+    ward history is stored with them."""
+    return run_forecast(spark, base).predictions
 
 
 def forecast_history(spark: SparkSession, base: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """The study's inputs as DataFrames, read from one folder of Parquet tables.
 
 `Inputs` reads each table at most once per job and derives the silver and side tables
-with the library's operators. Queries use it so that each reads only what it needs.
+with the library's operators. Queries use it so that each reads only what it needs. Tables that
+many queries need are stored once and found again while the inputs stay the same.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +20,14 @@ from wardcast.operators.side_tables import (
     locate_places,
     residents_from_rows,
 )
+from wardcast.plans import stored
 from wardcast.session import configure, run_path
 from wardcast.sources.tables import scan_table, write_table
 
 
+TABLES = ("deals", "lodgings", "stations", "milestones", "resident_files", "guest_cells")
+
+
 def keep(df: DataFrame, name: str) -> DataFrame:
     """Write `df` as a fresh table under the session's shared folder and return it read back."""
     spark = df.sparkSession
@@ -44,9 +50,22 @@ class Inputs:
     def deals(self) -> DataFrame:
         return self.table("deals")
 
+    @cached_property
+    def state(self) -> str:
+        return stored.input_state(self.spark, self.base, TABLES)
+
+    def stored(self, make: Callable[[], Sequence[DataFrame]], *names: str) -> list[DataFrame]:
+        """Tables stored from these inputs under the given names; `make` returns them if there are none."""
+        return stored.find_or_make(self.spark, self.state, make, *names)
+
     @cached_property
     def silver(self) -> DataFrame:
-        return clean_transactions(self.deals)
+        """The stored silver deals, or the cleaned raw ones if silver was not stored yet."""
+        found = stored.find(self.spark, self.state, "silver_deals")
+        return found[0] if found else clean_transactions(self.deals)
+
+    def store_silver(self) -> DataFrame:
+        return self.stored(lambda: [clean_transactions(self.deals)], "silver_deals")[0]
 
     @cached_property
     def milestones(self) -> DataFrame:
@@ -74,7 +93,6 @@ class Inputs:
 
     @cached_property
     def features(self) -> DataFrame:
-        """The 46-column feature table."""
-        return build_feature_table(
-            self.silver, self.guests, self.residents, self.facilities, self.milestones, self.stations
-        )
+        """The stored 46-column feature table."""
+        sides = (self.guests, self.residents, self.facilities, self.milestones, self.stations)
+        return self.stored(lambda: [build_feature_table(self.silver, *sides)], "features")[0]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardcast import presets
 from wardcast.operators import additive, backtest
 from wardcast.plans.features import FEATURES_CTE_SQL
-from wardcast.plans.inputs import Inputs, keep
+from wardcast.plans.inputs import Inputs
 
 FIT_FOLD = 3
 
@@ -20,7 +20,7 @@ def model_input_table(spark: SparkSession, base: str) -> DataFrame:
 
 def expanding_folds(spark: SparkSession, base: str) -> DataFrame:
     """Transactions assigned to the three expanding backtest folds as training or test rows."""
-    feats = Inputs(spark, base).features.select("id", "transaction_year")
+    feats = Inputs(spark, base).silver.select("id", "transaction_year")
     return backtest.expanding_folds(feats).select("fold", "id", "transaction_year", "role")
 
 
@@ -45,35 +45,36 @@ def fit(inputs: DataFrame) -> additive.AdditiveModel:
     )
 
 
-def fitted_model(spark: SparkSession, base: str, fold: int = FIT_FOLD) -> tuple[additive.AdditiveModel, DataFrame]:
-    """(model fitted on the fold's training years, the model input table)."""
-    inputs = keep(backtest.model_input(Inputs(spark, base).features), "model_input")
-    return fit(training_rows(inputs, fold)), inputs
+def stored_terms(inp: Inputs) -> DataFrame:
+    """The stored term table of the model fitted on the training years of fold 3."""
+    return inp.stored(lambda: [fit(training_rows(backtest.model_input(inp.features))).term_table(inp.spark)], "model_terms")[0]
+
+
+def stored_model(inp: Inputs) -> additive.AdditiveModel:
+    """The model that scoring, explanation and forecasting share."""
+    return additive.model_from_terms(stored_terms(inp), presets.MODEL_FEATURES, presets.MODEL_TEXT_FEATURES)
 
 
 def fit_additive_model(spark: SparkSession, base: str) -> DataFrame:
-    """Term table of the additive model fitted on the training years of fold 3, kept as a
-    written table from which `additive.model_from_terms` rebuilds the model."""
-    model, _ = fitted_model(spark, base)
-    return keep(model.term_table(spark), "model_terms")
+    """Term table of the additive model fitted on the training years of fold 3."""
+    return stored_terms(Inputs(spark, base))
 
 
 def score_additive_model(spark: SparkSession, base: str) -> DataFrame:
     """Predicted total price of every model input row."""
-    model, inputs = fitted_model(spark, base)
-    return additive.score(inputs, model)
+    inp = Inputs(spark, base)
+    return additive.score(backtest.model_input(inp.features), stored_model(inp))
 
 
 def explain_global(spark: SparkSession, base: str) -> DataFrame:
     """Mean absolute contribution of each model term over its training rows."""
-    model, _ = fitted_model(spark, base)
-    return additive.explain_global(model.term_table(spark))
+    return additive.explain_global(stored_terms(Inputs(spark, base)))
 
 
 def explain_local(spark: SparkSession, base: str) -> DataFrame:
     """Each term's contribution to each transaction's predicted price."""
-    model, inputs = fitted_model(spark, base)
-    return additive.explain_local(inputs, model)
+    inp = Inputs(spark, base)
+    return additive.explain_local(backtest.model_input(inp.features), stored_model(inp))
 
 
 def backtest_models(inputs: DataFrame) -> tuple[DataFrame, dict[int, additive.AdditiveModel]]:
@@ -103,8 +104,7 @@ def backtest_models(inputs: DataFrame) -> tuple[DataFrame, dict[int, additive.Ad
 
 def backtest_price_model(spark: SparkSession, base: str) -> DataFrame:
     """Out-of-time backtest of the additive model over three expanding folds."""
-    inputs = keep(backtest.model_input(Inputs(spark, base).features), "model_input")
-    metrics, _ = backtest_models(inputs)
+    metrics, _ = backtest_models(backtest.model_input(Inputs(spark, base).features))
     return metrics
 
 

@@ -34,17 +34,13 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def shared_dir(spark: SparkSession) -> str:
     """The checkpoint folder of the session, set to a local temporary folder only in local mode."""
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        if not spark.sparkContext.master.startswith("local"):
+    folder, context = spark.conf.get("spark.checkpoint.dir", None), spark.sparkContext
+    if not context.getCheckpointDir():
+        if not folder and not context.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        folder = tempfile.mkdtemp(prefix="wardcast-")
-        spark.sparkContext.setCheckpointDir(folder)
-    else:
-        spark.sparkContext.setCheckpointDir(folder)
-    return folder.rstrip("/")
+        # Spark makes a folder of its own inside the given one.
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="wardcast-"))
+    return (folder or context.getCheckpointDir()).rstrip("/")
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
