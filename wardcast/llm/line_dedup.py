@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from wardcast.llm.common import same, text_key
+from wardcast.llm.common import broadcast_up_to, stored, text_key
+
+#: Line hashes up to this number are broadcast (8 bytes each); more are joined by a shuffle.
+MAX_BROADCAST = 1_000_000
 
 
 def _lines(docs: DataFrame, site: str) -> DataFrame:
@@ -23,13 +26,14 @@ def spread_lines(docs: DataFrame, site: str = "source", min_sites: int = 10, ske
     """
     lines = _lines(docs, site).where("site is not null")
     sketches = lines.groupBy("line").agg(F.hll_sketch_agg(F.col("site").cast("string"), sketch_bits).alias("sketch"))
-    sites = sketches.select("line", F.hll_sketch_estimate("sketch").alias("sites"))
     margin = max(1.0, min_sites * 4 * 1.04 / 2 ** (sketch_bits / 2))
+    sites = sketches.select("line", F.hll_sketch_estimate("sketch").alias("sites")).where(F.col("sites") >= min_sites - margin)
+    sites = stored(sites, "line-sites")
     sure = sites.where(F.col("sites") > min_sites + margin).select("line")
-    near = sites.where(F.col("sites").between(min_sites - margin, min_sites + margin)).select("line")
+    near = broadcast_up_to(sites.where(F.col("sites") <= min_sites + margin).select("line"), MAX_BROADCAST)
     # Few sites per line remain after the first grouping, however often a line repeats.
     counted = lines.join(near, "line", "left_semi").select("line", "site").distinct().groupBy("line").count()
-    return sure.union(counted.where(F.col("count") >= min_sites).select("line"))
+    return stored(sure.union(counted.where(F.col("count") >= min_sites).select("line")), "spread-lines")
 
 
 def drop_spread_lines(docs: DataFrame, site: str = "source", min_sites: int = 10, max_share: float = 0.5) -> DataFrame:
@@ -42,7 +46,7 @@ def drop_spread_lines(docs: DataFrame, site: str = "source", min_sites: int = 10
     near-duplicate removal. A null text stays null, with 0 lines.
     """
     lines = _lines(docs, site)
-    bad = lines.join(spread_lines(docs, site, min_sites), "line", "left_semi")
+    bad = lines.join(broadcast_up_to(spread_lines(docs, site, min_sites), MAX_BROADCAST), "line", "left_semi")
     removal = bad.groupBy("doc_id", "text_key").agg(F.collect_set("pos").alias("_removed"), F.sum("n").alias("_chars"))
     keyed = docs.withColumn("_text_key", text_key())
     removal = removal.withColumnsRenamed({"doc_id": "_doc_id", "text_key": "_key"})
