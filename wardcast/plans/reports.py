@@ -39,7 +39,7 @@ def value_counts_layout(spark: SparkSession, base: str) -> DataFrame:
 
 def mean_area_by_ward(spark: SparkSession, base: str) -> DataFrame:
     """Mean floor area per ward of the feature table, smallest first."""
-    feats = Inputs(spark, base).silver.select("municipality", "area_sqm")
+    feats = with_unit_price(Inputs(spark, base).silver).select("municipality", "area_sqm")
     return reports.group_mean(feats, "municipality", "area_sqm", "mean_area_sqm")
 
 
