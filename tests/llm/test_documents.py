@@ -129,6 +129,18 @@ def test_lines_of_many_sites_go_and_copies_stay(spark):
     assert line_dedup.drop_spread_lines(docs.limit(0)).count() == 0
 
 
+def test_shared_lines_go_from_short_pages_and_stay_in_circulating_texts(spark):
+    # All texts are made up for this test.
+    licence, passage = "Licensed to everyone", "a long passage of a text that goes round from site to site"
+    pages = [f"page {i} has enough text of its own to say\n{licence}" for i in range(10)]
+    near = [f"{passage}\nedited {i}\n{licence}" for i in range(10)]
+    docs = table(spark, [*pages, *near, f"short\n{licence}"], [f"s{i % 10}" for i in range(21)])
+    repeated = docs.where("doc_id = 0")
+    got = line_dedup.drop_spread_lines(docs.union(repeated).union(repeated).union(repeated)).collect()
+    want = {i: t.removesuffix(f"\n{licence}") for i, t in enumerate([*pages, *near, "short"])}
+    assert len(got) == 24 and all(r["text"] == want[r["doc_id"]] and r["n_removed"] == 1 for r in got)
+
+
 def test_secrets_on_made_up_credentials(spark):
     # All keys below are made up for this test.
     texts = [None, "", "password = short", 'é Secret: "abcDEF123456/x" end', "token=secret=abcdefghijkl", "password:token: abcdefghijklmn",
