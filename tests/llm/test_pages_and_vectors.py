@@ -63,6 +63,20 @@ def test_main_text(html, text):
     assert main_text.main_text(html) == text
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<article><p class=ad>Ad<p>One</p><p>Two</p></article>",
+        "<article><ul><li class=ad>Ad<li>One<li>Two</ul></article>",
+        "<article><ul><li class=ad>Ad</ul><p>One<p>Two</article>",
+        "<article><table><tr><td class=ad>Ad<td>One<tr class=ad><td>Ad<tr><td>Two</table></article>",
+        "<article><div><span class=ad>Ad</div><p>One<p>Two</article>",
+    ],
+)
+def test_dropped_elements_without_end_tags(html):
+    assert main_text.main_text(html) == "One\nTwo"
+
+
 def test_main_text_of_a_table(pages):
     got = {r["page_id"]: (r["url"], r["text"], r["n_chars"]) for r in main_text.extract_main_text(pages).collect()}
     assert got[4] == (PAGES[3][1], "", 0) and got[5] == ("not a [url", "short", 5) and len(got) == len(PAGES)
