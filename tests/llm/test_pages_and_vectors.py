@@ -63,6 +63,12 @@ def test_main_text(html, text):
     assert main_text.main_text(html) == text
 
 
+def test_article_elements_that_are_only_teasers():
+    text = "The long story of this page goes on and on. " * 9
+    cards = "<article><h3>Card</h3><p>Read me</p></article>" * 3
+    assert main_text.main_text(f"<div><a href=/>Home</a></div><div>{text}</div>{cards}<div>{text}</div>") == f"{text.strip()}\n{text.strip()}"
+
+
 @pytest.mark.parametrize(
     "html",
     [

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 from pyspark.sql import DataFrame, functions as F
@@ -131,31 +132,36 @@ class _Lines(HTMLParser):
 def main_text(html: str | None, window: int = 3) -> str:
     """The article of a page: its blocks of text in page order, one per line.
 
-    Lengths of text are summed over `window` lines. The text surges where such a sum rises
-    from zero and dives where it falls back. A page's article lies between those points: if the
-    page has article elements, lines outside them count as empty and every stretch is kept;
-    otherwise the stretch with the most text is kept, and any with at least a fifth of that.
+    Lengths of text are summed over `window` lines; links outside article elements count as
+    empty. The text surges where such a sum rises from zero and dives where it falls back. If an
+    article element has more text between such points than the page has outside these elements,
+    the article is the text of all article elements. Otherwise it is the longest stretch outside them and any with at
+    least a fifth of that, and elements with less than a fifth of the text outside are teasers.
     """
     parser = _Lines(window)
     parser.feed(html or "")
     parser.close()
     parser.end_line()
-    lines = [(text, element > 0) for text, _, element in parser.lines]
-    if any(inside for _, inside in lines):
-        lines = [(text if inside else "", inside) for text, inside in lines]
-    stretches, current, last = [], [], 0
-    lengths = [len(text) for text, _ in lines] + [0] * window
-    total = 0
-    for i, (text, _) in enumerate(lines):
-        total += lengths[i] - (lengths[i - window] if i >= window else 0)
+    lines = parser.lines
+    stretches, total, last = [], 0, 0
+    lengths = [n for _, n, _ in lines] + [0] * window
+    for i, n in enumerate(lengths):
+        total += n - (lengths[i - window] if i >= window else 0)
         if total and not last:
-            stretches.append(current := [])
-        if text:
-            current.append(text)
+            stretches.append([i, i, 0])
+        if n:
+            stretches[-1][1:] = i, stretches[-1][2] + n
         last = total
-    size = [sum(map(len, s)) for s in stretches]
-    keep = 0 if any(inside for _, inside in lines) else max(size, default=0) / 5
-    return "\n".join(text for s, n in zip(stretches, size, strict=True) if n >= keep for text in s)
+    sizes = Counter()
+    for first, _, n in stretches:
+        sizes[lines[first][2]] += n
+    plain = sizes.pop(0, 0)
+    if max(sizes.values(), default=0) >= plain:
+        return "\n".join(text for text, _, element in lines if text and element)
+    outside = [s for s in stretches if not lines[s[0]][2]]
+    most = max(n for _, _, n in outside)
+    article = {i for first, end, n in outside if 5 * n >= most for i in range(first, end + 1)}
+    return "\n".join(text for i, (text, _, element) in enumerate(lines) if text and (5 * sizes[element] >= plain if element else i in article))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
