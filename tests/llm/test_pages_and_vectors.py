@@ -83,6 +83,11 @@ def test_dropped_elements_without_end_tags(html):
     assert main_text.main_text(html) == "One\nTwo"
 
 
+def test_short_sections_between_adverts_stay():
+    parts = ["Long section. " * 200, "Short section. " * 20, "The end."]
+    assert main_text.main_text("<div class=ad>Ad</div>".join(f"<p>{p}</p>" for p in parts)) == "\n".join(p.strip() for p in parts)
+
+
 def test_main_text_of_a_table(pages):
     got = {r["page_id"]: (r["url"], r["text"], r["n_chars"]) for r in main_text.extract_main_text(pages).collect()}
     assert got[4] == (PAGES[3][1], "", 0) and got[5] == ("not a [url", "short", 5) and len(got) == len(PAGES)

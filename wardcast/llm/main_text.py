@@ -135,8 +135,8 @@ def main_text(html: str | None, window: int = 3) -> str:
     Lengths of text are summed over `window` lines; links outside article elements count as
     empty. The text surges where such a sum rises from zero and dives where it falls back. If an
     article element has more text between such points than the page has outside these elements,
-    the article is the text of all article elements. Otherwise it is the longest stretch outside them and any with at
-    least a fifth of that, and elements with less than a fifth of the text outside are teasers.
+    the article is the text of all article elements. Otherwise it runs from the first surge to
+    the last dive outside them, and elements with less than a fifth of that text are teasers.
     """
     parser = _Lines(window)
     parser.feed(html or "")
@@ -159,8 +159,7 @@ def main_text(html: str | None, window: int = 3) -> str:
     if max(sizes.values(), default=0) >= plain:
         return "\n".join(text for text, _, element in lines if text and element)
     outside = [s for s in stretches if not lines[s[0]][2]]
-    most = max(n for _, _, n in outside)
-    article = {i for first, end, n in outside if 5 * n >= most for i in range(first, end + 1)}
+    article = range(outside[0][0], outside[-1][1] + 1)
     return "\n".join(text for i, (text, _, element) in enumerate(lines) if text and (5 * sizes[element] >= plain if element else i in article))
 
 
