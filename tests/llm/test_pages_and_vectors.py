@@ -112,3 +112,20 @@ def test_linked_vectors_equal_brute_force(spark):
         assert all(got[i][0] <= len(near.get(i, [])) for i in got)
         assert np.mean([got[i][1] == group[i] for i in group]) > 0.95
         assert all(got[i] == (0, i, True) for i in range(402, 408)) and set(got) == set(group)
+
+
+@pytest.mark.parametrize("own", [False, True])
+def test_rare_links_that_no_audited_query_has_are_found(own):
+    rng = np.random.default_rng(5)
+    stock = rng.normal(size=(2000, 48))
+    queries = stock.copy() if own else rng.normal(size=(2000, 48))
+    audited = set(np.linspace(0, 1999, 64).astype(int).tolist())
+    rare = [i for i in range(1000) if i not in audited and i + 1000 not in audited][::5]
+    for i in rare:
+        queries[i] = stock[i + 1000] + rng.normal(size=48) * 0.3
+    if own:
+        stock = queries
+    stock, queries = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in (stock, queries))
+    found = vectors.search(vectors.Graph(stock, neighbours=3, beam=4), queries, 0.93, audited=64, own=own)
+    true = [i for i in rare if queries[i] @ stock[i + 1000] >= 0.93]
+    assert len(true) > 100 and np.mean([i + 1000 in found[i] for i in true]) >= 0.97

@@ -92,10 +92,13 @@ class Graph:
             self.layers += [{node: []} for _ in range(level + 1 - len(self.layers))]
             self.entry = node
 
+    def near(self, vector: np.ndarray, least: float, beam: int) -> list[tuple[float, int]]:
+        """The nearest nodes found, as (cosine, node): all with at least the given cosine, and up to `beam` others."""
+        return self._search(vector, self._descend(vector, 0), beam, least=least)
+
     def within(self, vector: np.ndarray, least: float, beam: int) -> list[int]:
         """The nodes found with at least the given cosine."""
-        near = self._search(vector, self._descend(vector, 0), beam, least=least)
-        return [n for c, n in near if c >= least]
+        return [n for c, n in self.near(vector, least, beam) if c >= least]
 
 
 def _unit(vectors: pd.Series) -> np.ndarray:
@@ -104,17 +107,32 @@ def _unit(vectors: pd.Series) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def search(graph: Graph, queries: np.ndarray, least: float, recall: float = 0.98, audited: int = 256) -> list[list[int]]:
+def search(graph: Graph, queries: np.ndarray, least: float, recall: float = 0.98, audited: int = 256, own: bool = False) -> list[list[int]]:
     """For each query vector, the nodes of a graph with at least the given cosine.
 
     Up to `audited` queries are also compared with every vector of the graph. The beam is
-    doubled until it finds at least the share `recall` of their links; then it serves all queries.
+    doubled until it finds at least the share `recall` of their links, and of their nearest
+    nodes, which every query has; then it serves all queries. If no beam narrower than the graph
+    does, every query is compared with every vector. `own` says that the queries are the
+    graph's vectors in the same order: a query's match with itself is then no evidence.
     """
     sample = np.linspace(0, len(queries) - 1, min(audited, len(queries))).astype(int)
-    true = (queries[sample] @ graph.vectors.T >= least).sum()
+    cosines = queries[sample] @ graph.vectors.T
+    if own:
+        cosines[np.arange(len(sample)), sample] = -2
+    nearest, links = cosines.argmax(axis=1), cosines >= least
+
+    def enough(beam: int) -> bool:
+        found = [[n for _, n in graph.near(queries[i], least, beam)] for i in sample]
+        hits = sum(n in f for n, f in zip(nearest.tolist(), found, strict=True))
+        linked = sum(row[f].sum() for row, f in zip(links, found, strict=True))
+        return hits >= recall * len(sample) and linked >= recall * links.sum()
+
     beam = 16
-    while beam < len(graph.vectors) and sum(len(graph.within(queries[i], least, beam)) for i in sample) < recall * true:
+    while not enough(beam):
         beam *= 2
+        if beam >= len(graph.vectors):
+            return [np.flatnonzero(graph.vectors @ q >= least).tolist() for q in queries]
     return [graph.within(q, least, beam) for q in queries]
 
 
@@ -151,7 +169,8 @@ def near_vectors(table: DataFrame, least: float = 0.93, shard: int = 8192) -> Da
         if queries.empty or stock.empty:
             return pd.DataFrame({"x": [], "y": []}, dtype="int64")
         stock, queries = stock.sort_values("first"), queries.sort_values("first")
-        found = search(Graph(_unit(stock["embedding"])), _unit(queries["embedding"]), least)
+        own = bool(stock["first"].iloc[0] == queries["first"].iloc[0])  # shards have no vector in common
+        found = search(Graph(_unit(stock["embedding"])), _unit(queries["embedding"]), least, own=own)
         x = np.repeat(queries["first"].to_numpy(), [len(f) for f in found])
         y = stock["first"].to_numpy()[[n for f in found for n in f]] if len(x) else x
         return pd.DataFrame({"x": x, "y": y})
