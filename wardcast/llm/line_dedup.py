@@ -64,7 +64,8 @@ def drop_spread_lines(docs: DataFrame, site: str = "source", min_sites: int = 10
     bad = hits.select("doc_id", "text_key", F.inline("hits")).join(broadcast_up_to(boilerplate, MAX_BROADCAST), "line", "left_semi")
     removal = bad.groupBy("doc_id", "text_key").agg(F.collect_set("pos").alias("_removed"))
     keyed = docs.withColumn("_text_key", text_key())
-    removal = removal.withColumnsRenamed({"doc_id": "_doc_id", "text_key": "_key"})
+    # The removals grow with the documents, so they are merged and never broadcast.
+    removal = removal.withColumnsRenamed({"doc_id": "_doc_id", "text_key": "_key"}).hint("merge")
     joined = keyed.join(removal, keyed["doc_id"].eqNullSafe(removal["_doc_id"]) & (keyed["_text_key"] == removal["_key"]), "left")
     split = F.split("text", "\n")
     kept = F.array_join(F.filter(split, lambda line, i: ~F.array_contains("_removed", i)), "\n")
