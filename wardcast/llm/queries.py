@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from wardcast.llm import archive, decontamination, language, line_dedup, main_text, secrets, simhash, substrings, tokens, vectors
+from wardcast.llm import alignment, archive, decontamination, language, line_dedup, main_text, secrets, simhash, substrings, tokens, top_k, vectors
+from wardcast.llm.common import stored
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -76,3 +77,18 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of the token ids of every document and of the text decoded from them."""
     encoded = tokens.encode_documents(_table(spark, folder, "documents"), _tokenizer_file("word_bpe_49k.json"))
     return encoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 vectors with the highest integer inner product with every twentieth embedding."""
+    return top_k.top_k(_table(spark, folder, "embeddings"), "vec_id % 20 = 0").select("query_id", "rank", "vec_id", "score")
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary align in every document."""
+    docs = _table(spark, folder, "documents")
+    aligned = alignment.align_documents(docs, _tokenizer_file("byte_bpe_50k.json"), _tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    aligned = stored(aligned.select("*", digest).drop("groups"), "aligned-documents")
+    columns = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
+    return alignment.count_links(aligned).select(columns)
