@@ -189,7 +189,7 @@ def count_links(aligned: DataFrame) -> DataFrame:
     counts = pairs.groupBy("a", "b").agg(F.sum("docs").alias("n"))
     most = counts.groupBy("a").agg(F.max("n").alias("most"))
     counts = counts.join(most, "a").select("a", "b", "n", (F.col("n") == F.col("most")).alias("best"))
-    answers = pairs.join(counts, ["a", "b"]).select("lot", "pair", "n", "best")
+    answers = pairs.join(counts, ["a", "b"]).select(F.col("lot").alias("of_lot"), "pair", "n", "best")
     kept = [c for c in aligned.columns if c not in ("lot", "link_pairs", "link_times", "pairs")]
 
     def look_up(docs: pa.Table, answers: pa.Table) -> pa.Table:
@@ -202,5 +202,5 @@ def count_links(aligned: DataFrame) -> DataFrame:
         return docs.select(kept).append_column("n_best", pa.array(out[0])).append_column("count_sum", pa.array(out[1]))
 
     types = [f"`{c}` {aligned.schema[c].dataType.simpleString()}" for c in kept]
-    both = aligned.drop("pairs").groupBy("lot").cogroup(answers.groupBy("lot"))
+    both = aligned.drop("pairs").groupBy("lot").cogroup(answers.groupBy("of_lot"))
     return both.applyInArrow(look_up, ", ".join([*types, "n_best bigint", "count_sum bigint"]))
