@@ -24,6 +24,14 @@ def answer(spark, rows, **options):
     return sorted(tuple(r) for r in top_k.top_k(table, "vec_id % 5 = 0", **options).collect())
 
 
+@pytest.fixture(autouse=True)
+def separate_partitions(spark):
+    """Groups of the two sides must meet in every partition, not only where all share one."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 @pytest.mark.parametrize("options", [{"k": 7}, {"k": 3, "block": 40, "lot": 9}, {"k": 500}])
 def test_equals_brute_force_with_ties_and_repeats(spark, options):
     rng = np.random.default_rng(1)

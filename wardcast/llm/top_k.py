@@ -117,8 +117,8 @@ def top_k(table: DataFrame, asks: str, k: int = 20, scale: int = 64, block: int
     asked = rows.where(asks).dropDuplicates(["vec_id", "ask"])
     blocks, lots = (max(1, -(-df.count() // n)) for df, n in ((rows, block), (asked, lot)))
     dealt = F.xxhash64("vec_id", "ask")
-    stock = rows.select("*", F.pmod(dealt, F.lit(blocks)).alias("block"), F.explode(F.sequence(F.lit(0), F.lit(lots - 1))).alias("lot")).drop("ask")
-    asked = asked.select("*", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), F.pmod(dealt, F.lit(lots)).alias("lot"))
+    stock = rows.select("*", F.pmod(dealt, F.lit(blocks)).cast("int").alias("block"), F.explode(F.sequence(F.lit(0), F.lit(lots - 1))).alias("lot")).drop("ask")
+    asked = asked.select("*", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), F.pmod(dealt, F.lit(lots)).cast("int").alias("lot"))
 
     def search(asked: pa.Table, stock: pa.Table) -> pa.Table:
         found = [(np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64))]
