@@ -100,7 +100,7 @@ class AdditiveModel:
         return numeric.union(text.select("term", "category", none, none, "score", "n_rows"))
 
 
-def _look_up(rows: DataFrame, table: DataFrame, columns: Sequence[str], value: str, alias: str, by: Sequence[str] = ()) -> DataFrame:
+def look_up(rows: DataFrame, table: DataFrame, columns: Sequence[str], value: str, alias: str, by: Sequence[str] = ()) -> DataFrame:
     """Add `alias`0, `alias`1, ...: the `value` that `table` holds for each text column's category, else NULL.
 
     Spark broadcasts the table if its files are small and shuffles otherwise.
@@ -136,7 +136,7 @@ def _rounded(x: Column) -> Column:
     return F.when(x == 0, F.lit(0.0)).otherwise(F.floor(x / step) * step)
 
 
-def _bins(rows: DataFrame, bins: Sequence[int], names: Sequence[str]) -> dict[int, list[Term]]:
+def quantile_bins(rows: DataFrame, bins: Sequence[int], names: Sequence[str]) -> dict[int, list[Term]]:
     """The terms of each model with their bin edges; `bins` gives the quantile bins of each of the columns _x0, _x1, ..."""
     values = F.array(*(F.struct(F.lit(i).alias("f"), F.lit(n).alias("bins"), F.col(f"_x{i}").alias("x")) for i, n in enumerate(bins)))
     long = rows.select(FOLD, F.inline(values)).where("x is not null")
@@ -163,7 +163,7 @@ def _bins(rows: DataFrame, bins: Sequence[int], names: Sequence[str]) -> dict[in
     return terms
 
 
-def _statistics(rows: DataFrame, models: dict[int, list[Term]]) -> pd.DataFrame:
+def bin_statistics(rows: DataFrame, models: dict[int, list[Term]]) -> pd.DataFrame:
     """Per model, row counts of every pair of bins (g1, g2), and target sums where both are the same bin."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -188,7 +188,7 @@ def _statistics(rows: DataFrame, models: dict[int, list[Term]]) -> pd.DataFrame:
     return long.groupBy(FOLD, "g1", "g2").agg(F.sum("n").alias("n"), F.sum("y").alias("y")).toPandas()
 
 
-def _boost(terms: list[Term], stats: pd.DataFrame, rounds: int, learning_rate: float, smoothing: float) -> None:
+def boost(terms: list[Term], stats: pd.DataFrame, rounds: int, learning_rate: float, smoothing: float) -> None:
     """Set the scores and counts of all terms by cyclic boosting on the bin statistics; scores are centred."""
     start = np.cumsum([0, *(t.n_bins for t in terms)])
     together, target = np.zeros((start[-1], start[-1])), np.zeros(start[-1])
@@ -207,7 +207,7 @@ def _boost(terms: list[Term], stats: pd.DataFrame, rounds: int, learning_rate: f
         term.scores = np.where(term.counts > 0, scores[block], 0.0)  # a bin without training rows scores 0
 
 
-def _scored(df: DataFrame, models: dict[int, list[Term]], keep: Sequence[str], listed: bool = False) -> DataFrame:
+def scored_terms(df: DataFrame, models: dict[int, list[Term]], keep: Sequence[str], listed: bool = False) -> DataFrame:
     """The `keep` columns with `_total`, the sum of the terms' scores, and if `listed` with `_parts`, the single scores.
 
     `df` holds the terms' values as _x0, _x1, ...; its column `_fold` picks the model if there are several.
@@ -239,7 +239,7 @@ def _category_scores(rows: DataFrame, models: dict[int, list[Term]], text: Seque
     All text features move at once, each by its share of the step that would suit it alone, which
     cannot raise the squared error.
     """
-    scored = _scored(rows, models, [FOLD, "_y", *text], listed=True)
+    scored = scored_terms(rows, models, [FOLD, "_y", *text], listed=True)
     parts = [F.col("_parts")[i] for i in range(len(text))]
     long = scored.select(FOLD, (F.col("_y") - F.col("_total")).alias("left"), _by_text(text, start=parts))
     sums = long.groupBy(FOLD, "term", "category").agg(F.max("start").alias("start"), F.sum("left").alias("left"), F.count("*").alias("n_rows"))
@@ -279,13 +279,13 @@ def fit_additive_models(
     middle = spark.createDataFrame([(f, mean) for f, (mean, _) in means.items()], f"{FOLD} int, _mean double")
     rows = rows.join(F.broadcast(middle), FOLD).withColumn("_y", F.col("_y") - F.col("_mean"))
     if text:
-        rows = _look_up(rows, _category_levels(rows, text, smoothing), text, "level", "_x", by=[FOLD])
+        rows = look_up(rows, _category_levels(rows, text, smoothing), text, "level", "_x", by=[FOLD])
     rows = rows.select(FOLD, "_y", *text, *(f"_x{i}" for i in range(len(text))), *(F.col(c).cast("double").alias(f"_x{i}") for i, c in enumerate(numeric, len(text))))
     rows = written(rows, "training-rows")
-    models = _bins(rows, [text_bins] * len(text) + [max_bins] * len(numeric), text + numeric)
-    stats = _statistics(rows.drop(*text), models)
+    models = quantile_bins(rows, [text_bins] * len(text) + [max_bins] * len(numeric), text + numeric)
+    stats = bin_statistics(rows.drop(*text), models)
     for f, terms in models.items():
-        _boost(terms, stats[stats[FOLD] == f], rounds, learning_rate, smoothing)
+        boost(terms, stats[stats[FOLD] == f], rounds, learning_rate, smoothing)
     if text:
         categories = _category_scores(rows, models, text, smoothing)
     else:
@@ -311,7 +311,7 @@ def fit_additive_model(
 def _prepared(df: DataFrame, model: AdditiveModel, keep: Sequence[Column | str]) -> DataFrame:
     """The kept columns, numeric values as _x0, ... and scores of text features as _s0, ..."""
     text = model.text_features
-    df = _look_up(df, model.categories, text, "score", "_s")
+    df = look_up(df, model.categories, text, "score", "_s")
     values = [F.col(t.name).cast("double").alias(f"_x{i}") for i, t in enumerate(model.terms)]
     return df.select(*keep, *values, *(F.coalesce(f"_s{i}", F.lit(0.0)).alias(f"_s{i}") for i in range(len(text))))
 
@@ -324,7 +324,7 @@ def score(df: DataFrame, model: AdditiveModel, keep: Sequence[str] = ("id",), al
     """
     rows = _prepared(df, model, keep)
     text = sum((F.col(f"_s{i}") for i in range(len(model.text_features))), F.lit(float(model.intercept)))
-    scored = _scored(rows.withColumn("_text", text), {0: model.terms}, [*keep, "_text"])
+    scored = scored_terms(rows.withColumn("_text", text), {0: model.terms}, [*keep, "_text"])
     return scored.select(*keep, (F.col("_text") + F.col("_total")).alias(alias))
 
 
@@ -332,7 +332,7 @@ def explain_local(df: DataFrame, model: AdditiveModel, key: str = "id") -> DataF
     """One row per input row and term (intercept included): the value as text and its contribution."""
     texts = [F.col(c).cast("string").alias(f"_v{j}") for j, c in enumerate(model.features)]
     kept = [key, *(f"_v{j}" for j in range(len(texts))), *(f"_s{i}" for i in range(len(model.text_features)))]
-    scored = _scored(_prepared(df, model, [key, *texts]), {0: model.terms}, kept, listed=True)
+    scored = scored_terms(_prepared(df, model, [key, *texts]), {0: model.terms}, kept, listed=True)
     of = {t.name: F.col("_parts")[i] for i, t in enumerate(model.terms)} | {c: F.col(f"_s{i}") for i, c in enumerate(model.text_features)}
     rows = [(INTERCEPT, F.lit(None).cast("string"), F.lit(float(model.intercept)))] + [(c, F.col(f"_v{j}"), of[c]) for j, c in enumerate(model.features)]
     structs = (F.struct(F.lit(name).alias("term"), value.alias("value"), part.alias("contribution")) for name, value, part in rows)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardcast import presets
-from wardcast.operators import additive, backtest
+from wardcast.operators import additive, backtest, pair_terms
 from wardcast.plans.features import FEATURES_CTE_SQL
-from wardcast.plans.inputs import Inputs
+from wardcast.plans.inputs import Inputs, keep
 
 FIT_FOLD = 3
 
@@ -108,6 +108,28 @@ def backtest_price_model(spark: SparkSession, base: str) -> DataFrame:
     return metrics
 
 
+def backtest_pair_terms(spark: SparkSession, base: str) -> DataFrame:
+    """Does the model predict better with pair terms? Both models' metrics per fold; the chosen
+    pair terms and their scores are written as the table `pair_terms`."""
+    inputs = backtest.model_input(Inputs(spark, base).features)
+    main, models = backtest_models(inputs)
+    assigned = backtest.expanding_folds(inputs)
+    pairs, errors = pair_terms.fit_pair_terms(assigned.where(F.col("role") == "train"), models, "fold", "target")
+    keep(pair_terms.pair_table(spark, pairs), "pair_terms")
+    scored = None
+    for fold, model in models.items():
+        test = assigned.where((F.col("fold") == fold) & (F.col("role") == "test"))
+        part = pair_terms.score_with_pairs(test, model, pairs[fold], keep=["fold"])
+        scored = part if scored is None else scored.unionByName(part)
+    sizes = spark.createDataFrame([(fold, models[fold].n_rows, len(p.pairs)) for fold, p in pairs.items()], "fold int, n_train long, n_pairs long")
+    with_pairs = backtest.regression_metrics(scored, ["fold"]).join(sizes, "fold").withColumn("model", F.lit("pairs"))
+    both = main.withColumns({"model": F.lit("main"), "n_pairs": F.lit(0).cast("long")}).unionByName(with_pairs)
+    train_mse = F.when(F.col("model") == "main", F.col("main_mse")).otherwise(F.col("pairs_mse")).alias("train_mse")
+    return both.join(F.broadcast(errors), "fold").select(
+        "fold", "model", "n_pairs", "n_train", F.col("n_test").cast("long"), train_mse, "mae", "mse", "rmse", "mape", "r2"
+    )
+
+
 # Reference SQL (DuckDB, tables registered as views under their names), used by the tests.
 
 FOLDS_CTE_SQL = """,
