@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcast import presets
-from wardcast.operators.additive import AdditiveModel, score
+from wardcast.operators.additive import INTERCEPT, AdditiveModel, explain_local, score
+from wardcast.operators.reports import segment_labels
 from wardcast.operators.side_tables import event_step_flags
 from wardcast.operators.stats import (
     DEFAULT_BROADCAST_ROWS,
@@ -163,6 +164,59 @@ def recursive_forecast(
     return joined.select("id", "municipality", forecasts.alias("forecasts")), hist
 
 
+def forecast_known_years(
+    features: DataFrame, medians: DataFrame, model: AdditiveModel, milestones: DataFrame, last_known: int, last_year: int
+) -> DataFrame:
+    """Forecast ward medians after `last_known` from what was known then, beside the actual ones.
+
+    `medians` is `(municipality, year, median_price)`. Every property of the known years is moved
+    through the years after them; guests and residents stay at the ward's medians of the last known
+    year, and later medians are only compared with. `carried_median` is the forecast that nothing
+    changes. An error is a share of the actual median, NULL without one. The model must have
+    been trained on known years alone.
+    """
+    fixed = [c for c in presets.FROZEN_COVARIATES if c not in LAG_TERMS]
+    known = features.where(F.col("transaction_year") <= last_known)
+    frozen = broadcast_checked(freeze_covariates(known, last_known, fixed))
+    properties = known.drop(*fixed).join(frozen, "municipality", "left")
+    _, history = recursive_forecast(properties, medians.where(F.col("year") <= last_known), model, milestones, last_known, last_year)
+
+    def of(table: DataFrame, name: str, year: Column = F.col("year")) -> DataFrame:
+        return table.select("municipality", year.alias("year"), F.col("median_price").alias(name))
+
+    years = F.explode(F.sequence(F.lit(last_known + 1).cast("long"), F.lit(last_year).cast("long"))).alias("year")
+    wards = known.where(F.col("municipality").isNotNull()).select("municipality").distinct().select("municipality", years)
+    carried = medians.where(F.col("year") == last_known).select("municipality", F.col("median_price").alias("carried_median"))
+    both = wards.join(of(history, "predicted_median"), ["municipality", "year"], "left").join(of(medians, "actual_median"), ["municipality", "year"], "left").join(carried, "municipality", "left")
+    actual = F.col("actual_median")
+    errors = [F.when(actual != 0, F.abs(F.col(f"{name}_median") - actual) / actual).alias(f"{name}_error") for name in ("predicted", "carried")]
+    return both.select("municipality", "year", "predicted_median", "actual_median", "carried_median", *errors)
+
+
+def explain_change(scenario: DataFrame, history: DataFrame, model: AdditiveModel, milestones: DataFrame, before: int, after: int) -> DataFrame:
+    """Why each property's forecast differs between two years: every term's value and contribution in both.
+
+    Only the year, the event flags and the lags differ, and they depend on the ward. So the other
+    terms are explained once per property, and these once per ward and year.
+    """
+    fixed, moving = model.split(YEAR_TERMS + LAG_TERMS)
+    keyed = scenario.withColumn("_key", F.struct("id", "municipality"))
+    same = explain_local(keyed, fixed, "_key").select("_key.*", "term", *(F.col(c).alias(f"{c}_{year}") for c in ("value", "contribution") for year in (before, after)))
+    wards = written(scenario.select("municipality").distinct(), "wards")
+
+    def explained(year: int) -> DataFrame:
+        rows = at_year(wards, year, milestones).join(lags_for_year(history, year), "municipality", "left")
+        terms = explain_local(rows, moving, "municipality").where(F.col("term") != INTERCEPT)
+        return terms.select(F.col("municipality").alias(f"_ward_{year}"), F.col("term").alias(f"_term_{year}"), F.col("value").alias(f"value_{year}"), F.col("contribution").alias(f"contribution_{year}"))
+
+    one, other = explained(before), explained(after)
+    by_ward = one.join(other, F.col(f"_ward_{before}").eqNullSafe(F.col(f"_ward_{after}")) & (F.col(f"_term_{before}") == F.col(f"_term_{after}")))
+    by_ward = broadcast_checked(written(by_ward.drop(f"_ward_{after}", f"_term_{after}"), "ward-changes"))
+    moved = scenario.select("id", "municipality").join(by_ward, F.col("municipality").eqNullSafe(F.col(f"_ward_{before}"))).withColumnRenamed(f"_term_{before}", "term")
+    change = F.col(f"contribution_{after}") - F.col(f"contribution_{before}")
+    return same.unionByName(moved.drop(f"_ward_{before}")).withColumn("change", change)
+
+
 def yearly(forecasts: DataFrame) -> DataFrame:
     """One row per scenario row and year: id, municipality, year, prediction and the lags used."""
     return forecasts.select("id", "municipality", F.inline("forecasts"))
@@ -206,6 +260,35 @@ def price_index(forecasts: DataFrame, base_year: int = presets.FORECAST_BASE_YEA
     return out.select("municipality", "rate_of_increase", F.col("year").cast("long"))
 
 
+def screen_conditions(
+    scenario: DataFrame,
+    forecasts: DataFrame,
+    attributes: Sequence[str],
+    year: int = presets.FORECAST_LAST_YEAR,
+    base_year: int = presets.FORECAST_BASE_YEAR,
+    city_label: str = presets.CITY_LABEL,
+) -> DataFrame:
+    """Median forecast index of the properties with each value of each attribute, per ward and in the whole city.
+
+    `lift` is how far it lies above the median of all properties there. A property without a value
+    drops out of that attribute only. All groups come from one pass over the properties, and the
+    city's groups, which hold every row, are no larger task than a ward's (see `grouped_median`).
+    """
+    base = _prediction_in(base_year)
+    index = forecasts.select("id", F.when(base != 0, (_prediction_in(year) - base) / base * 100 + 100).alias("_index"))
+    rows = segment_labels(scenario).select("id", "municipality", *attributes).join(index, "id")
+    pairs = [F.struct(F.lit(a).alias("attribute_type"), F.col(a).cast("string").alias("attribute_value")) for a in attributes]
+    everything = F.struct(F.lit(None).cast("string").alias("attribute_type"), F.lit("").alias("attribute_value"))
+    long = rows.select(F.explode(F.array("municipality", F.lit(city_label))).alias("municipality"), "_index", F.array(everything, *pairs).alias("_pairs"))
+    long = long.select("municipality", "_index", F.inline("_pairs")).where(F.col("attribute_value").isNotNull())
+    name = f"index_{year}"
+    medians = written(grouped_median(long, ["municipality", "attribute_type", "attribute_value"], {name: "_index"}, count_alias="n_properties"), "condition-medians")
+    whole = medians.where(F.col("attribute_type").isNull()).select("municipality", F.col(name).alias("_all"))
+    return medians.where(F.col("attribute_type").isNotNull()).join(whole, "municipality").select(
+        "municipality", "attribute_type", "attribute_value", "n_properties", name, (F.col(name) - F.col("_all")).alias("lift")
+    )
+
+
 def rank_by_value(df: DataFrame, key: str, value: str) -> DataFrame:
     """Gap-free position by descending value, ties by code points of the key (one row per key)."""
     rows = df.where(F.col(value).isNotNull()).select(key, value)

@@ -68,6 +68,24 @@ def residual_bands(decomposed: DataFrame, benchmark: str = presets.CITY_LABEL, z
     return out.withColumn("outside", F.abs(F.col("resid")) > F.col("band"))
 
 
+def match_surges(bands: DataFrame, milestones: DataFrame, years: int = 3, benchmark: str = presets.CITY_LABEL) -> DataFrame:
+    """Every surge (residual above its band) with the milestones of its ward in its year or up to `years` before.
+
+    One row per surge and different milestone (program, type and year), with `years_before`; a
+    surge without one keeps a row with NULLs. The range of years becomes equal keys: each milestone
+    is listed once for every year whose surges it may explain, so the join can shuffle and split.
+    """
+    surges = bands.where((F.col("resid") > F.col("band")) & (F.col("series") != benchmark)).select(
+        F.col("series").alias("municipality"), "date", "resid", F.year("date").cast("long").alias("_year")
+    )
+    once = milestones.select("municipality", "program", "event_type", F.col("year").cast("long").alias("milestone_year")).distinct()
+    after = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(years).cast("long"))).alias("years_before")
+    reach = once.select("*", after).withColumn("_year", F.col("milestone_year") + F.col("years_before"))
+    return surges.join(reach, ["municipality", "_year"], "left").select(
+        "municipality", "date", "resid", "program", "event_type", "milestone_year", "years_before"
+    )
+
+
 def residual_extremes(decomposed: DataFrame, k: int = 3) -> DataFrame:
     """The k highest and k lowest residuals of each series; ties by earlier date."""
     hi = Window.partitionBy("series").orderBy(F.desc("resid"), "date")

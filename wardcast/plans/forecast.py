@@ -14,12 +14,15 @@ from wardcast.operators.features import ward_yearly_median_lags
 from wardcast.plans.features import FEATURES_CTE_SQL
 from wardcast.plans.inputs import Inputs
 from wardcast.plans.model import stored_model
-from wardcast.session import run_path
+from wardcast.session import run_path, written
 from wardcast.sources.tables import export_csv
 
 SCENARIO_SEED = 42
 BASE = presets.FORECAST_BASE_YEAR
 LAST = presets.FORECAST_LAST_YEAR
+# The stored model's last training year: that of the last backtest fold.
+LAST_TRAINING_YEAR = presets.BACKTEST_FOLDS[-1][2]
+SCREENED = ("city_planning", "floor_area_ratio", "layout", "structure", "station_group", "build_year_group", "renovation_group")
 FORECAST_YEARS = list(range(BASE, LAST + 1))
 
 
@@ -128,6 +131,27 @@ def price_index_report(spark: SparkSession, base: str, out_path: str | None = No
     return report
 
 
+def backtest_ward_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Ward medians of 2023 to 2025 forecast from data up to 2022, beside the actual ones."""
+    inp = Inputs(spark, base)
+    medians = written(ward_yearly_median_lags(inp.silver).select("municipality", F.col("transaction_year").alias("year"), "median_price"), "ward-medians")
+    return forecast.forecast_known_years(inp.features, medians, stored_model(inp), inp.milestones, LAST_TRAINING_YEAR, BASE)
+
+
+def explain_forecast_change(spark: SparkSession, base: str) -> DataFrame:
+    """Why each property's forecast moves from 2025 to 2026, term by term."""
+    run = run_forecast(spark, base)
+    changes = forecast.explain_change(run.scenario, run.history, run.model, Inputs(spark, base).milestones, BASE, BASE + 1)
+    columns = [f"{c}_{year}" for c in ("value", "contribution") for year in (BASE, BASE + 1)]
+    return changes.select("id", "municipality", "term", *columns, "change")
+
+
+def screen_property_conditions(spark: SparkSession, base: str) -> DataFrame:
+    """The forecast 2030 index by zoning, floor-area ratio, layout, structure, walk, age and renovation, per ward and city."""
+    run = run_forecast(spark, base)
+    return forecast.screen_conditions(run.scenario, run.forecasts, SCREENED)
+
+
 def rank_wards_by_index(spark: SparkSession, base: str) -> DataFrame:
     """Wards ordered by their forecast 2030 index, highest first."""
     idx = forecast.price_index(run_forecast(spark, base).forecasts, BASE).where(F.col("year") == LAST)

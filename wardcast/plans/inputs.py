@@ -21,19 +21,19 @@ from wardcast.operators.side_tables import (
     residents_from_rows,
 )
 from wardcast.plans import stored
-from wardcast.session import configure, run_path
-from wardcast.sources.tables import scan_table, write_table
+from wardcast.session import configure
+from wardcast.sources.tables import scan_table
+from wardcast.sources.versions import WHOLE, shared_catalogue, write_part
 
 
 TABLES = ("deals", "lodgings", "stations", "milestones", "resident_files", "guest_cells")
 
 
 def keep(df: DataFrame, name: str) -> DataFrame:
-    """Write `df` as a fresh table under the session's shared folder and return it read back."""
-    spark = df.sparkSession
-    path = run_path(spark, name)
-    write_table(df, path, "table")
-    return scan_table(spark, path, "table")
+    """Make `df` the current version of the named table in the session's catalogue, and return it read back."""
+    catalogue = shared_catalogue(df.sparkSession)
+    catalogue.publish({name: {WHOLE: write_part(df, name)}})
+    return catalogue.table(name)
 
 
 class Inputs:
@@ -65,7 +65,11 @@ class Inputs:
         return found[0] if found else clean_transactions(self.deals)
 
     def store_silver(self) -> DataFrame:
-        return self.stored(lambda: [clean_transactions(self.deals)], "silver_deals")[0]
+        """The stored silver deals, which become the current version of the table `silver_deals`."""
+        silver = self.stored(lambda: [clean_transactions(self.deals)], "silver_deals")[0]
+        [path] = stored.paths(self.spark, self.state, "silver_deals")
+        shared_catalogue(self.spark).publish({"silver_deals": {WHOLE: path}})
+        return silver
 
     @cached_property
     def milestones(self) -> DataFrame:

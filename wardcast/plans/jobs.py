@@ -8,13 +8,14 @@ their outputs under `out`, a folder on shared storage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardcast.operators import additive, forecast, timeseries
 from wardcast.operators.backtest import model_input
 from wardcast.operators.cleaning import with_unit_price
 from wardcast.plans import forecast as forecast_plan
 from wardcast.plans.inputs import Inputs
-from wardcast.plans.model import backtest_models
+from wardcast.plans.model import backtest_models, fit
 from wardcast.plans.reports import segment_report
 from wardcast.plans.trends import decomposed_from_silver
 from wardcast.session import run_path, table_path
@@ -72,6 +73,32 @@ def modelling(spark: SparkSession, base: str, out: str) -> DataFrame:
     )
 
 
+def modelling_with_refit(spark: SparkSession, base: str, out: str) -> DataFrame:
+    """Backtest, refit on all years up to the base year, and the ward index of both models.
+
+    The backtest's last model has not seen the last three years; the refitted one has. Each drives
+    its own forecast over the same properties. Metrics, the refitted terms and the index report are
+    written under `out`.
+    """
+    inp = Inputs(spark, base)
+    inputs = model_input(keep_features(inp, out))
+    write_table(backtest_models(inputs)[0], out, "backtest_metrics")
+    refit = fit(inputs.where(F.col("transaction_year") <= forecast_plan.BASE))
+    write_table(refit.term_table(spark), out, "refitted_model_terms")
+    run = forecast_plan.run_forecast(spark, base)
+    again, _ = forecast.recursive_forecast(
+        run.scenario, forecast_plan.actual_history(inp), refit, inp.milestones, forecast_plan.BASE, forecast_plan.LAST
+    )
+    parts = []
+    for name, forecasts, model in (("fold3", run.forecasts, run.model), ("refit", again, refit)):
+        index = forecast.price_index(forecasts, forecast_plan.BASE)
+        parts.append(index.select(F.lit(name).alias("model"), "municipality", "year", "rate_of_increase", F.lit(model.n_rows).cast("long").alias("n_train")))
+    write_table(parts[0].unionByName(parts[1]), out, "price_index_of_both_models")
+    both = scan_table(spark, out, "price_index_of_both_models")
+    export_csv(both.where(F.col("model") == "refit").drop("model"), table_path(out, "refitted_price_index_csv"))
+    return both
+
+
 def trend_analysis_job(spark: SparkSession, base: str) -> DataFrame:
     """The whole analysis job; returns the trend comparison report."""
     return trend_analysis(spark, base, run_path(spark, "trend_analysis_job"))
@@ -80,3 +107,8 @@ def trend_analysis_job(spark: SparkSession, base: str) -> DataFrame:
 def forecast_job(spark: SparkSession, base: str) -> DataFrame:
     """The whole modelling job; returns the ward index report."""
     return modelling(spark, base, run_path(spark, "forecast_job"))
+
+
+def forecast_job_with_refit(spark: SparkSession, base: str) -> DataFrame:
+    """The modelling job with a final refit; returns the ward index of both models."""
+    return modelling_with_refit(spark, base, run_path(spark, "forecast_job_with_refit"))

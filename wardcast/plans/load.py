@@ -10,12 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardcast import presets
 from wardcast.operators.cleaning import clean_transactions
 from wardcast.operators.side_tables import facility_count, guests_by_year, residents_from_rows
 from wardcast.session import ensure_folder, table_path
 from wardcast.sources.deal_files import ingest_deal_files
+from wardcast.sources.named_csv import read_named_csv
 from wardcast.sources.resident_files import read_resident_files
 from wardcast.sources.tables import scan_table, write_table
+from wardcast.sources.versions import WHOLE, Catalogue, write_part
 
 
 def ingest_residents(spark: SparkSession, folder: str, warehouse: str) -> DataFrame:
@@ -26,6 +29,24 @@ def ingest_residents(spark: SparkSession, folder: str, warehouse: str) -> DataFr
     return scan_table(spark, silver_ns, "residents")
 
 
+def ingest_lodging_files(catalogue: Catalogue, folder: str) -> DataFrame:
+    """Read the published lodging list, replace the raw table `lodgings` and the facility counts made from it; returns raw."""
+    rows = read_named_csv(catalogue.spark, folder, presets.LODGING_HEADERS).drop("source_file")
+    raw = write_part(rows, "lodgings")
+    counts = write_part(facility_count(catalogue.spark.read.parquet(raw)), "silver-facilities")
+    catalogue.publish({"lodgings": {WHOLE: raw}, "silver_facilities": {WHOLE: counts}})
+    return catalogue.table("lodgings")
+
+
+def ingest_event_calendars(catalogue: Catalogue, folder: str) -> DataFrame:
+    """Read every program's event calendar and replace the table `milestones`; the program is the start of the file's name."""
+    rows = read_named_csv(catalogue.spark, folder, presets.CALENDAR_HEADERS, f"*{presets.CALENDAR_SUFFIX}")
+    program = F.left("source_file", F.length("source_file") - len(presets.CALENDAR_SUFFIX)).alias("program")
+    path = write_part(rows.select(program, *(name for name, _ in presets.CALENDAR_HEADERS.values())), "milestones")
+    catalogue.publish({"milestones": {WHOLE: path}})
+    return catalogue.table("milestones")
+
+
 def raw_to_silver(
     spark: SparkSession,
     deal_folder: str,

@@ -39,17 +39,23 @@ def input_state(spark: SparkSession, base: str, tables: Sequence[str]) -> str:
     return f"{count}_{total}".replace("-", "m")
 
 
-def find(spark: SparkSession, state: str, *names: str) -> list[DataFrame] | None:
-    """The stored tables of these names, or None if they were not made from this state."""
+def paths(spark: SparkSession, state: str, *names: str) -> list[str] | None:
+    """The folders of the stored tables of these names, or None if they were not made from this state."""
     try:
         made = spark.read.schema(ENTRY).parquet(_entry(spark, state, names)).orderBy(F.desc("made")).first()
-        return [spark.read.parquet(path) for path in made["paths"]] if made else None
+        return made["paths"] if made else None
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
 
 
+def find(spark: SparkSession, state: str, *names: str) -> list[DataFrame] | None:
+    """The stored tables of these names, or None if they were not made from this state."""
+    found = paths(spark, state, *names)
+    return found and [spark.read.parquet(path) for path in found]
+
+
 def find_or_make(spark: SparkSession, state: str, make: Callable[[], Sequence[DataFrame]], *names: str) -> list[DataFrame]:
     """The stored tables of these names; `make` returns them if they have to be made.
 
@@ -58,11 +64,11 @@ def find_or_make(spark: SparkSession, state: str, make: Callable[[], Sequence[Da
     """
     found = find(spark, state, *names)
     if found is None:
-        paths = [run_path(spark, name) for name in names]
-        for df, path in zip(make(), paths, strict=True):
+        new = [run_path(spark, name) for name in names]
+        for df, path in zip(make(), new, strict=True):
             df.write.parquet(path)
-        found = [spark.read.parquet(path) for path in paths]
-        entry = spark.range(1).select(F.current_timestamp().alias("made"), F.array(*map(F.lit, paths)).alias("paths"))
+        found = [spark.read.parquet(path) for path in new]
+        entry = spark.range(1).select(F.current_timestamp().alias("made"), F.array(*map(F.lit, new)).alias("paths"))
         entry.write.mode("append").parquet(_entry(spark, state, names))
     return found
 

@@ -52,6 +52,12 @@ def residual_bands(spark: SparkSession, base: str) -> DataFrame:
     return timeseries.residual_bands(decomposed_from_silver(Inputs(spark, base).silver))
 
 
+def match_surges_to_milestones(spark: SparkSession, base: str) -> DataFrame:
+    """Every price surge of a ward with the event milestones the ward saw in the three years before."""
+    inp = Inputs(spark, base)
+    return timeseries.match_surges(timeseries.residual_bands(decomposed_from_silver(inp.silver)), inp.milestones)
+
+
 def residual_extremes(spark: SparkSession, base: str) -> DataFrame:
     """The three highest and three lowest residual quarters of each series."""
     return timeseries.residual_extremes(decomposed_from_silver(Inputs(spark, base).silver))

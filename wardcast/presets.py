@@ -88,6 +88,23 @@ RESIDENT_COUNTS = (
     "include_foreign_household_counts",
 )
 
+# Headers of the published lodging list and of an event calendar, with our column names and types.
+LODGING_HEADERS = {
+    "業種": ("industry", "string"),
+    "施設名称": ("facility_name", "string"),
+    "施設所在地": ("facility_location", "string"),
+    "緯度": ("latitude", "double"),
+    "経度": ("longitude", "double"),
+}
+CALENDAR_HEADERS = {
+    "municipality": ("municipality", "string"),
+    "event_type": ("event_type", "string"),
+    "year": ("year", "bigint"),
+    "detail": ("detail", "string"),
+}
+# What follows the program in the name of a calendar file.
+CALENDAR_SUFFIX = "_event_time_series.csv"
+
 # Guest workbook sheet, and the column of the year total.
 GUEST_SHEET = "第3表(年計)"
 GUEST_TOTAL_COLUMN = 13
