@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardcast import presets
 from wardcast.operators import forecast
 from wardcast.plans import forecast as plans
-from wardcast.plans.inputs import Inputs
+from wardcast.plans.inputs import TABLES, Inputs
 
 
 @pytest.fixture(scope="module")
@@ -30,6 +30,46 @@ def test_scenario_draws_future_periods_and_freezes_covariates(spark, data_dir, r
     assert a.exceptAll(b).count() == 0
 
 
+def test_later_prices_do_not_reach_the_forecast_of_known_years(spark, data_dir, tmp_path):
+    folder = os.path.join(data_dir, "sf0.001")
+    for name in TABLES:
+        table = spark.read.parquet(f"{folder}/{name}.parquet")
+        if name == "deals":  # other prices after 2022, made up for the test
+            later = F.col("transaction_period") >= "2023"
+            table = table.withColumn("transaction_price", F.when(later, F.concat("transaction_price", F.lit("0"))).otherwise(F.col("transaction_price")))
+        table.write.parquet(str(tmp_path / name))
+    given, changed = (plans.backtest_ward_forecast(spark, base).toPandas().set_index(["municipality", "year"]).sort_index() for base in (folder, str(tmp_path)))
+    assert len(given) and {y for _, y in given.index} == {2023, 2024, 2025}
+    assert given["predicted_median"].equals(changed["predicted_median"]) and given["carried_median"].equals(changed["carried_median"])
+    assert changed["actual_median"].dropna().to_numpy() == pytest.approx(10 * given["actual_median"].dropna().to_numpy())
+    error = abs(given["predicted_median"] - given["actual_median"]) / given["actual_median"]
+    assert given["predicted_error"].dropna().to_numpy() == pytest.approx(error.dropna().to_numpy())
+
+
+def test_changes_of_all_terms_explain_the_change_of_the_forecast(spark, data_dir, run):
+    changes = plans.explain_forecast_change(spark, os.path.join(data_dir, "sf0.001")).toPandas()
+    assert set(changes.groupby("id").size()) == {len(presets.MODEL_FEATURES) + 1}
+    equal = changes["value_2025"].fillna("") == changes["value_2026"].fillna("")
+    assert (changes.loc[equal, "change"] == 0).all() and equal.any() and not equal.all()
+    wide = forecast.predictions_wide(run.forecasts, [2025, 2026]).toPandas().set_index("id").sort_index()
+    sums = changes.groupby("id")[["contribution_2025", "contribution_2026"]].sum().sort_index()
+    assert sums.to_numpy() == pytest.approx(wide[["pred_2025", "pred_2026"]].to_numpy())
+
+
+def test_conditions_of_the_wards_add_up_to_the_city(spark, data_dir, run):
+    found = plans.screen_property_conditions(spark, os.path.join(data_dir, "sf0.001")).toPandas()
+    city = found[found["municipality"] == presets.CITY_LABEL].set_index(["attribute_type", "attribute_value"])["n_properties"]
+    wards = found[found["municipality"] != presets.CITY_LABEL].groupby(["attribute_type", "attribute_value"])["n_properties"].sum()
+    assert wards.sort_index().equals(city.sort_index()) and set(found["attribute_type"]) == set(plans.SCREENED)
+    # One ward and layout by hand, and the ward's median over all its properties.
+    wide = forecast.predictions_wide(run.forecasts, [2025, 2030]).join(run.scenario.select("id", "layout"), "id").toPandas()
+    wide["index"] = wide["pred_2030"] / wide["pred_2025"] * 100
+    ward = wide[wide["municipality"] == presets.HOST_WARD]
+    row = found[(found["municipality"] == presets.HOST_WARD) & (found["attribute_value"] == "３ＬＤＫ")].iloc[0]
+    median = ward[ward["layout"] == "３ＬＤＫ"]["index"].median()
+    assert row["index_2030"] == pytest.approx(median) and row["lift"] == pytest.approx(median - ward["index"].median())
+
+
 def test_recursive_forecast_laws(spark, run):
     preds = run.predictions.persist()
     per_id = preds.groupBy("id").count()
