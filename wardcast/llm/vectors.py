@@ -107,26 +107,37 @@ def _unit(vectors: pd.Series) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def made_up_neighbours(vectors: np.ndarray, cosine: float) -> np.ndarray:
+    """For each unit vector another one at exactly the given cosine, in a random direction."""
+    if vectors.shape[1] == 1:
+        return vectors
+    away = np.random.default_rng(7).normal(size=vectors.shape)
+    away -= (away * vectors).sum(axis=1, keepdims=True) * vectors
+    away /= np.linalg.norm(away, axis=1, keepdims=True)
+    return cosine * vectors + np.sqrt(1 - cosine**2) * away
+
+
 def search(graph: Graph, queries: np.ndarray, least: float, recall: float = 0.98, audited: int = 256, own: bool = False) -> list[list[int]]:
     """For each query vector, the nodes of a graph with at least the given cosine.
 
-    Up to `audited` queries are also compared with every vector of the graph. The beam is
-    doubled until it finds at least the share `recall` of their links, and of their nearest
-    nodes, which every query has; then it serves all queries. If no beam narrower than the graph
-    does, every query is compared with every vector. `own` says that the queries are the
-    graph's vectors in the same order: a query's match with itself is then no evidence.
+    Two audits set the beam. Up to `audited` queries are also compared with every vector of the
+    graph, and as many nodes get a made-up neighbour whose cosine is just over `least`, the hardest link there
+    is. The beam is doubled until it finds at least the share `recall` of both kinds of links; then it
+    serves all queries. If no beam narrower than the graph does, every query is compared with every
+    vector. `own` says that the queries are the graph's vectors in the same order: a query's match
+    with itself is then no evidence.
     """
     sample = np.linspace(0, len(queries) - 1, min(audited, len(queries))).astype(int)
-    cosines = queries[sample] @ graph.vectors.T
+    links = queries[sample] @ graph.vectors.T >= least
     if own:
-        cosines[np.arange(len(sample)), sample] = -2
-    nearest, links = cosines.argmax(axis=1), cosines >= least
+        links[np.arange(len(sample)), sample] = False
+    nodes = np.linspace(0, len(graph.vectors) - 1, min(audited, len(graph.vectors))).astype(int)
+    beside = made_up_neighbours(graph.vectors[nodes], least + (1 - least) / 64)
 
     def enough(beam: int) -> bool:
-        found = [[n for _, n in graph.near(queries[i], least, beam)] for i in sample]
-        hits = sum(n in f for n, f in zip(nearest.tolist(), found, strict=True))
-        linked = sum(row[f].sum() for row, f in zip(links, found, strict=True))
-        return hits >= recall * len(sample) and linked >= recall * links.sum()
+        hits = sum(node in graph.within(q, least, beam) for node, q in zip(nodes.tolist(), beside, strict=True))
+        linked = sum(row[graph.within(queries[i], least, beam)].sum() for i, row in zip(sample, links, strict=True))
+        return hits >= recall * len(nodes) and linked >= recall * links.sum()
 
     beam = 16
     while not enough(beam):
