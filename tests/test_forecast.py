@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wardcast import presets
 from wardcast.operators import forecast
 from wardcast.plans import forecast as plans
+from wardcast.plans import jobs
 from wardcast.plans.inputs import TABLES, Inputs
 
 
@@ -117,6 +118,8 @@ def test_sweep_is_flat_where_recursion_moves(spark, data_dir, run):
     assert all(r["ward_consistent"] for r in agree.values())
     rec = {(r["year"]): r for r in forecast.prediction_agreement(run.predictions, "recursive", 2025, [2026, 2027]).collect()}
     assert all(r["n_ids"] == agree[y]["n_ids"] for y, r in rec.items())
+    # Without new lags only the year and the flags can move a price, and no year after 2025 has a bin of its own.
+    assert all(r["share_identical"] < agree[y]["share_identical"] for y, r in rec.items())
 
 
 def test_split_scoring_equals_direct_scoring(spark, data_dir, run):
@@ -129,3 +132,15 @@ def test_split_scoring_equals_direct_scoring(spark, data_dir, run):
     assert joined.count() == run.scenario.count()
     worst = joined.agg(F.max(F.abs(F.col("prediction") - F.col("d")) / F.greatest(F.abs(F.col("d")), F.lit(1.0)))).first()[0]
     assert worst < 1e-9
+
+
+def test_refit_reports_both_models_side_by_side(spark, data_dir, run, tmp_path):
+    base = os.path.join(data_dir, "sf0.001")
+    both = jobs.modelling_with_refit(spark, base, str(tmp_path)).toPandas().set_index(["model", "municipality", "year"])["rate_of_increase"]
+    given = forecast.price_index(run.forecasts).toPandas().set_index(["municipality", "year"])["rate_of_increase"]
+    assert both["fold3"].sort_index().to_numpy() == pytest.approx(given.sort_index().to_numpy(), nan_ok=True)
+    assert both["fold3"].index.sort_values().equals(both["refit"].index.sort_values())
+    assert (both.xs(2025, level="year") == 100).all() and not both["fold3"].sort_index().equals(both["refit"].sort_index())
+    assert spark.read.parquet(str(tmp_path / "backtest_metrics")).count() == 3
+    assert spark.read.parquet(str(tmp_path / "refitted_model_terms")).where("term = 'intercept'").count() == 1
+    assert spark.read.option("header", True).csv(str(tmp_path / "refitted_price_index_csv")).count() == len(both["refit"])

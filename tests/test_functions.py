@@ -3,7 +3,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from wardcast.functions import parsing
 from wardcast.operators.cleaning import clean_transactions, validate_raw_deals
@@ -106,4 +105,3 @@ def test_flags_never_null(spark):
     assert (r["area_no_max_limit_flag"], r["building_before_war_flag"], r["time_range_write_flag"],
             r["time_no_max_limit_flag"]) == (1, 0, 0, 0)
     assert r["transaction_quarter"] == 1 and r["transaction_year"] is None
-    assert F is not None
