@@ -114,6 +114,27 @@ def test_linked_vectors_equal_brute_force(spark):
         assert all(got[i] == (0, i, True) for i in range(402, 408)) and set(got) == set(group)
 
 
+def test_repeated_ids_and_vectors_of_two_lengths(spark):
+    rows = [(5, [1.0, 0.0], 0), (6, [0.99, 0.01], 0), (5, [0.0, 1.0], 1), (7, [0.01, 0.99], 1), (8, [1.0, 0.0, 0.0], 0), (2, [0.99, 0.01, 0.0], 0), (9, [1.0, 0.0], 0)]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int").repartition(2)
+    got = sorted((r["vec_id"], r["n_links"], r["component_id"]) for r in vectors.near_vectors(table).collect())
+    assert got == [(2, 1, 2), (5, 1, 5), (5, 2, 5), (6, 2, 5), (7, 1, 5), (8, 1, 2), (9, 2, 5)]
+    assert vectors.near_vectors(table.limit(0)).count() == 0
+
+
+def test_links_are_tallied():
+    rng = np.random.default_rng(2)
+    x, y = np.unique(np.sort(rng.integers(0, 60, (35, 2)), axis=1), axis=0).T
+    x, y, copies = x[x != y], y[x != y], rng.integers(1, 5, 60)
+    beside, root = vectors.tally(x, y, copies)
+    group = list(range(60))
+    for _ in range(60):
+        for a, b in zip(x, y, strict=True):
+            group[a] = group[b] = min(group[a], group[b])
+    assert root.tolist() == group
+    assert beside.tolist() == [sum(copies[b] for a, b in [*zip(x, y, strict=True), *zip(y, x, strict=True)] if a == n) for n in range(60)]
+
+
 @pytest.mark.parametrize("own", [False, True])
 def test_rare_links_that_no_audited_query_has_are_found(own):
     rng = np.random.default_rng(5)

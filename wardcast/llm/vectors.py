@@ -28,6 +28,19 @@ class Graph:
         for node, level in enumerate(levels.tolist()):
             self._insert(node, level, beam)
 
+    @classmethod
+    def of(cls, vectors: np.ndarray, near: list[list[list[int]]]) -> Graph:
+        """The graph whose `links` were kept beside its vectors."""
+        graph = cls.__new__(cls)
+        graph.vectors = vectors
+        graph.layers = [{n: at[layer] for n, at in enumerate(near) if len(at) > layer} for layer in range(max(map(len, near)))]
+        graph.entry = min(graph.layers[-1])
+        return graph
+
+    def links(self) -> list[list[list[int]]]:
+        """Every node's neighbours in each layer that it is in."""
+        return [[layer[node] for layer in self.layers if node in layer] for node in range(len(self.vectors))]
+
     def _descend(self, vector: np.ndarray, above: int) -> int:
         """The node nearest to a vector that greedy steps reach in the layers over `above`."""
         node = self.entry
@@ -117,7 +130,7 @@ def made_up_neighbours(vectors: np.ndarray, cosine: float) -> np.ndarray:
     return cosine * vectors + np.sqrt(1 - cosine**2) * away
 
 
-def search(graph: Graph, queries: np.ndarray, least: float, recall: float = 0.98, audited: int = 256, own: bool = False) -> list[list[int]]:
+def search(graph: Graph, queries: np.ndarray, least: float, recall: float = 0.98, audited: int = 256, own: bool = False) -> list[np.ndarray]:
     """For each query vector, the nodes of a graph with at least the given cosine.
 
     Two audits set the beam. Up to `audited` queries are also compared with every vector of the
@@ -143,8 +156,28 @@ def search(graph: Graph, queries: np.ndarray, least: float, recall: float = 0.98
     while not enough(beam):
         beam *= 2
         if beam >= len(graph.vectors):
-            return [np.flatnonzero(graph.vectors @ q >= least).tolist() for q in queries]
-    return [graph.within(q, least, beam) for q in queries]
+            return [np.flatnonzero(graph.vectors @ q >= least) for q in queries]
+    return [np.array(graph.within(q, least, beam), dtype=np.int32) for q in queries]
+
+
+def tally(x: np.ndarray, y: np.ndarray, copies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What links between the nodes x and y say of every node.
+
+    Returns the number of rows that the node's neighbours stand for, and the smallest node that links reach.
+    """
+    n = len(copies)
+    beside = np.bincount(x, copies[y], n) + np.bincount(y, copies[x], n)
+    root = np.arange(n)
+    while (apart := root[x] != root[y]).any():
+        x, y = x[apart], y[apart]
+        least = np.minimum(root[x], root[y])
+        new = root.copy()
+        np.minimum.at(new, root[x], least)
+        np.minimum.at(new, root[y], least)
+        while (new[new] != new).any():
+            new = new[new]
+        root = new
+    return beside.astype(np.int64), root
 
 
 def near_vectors(table: DataFrame, least: float = 0.93, shard: int = 8192) -> DataFrame:
@@ -155,10 +188,13 @@ def near_vectors(table: DataFrame, least: float = 0.93, shard: int = 8192) -> Da
     reach), kept (vec_id = component_id).
 
     Equal vectors of a label are one node with a count, so copies never form pairs. The nodes of
-    a label are dealt into shards of about `shard` vectors, each with a graph of its own, and
-    every vector is looked up in every shard of its label. Cosines are in double precision.
+    a label are dealt into shards of about `shard` vectors. Each shard's graph is built once, and
+    every vector is looked up in every shard of its label. A pair of shards passes on, for each node, how
+    many rows it is linked to and one node that its links reach, not the links. Cosines are in double precision.
+
     Vectors that are null, zero or empty, or have null or infinite components, link with
-    nothing, and so do rows without a label or vec_id. Vectors of one label must have one length.
+    nothing, and so do rows without a label or vec_id. Vectors of different lengths never link.
+    Rows that share a vec_id are judged each by its own vector.
     """
     vector = F.col("embedding")
     usable = F.coalesce(
@@ -168,31 +204,50 @@ def near_vectors(table: DataFrame, least: float = 0.93, shard: int = 8192) -> Da
     )
     rows = table.select(F.col("vec_id").cast("bigint"), "label", "embedding")
     nodes = rows.where(usable).groupBy("label", "embedding").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
-    nodes = stored(nodes, "vectors")
-    shards = nodes.groupBy("label").agg(F.ceil(F.count("*") / shard).cast("int").alias("shards"))
-    dealt = nodes.join(shards, "label").withColumn("shard", F.pmod(F.xxhash64("first"), "shards").cast("int"))
+    nodes = stored(nodes.select("*", F.size("embedding").alias("length"), F.monotonically_increasing_id().alias("node")), "vectors")
+    shards = nodes.groupBy("label", "length").agg(F.ceil(F.count("*") / shard).cast("int").alias("shards"))
+    dealt = nodes.join(shards, ["label", "length"]).withColumn("shard", F.pmod(F.xxhash64("embedding"), "shards").cast("int"))
+
+    def build(members: pd.DataFrame) -> pd.DataFrame:
+        members = members.sort_values(["first", "node"], ignore_index=True)
+        return members.assign(place=members.index, near=Graph(_unit(members["embedding"])).links())
+
+    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in dealt.schema)
+    built = dealt.groupBy("label", "length", "shard").applyInPandas(build, f"{kinds}, place int, near array<array<int>>")
+    built = stored(built, "vector-graphs")
     # Each pair of shards meets once, in a group of its own; the second one is the graph.
-    asking = dealt.select("label", "first", "embedding", F.col("shard").alias("a"), F.explode(F.sequence("shard", F.col("shards") - 1)).alias("b"))
-    asked = dealt.select("label", "first", "embedding", F.explode(F.sequence(F.lit(0), "shard")).alias("a"), F.col("shard").alias("b"))
-    asked = asked.toDF("graph_label", "first", "embedding", "graph_a", "graph_b")
+    shared = ["label", "length", "place", "node", "copies", "embedding"]
+    asking = built.select(*shared, F.col("shard").alias("a"), F.explode(F.sequence("shard", F.col("shards") - 1)).alias("b"))
+    asked = built.select(*shared, "near", F.explode(F.sequence(F.lit(0), "shard")).alias("a"), F.col("shard").alias("b"))
+    asked = asked.withColumnsRenamed({c: f"graph_{c}" for c in ("label", "length", "a", "b")})
 
     def look_up(queries: pd.DataFrame, stock: pd.DataFrame) -> pd.DataFrame:
         if queries.empty or stock.empty:
-            return pd.DataFrame({"x": [], "y": []}, dtype="int64")
-        stock, queries = stock.sort_values("first"), queries.sort_values("first")
-        own = bool(stock["first"].iloc[0] == queries["first"].iloc[0])  # shards have no vector in common
-        found = search(Graph(_unit(stock["embedding"])), _unit(queries["embedding"]), least, own=own)
-        x = np.repeat(queries["first"].to_numpy(), [len(f) for f in found])
-        y = stock["first"].to_numpy()[[n for f in found for n in f]] if len(x) else x
-        return pd.DataFrame({"x": x, "y": y})
-
-    links = asking.groupBy("label", "a", "b").cogroup(asked.groupBy("graph_label", "graph_a", "graph_b")).applyInPandas(look_up, "x bigint, y bigint")
-    links = stored(links.where("x != y").select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).distinct(), "vector-links")
-    both = links.union(links.select(F.col("y").alias("x"), F.col("x").alias("y")))
-    beside = both.join(nodes.select(F.col("first").alias("y"), "copies"), "y").groupBy(F.col("x").alias("first")).agg(F.sum("copies").alias("beside"))
-    reached = connected_components(links).withColumnRenamed("node", "first")
-    named = nodes.join(beside, "first", "left").join(reached, "first", "left")
-    named = named.select("label", "embedding", (F.col("copies") - 1 + F.coalesce("beside", F.lit(0))).alias("n_links"), F.coalesce("component", "first").alias("component_id"))
+            return pd.DataFrame({"node": [], "beside": [], "reached": []}, dtype="int64")
+        own = queries["a"].iloc[0] == queries["b"].iloc[0]
+        stock, queries = stock.sort_values("place"), queries.sort_values("place")
+        graph = Graph.of(_unit(stock["embedding"]), [[layer.tolist() for layer in at] for at in stock["near"]])
+        found = search(graph, _unit(queries["embedding"]), least, own=own)
+        x, y = np.repeat(np.arange(len(found)), [len(f) for f in found]), np.concatenate(found).astype(np.int64)
+        if own:  # one of two neighbours may find the other without being found
+            x, y = np.divmod(np.unique(np.minimum(x, y) * len(stock) + np.maximum(x, y)), len(stock))
+            x, y, members = x[x != y], y[x != y], stock
+        else:
+            y, members = y + len(queries), pd.concat([queries, stock])
+        beside, root = tally(x, y, members["copies"].to_numpy())
+        node = members["node"].to_numpy()
+        return pd.DataFrame({"node": node, "beside": beside, "reached": node[root]})[beside > 0]
+
+    found = asking.groupBy("label", "length", "a", "b").cogroup(asked.groupBy("graph_label", "graph_length", "graph_a", "graph_b"))
+    links = stored(found.applyInPandas(look_up, "node bigint, beside bigint, reached bigint"), "vector-links")
+    beside = links.groupBy("node").agg(F.sum("beside").alias("beside"))
+    # Nodes are numbered in no order, so each component looks for its smallest vec_id.
+    reached = connected_components(links.select("node", "reached"))
+    reached = reached.union(reached.select("component", "component").distinct()).join(nodes.select("node", "first"), "node")
+    smallest = reached.groupBy("component").agg(F.min("first").alias("component_id"))
+    reached = reached.join(smallest, "component").select("node", "component_id")
+    named = nodes.join(beside, "node", "left").join(reached, "node", "left")
+    named = named.select("label", "embedding", (F.col("copies") - 1 + F.coalesce("beside", F.lit(0))).alias("n_links"), F.coalesce("component_id", "first").alias("component_id"))
     kept = rows.where(usable).join(named, ["label", "embedding"]).select("vec_id", "n_links", "component_id")
     alone = rows.where(~usable).select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"))
     return kept.union(alone).withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)))
