@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from wardcast.session import run_path
 
@@ -32,6 +32,22 @@ def broadcast_up_to(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
+def hashed_sample(rows: DataFrame, group: str, most: int, *key: str) -> DataFrame:
+    """At most `most` rows of each value of the column `group`, which must have few: those whose hashed `key` is smallest.
+
+    A filter on the hash comes first and leaves about three times as many rows, so little is
+    sorted however large the table is. Rows that repeat a key can leave fewer than `most`.
+    """
+    sizes = {r[group]: r["n"] for r in rows.groupBy(group).agg(F.count("*").alias("n")).collect() if r[group] is not None}
+    if not sizes:
+        return rows.limit(0)
+    shares = {value: (3 * most + 100) / n for value, n in sizes.items()}
+    at, place = F.pmod(F.xxhash64(*key), F.lit(1 << 40)) / (1 << 40), Window.partitionBy(group).orderBy("_at", *key)
+    share = F.create_map(*(F.lit(x) for pair in shares.items() for x in pair))[F.col(group)]
+    few = rows.where(at < max(shares.values())).where(at < share).withColumn("_at", at)
+    return few.withColumn("_place", F.row_number().over(place)).where(F.col("_place") <= most).select(*rows.columns)
+
+
 def text_key(text: str = "text") -> Column:
     """Tells apart rows that repeat an id with another text (null and empty are alike)."""
     return F.xxhash64(F.coalesce(F.col(text), F.lit("")))

@@ -2,11 +2,13 @@
 
 A word can be cut into pieces of a fixed vocabulary in many ways. Its probability in a
 language is the sum over all cuts of the product of the pieces' probabilities there. The
-sum runs from left to right over the word's characters, for many words at a time.
+sum runs from left to right over the word's characters, for many words of one length at a time.
+Long words, such as whole sentences of a script without spaces, are summed one by one.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,13 +16,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 from sentencepiece import SentencePieceProcessor
 
-from wardcast.llm.common import add_columns
+from wardcast.llm.common import add_columns, hashed_sample
 
 UNKNOWN = "und"
-#: Longer pieces are not used; longer words are scored in stretches of this many characters.
-MAX_PIECE, MAX_WORD = 8, 40
+#: Words over this length are summed in logarithms, `STRETCH` characters at a time.
+LONG, STRETCH = 40, 1 << 16
 SLOTS = 1 << 22
-REMEMBERED = 1 << 20
+#: Characters of the words whose scores a task remembers.
+REMEMBERED = 1 << 23
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -44,11 +47,12 @@ class Pieces:
     def __init__(self, vocabulary_file: str) -> None:
         model = SentencePieceProcessor(model_file=vocabulary_file)
         texts = {model.id_to_piece(i) for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_byte(i) or model.is_unknown(i))}
-        self.texts = ["", *sorted(t for t in texts if 0 < len(t) <= MAX_PIECE)]
+        self.texts = ["", *sorted(t for t in texts if t)]
+        self.longest = max(map(len, self.texts))
         self.number = np.zeros(SLOTS, dtype=np.int32)
         self.hash = np.zeros(len(self.texts), dtype=np.uint64)
         self.overflow: dict[int, int] = {}
-        for size in range(1, MAX_PIECE + 1):
+        for size in range(1, self.longest + 1):
             ids = [i for i, t in enumerate(self.texts) if len(t) == size]
             if ids:
                 hashes = _hashes(_codes([self.texts[i] for i in ids], size), size)[-1][:, 0]
@@ -62,7 +66,7 @@ class Pieces:
     def find(self, codes: np.ndarray) -> list[np.ndarray]:
         """For each length from 1 on, the number of the piece at every start, 0 if there is none."""
         out = []
-        for h in _hashes(codes, min(MAX_PIECE, codes.shape[1])):
+        for h in _hashes(codes, min(self.longest, codes.shape[1])):
             found = self.number[h >> np.uint64(42)]
             missed = (found != 0) & (self.hash[found] != h)
             if missed.any():
@@ -77,6 +81,8 @@ def _codes(words: list[str], length: int) -> np.ndarray:
 
 def _by_length(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Places and character codes of the words of each length, at most 20,000 at a time."""
+    if not words:
+        return
     lengths = np.array([len(w) for w in words])
     order = np.argsort(lengths, kind="stable")
     for group in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1):
@@ -105,12 +111,60 @@ def _sums(pieces: Pieces, codes: np.ndarray, prob: np.ndarray) -> tuple[list[np.
     return begin, found
 
 
+def _cuts(pieces: Pieces, word: str) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Where pieces start and end in a long word, and their numbers, ordered by end, a stretch at a time."""
+    for at in range(0, len(word), STRETCH):
+        first = max(0, at - pieces.longest)
+        part = word[first : at + STRETCH]
+        start, end, number = [], [], []
+        for size, found in enumerate(pieces.find(_codes([part], len(part))), 1):
+            places = np.arange(len(part)) if size == 1 else np.flatnonzero(found[0])
+            places = places[places + size > at - first]
+            start.append(places + first)
+            end.append(places + first + size)
+            number.append(found[0][places])
+        order = np.argsort(np.concatenate(end), kind="stable")
+        yield np.concatenate(start)[order], np.concatenate(end)[order], np.concatenate(number)[order]
+
+
+def _long_sum(pieces: Pieces, word: str, log_prob: np.ndarray) -> np.ndarray:
+    """Log-probability of a long word in each language; only the last sums are kept."""
+    sums, base = np.zeros((1, log_prob.shape[1])), 0
+    for start, end, number in _cuts(pieces, word):
+        kept = sums[-pieces.longest :]
+        base += len(sums) - len(kept)
+        sums = np.concatenate([kept, np.full((int(end[-1]) - base + 1 - len(kept), kept.shape[1]), -np.inf)])
+        for a, b, p in zip((start - base).tolist(), (end - base).tolist(), log_prob[number], strict=True):
+            np.logaddexp(sums[b], sums[a] + p, out=sums[b])
+    return sums[-1]
+
+
+def _long_uses(pieces: Pieces, word: str, log_prob: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of the pieces in a long word and how often each is expected to be used, in one language."""
+    start, end, number = (np.concatenate(part) for part in zip(*_cuts(pieces, word), strict=True))
+    begin, rest = [-math.inf] * (len(word) + 1), [-math.inf] * (len(word) + 1)
+    begin[0] = rest[-1] = 0.0
+    steps = list(zip(start.tolist(), end.tolist(), log_prob[number].tolist(), strict=True))
+    for a, b, p in steps:
+        begin[b] = _log_add(begin[b], begin[a] + p)
+    for a, b, p in sorted(steps, key=lambda step: -step[0]):
+        rest[a] = _log_add(rest[a], rest[b] + p)
+    return number, np.exp(np.array(begin)[start] + log_prob[number] + np.array(rest)[end] - begin[-1])
+
+
+def _log_add(x: float, y: float) -> float:
+    low, high = (x, y) if x < y else (y, x)
+    return high + math.log1p(math.exp(low - high))
+
+
 def log_likelihood(pieces: Pieces, words: list[str], log_prob: np.ndarray) -> np.ndarray:
     """Log-probability of each word in each language, all segmentations summed."""
     prob, out = np.exp(log_prob), np.zeros((len(words), log_prob.shape[1]))
-    if words:
-        for rows, codes in _by_length(words):
-            out[rows] = np.log(_sums(pieces, codes, prob)[0][-1]) - codes.shape[1] * np.log(1e3)
+    short = np.array([i for i, w in enumerate(words) if len(w) <= LONG], dtype=int)
+    for i in set(range(len(words))).difference(short.tolist()):
+        out[i] = _long_sum(pieces, words[i], log_prob)
+    for rows, codes in _by_length([words[i] for i in short]):
+        out[short[rows]] = np.log(_sums(pieces, codes, prob)[0][-1]) - codes.shape[1] * np.log(1e3)
     return out
 
 
@@ -121,8 +175,13 @@ def fit(pieces: Pieces, words: list[str], counts: np.ndarray, rounds: int = 3) -
     segmentations under the old ones, plus a little for unused pieces.
     """
     log_prob = np.full((len(pieces.texts), 1), -np.log(len(pieces.texts)))
+    long = [(w, n) for w, n in zip(words, counts, strict=True) if len(w) > LONG]
+    counts, words = counts[[len(w) <= LONG for w in words]], [w for w in words if len(w) <= LONG]
     for _ in range(rounds):
         prob, uses = np.exp(log_prob), np.full(len(pieces.texts), 0.01)
+        for word, n in long:
+            number, used = _long_uses(pieces, word, log_prob[:, 0])
+            uses += np.bincount(number, used * n, len(uses))
         for rows, codes in _by_length(words):
             begin, found = _sums(pieces, codes, prob)
             n, weight = codes.shape[1], counts[rows] / begin[-1][:, 0]
@@ -143,28 +202,18 @@ def fit(pieces: Pieces, words: list[str], counts: np.ndarray, rounds: int = 3) -
 
 def words_of(text: str) -> list[str]:
     """Words in lower case, each after the mark that begins a word in the vocabulary."""
-    words = ["▁" + w for w in text.lower().split()]
-    if any(len(w) > MAX_WORD for w in words):
-        words = [w[i : i + MAX_WORD] for w in words for i in range(0, len(w), MAX_WORD)]
-    return words
+    return ["▁" + w for w in text.lower().split()]
 
 
 def train(docs: DataFrame, vocabulary_file: str, per_language: int = 400) -> tuple[list[str], np.ndarray]:
     """Learn a model for each language: their names and the pieces' log-probabilities.
 
     `docs` needs doc_id, text and lang. For each value of lang, at most `per_language` texts are
-    used: those whose hashed doc_id is smallest. Rows without text or lang are left out. Their
+    used: those whose hashed doc_id and text are smallest. Rows without text or lang are left out. Their
     words are counted by Spark, and each language is fitted in a task of its own, whose input
     is bounded by the sample.
     """
-    rows = docs.where("text is not null and lang is not null")
-    languages = sorted(r[0] for r in rows.select("lang").distinct().collect())
-    picked = None
-    for language in languages:
-        ids = rows.where(F.col("lang") == language).select("doc_id", "lang").orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_language)
-        picked = ids if picked is None else picked.union(ids)
-    if picked is None:
-        return [], np.zeros((0, 0))
+    sample = hashed_sample(docs.where("text is not null and lang is not null").select("doc_id", "lang", "text"), "lang", per_language, "doc_id", "text")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -176,11 +225,10 @@ def train(docs: DataFrame, vocabulary_file: str, per_language: int = 400) -> tup
         log_prob = fit(Pieces(vocabulary_file), table["word"].tolist(), table["n"].to_numpy(dtype=float))
         return pd.DataFrame({"lang": [key[0]], "log_prob": [log_prob]})
 
-    sample = rows.select("doc_id", "lang", "text").join(F.broadcast(picked.distinct()), ["doc_id", "lang"])
     counted = sample.select("lang", "text").mapInPandas(count, "lang string, word string, n bigint").groupBy("lang", "word").agg(F.sum("n").alias("n"))
     models = {r["lang"]: r["log_prob"] for r in counted.groupBy("lang").applyInPandas(learn, "lang string, log_prob array<double>").collect()}
     names = sorted(models)
-    return names, np.array([models[n] for n in names]).T
+    return names, np.array([models[n] for n in names]).T if names else np.zeros((0, 0))
 
 
 def _predicted(docs: DataFrame, names: list[str], log_prob: np.ndarray, vocabulary_file: str) -> DataFrame:
@@ -188,14 +236,15 @@ def _predicted(docs: DataFrame, names: list[str], log_prob: np.ndarray, vocabula
     shared = docs.sparkSession.sparkContext.broadcast(log_prob)
 
     def make():
-        pieces, known, scores = Pieces(vocabulary_file), {}, np.zeros((0, len(names)))
+        pieces, known, held, scores = Pieces(vocabulary_file), {}, 0, np.zeros((0, len(names)))
 
         def predict(texts: list[str | None]) -> list[list]:
-            nonlocal known, scores
+            nonlocal known, held, scores
             split = [words_of(t) if t else [] for t in texts]
-            if len(known) > REMEMBERED:
-                known, scores = {}, scores[:0]
+            if held > REMEMBERED:
+                known, held, scores = {}, 0, scores[:0]
             new = [w for w in set().union(*split) if w not in known]
+            held += sum(map(len, new))
             known.update(zip(new, range(len(known), len(known) + len(new)), strict=True))
             scores = np.concatenate([scores, log_likelihood(pieces, new, shared.value)])
             best, sure = [], []
