@@ -5,6 +5,7 @@ import os
 import random
 import re
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pytest
@@ -147,13 +148,26 @@ def test_secrets_on_made_up_credentials(spark):
              "AKIAABCDEFGHIJKLMN AKIA123", "0123456789abcdef 0123", "plain words only", "key Zx9Qk2Lp7Vt4Rw8Yb3Nm6 here", "a_rather_long_identifier"]
     rng = random.Random(2)
     keys = ["".join(rng.choice(secrets.ALPHABET[:62]) for _ in range(32)) for _ in range(300)]
-    ratio = secrets.train(keys, ["configuration_of_the_session", "plain_identifier", "another-ordinary-name"] * 50)
+    ratio = secrets.ratios(secrets.pair_counts(keys), secrets.pair_counts(["configuration_of_the_session", "plain_identifier", "another-ordinary-name"] * 50))
     got = {r["doc_id"]: (r["n_assign"], r["n_access"], r["n_hex"], r["spans"]) for r in secrets.scan_secrets(table(spark, texts), ratio).collect()}
     assert got[0] == got[1] == got[2] == got[8] == got[10] == (0, 0, 0, "")
     assert got[3] == (1, 0, 0, "assign:2:25") and got[4] == (1, 0, 0, "assign:0:25") and got[5] == (0, 0, 0, "")
     assert got[6] == (0, 1, 0, "access:0:18") and got[7] == (0, 0, 1, "hex:0:16") and got[9] == (0, 0, 0, "random:4:25")
 
 
+def test_numbers_are_not_random(spark, data_dir):
+    # The numbers and keys are made up for this test.
+    rng = random.Random(6)
+    docs = spark.read.parquet(os.path.join(data_dir, "sf0.001", "documents.parquet"))
+    ratio = secrets.train(docs)
+    assert np.array_equal(ratio, secrets.train(docs.repartition(5)))
+    plain = ["user_1234567890123456", "0800-1234-5678-9000", "order/2023/11/0000123456"]
+    random_ones = ["".join(rng.choice(secrets.ALPHABET[:62]) for _ in range(24)) for _ in range(100)]
+    found = [bool(secrets.random_spans(t, ratio, 0.5, [])) for t in plain + random_ones]
+    assert found[:3] == [False] * 3 and sum(found[3:]) >= 95
+    assert secrets.train(docs.limit(0)).shape == ratio.shape
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -167,14 +181,30 @@ def test_segmentations_are_summed(vocabulary):
     def total(word, k):
         if not word:
             return 1.0
-        heads = [(number.get(word[:n]), word[n:]) for n in range(1, min(language.MAX_PIECE, len(word)) + 1)]
+        heads = [(number.get(word[:n]), word[n:]) for n in range(1, len(word) + 1)]
         return sum(np.exp(log_prob[0 if i is None else i, k]) * total(rest, k) for n, (i, rest) in enumerate(heads) if i is not None or n == 0)
 
-    words = ["▁the", "▁", "▁straße", "▁☃then", "▁internation"]
+    total = cache(total)
+    longest = max(pieces.texts, key=len)
+    assert len(longest) > 8
+    words = ["▁the", "▁", "▁straße", "▁☃then", "▁internation", longest, "▁internationalisation☃straße" * 3]
     want = np.log([[total(w, k) for k in range(2)] for w in words])
     assert np.allclose(language.log_likelihood(pieces, words, log_prob), want)
 
 
+def test_long_words_are_summed_like_short_ones(vocabulary, monkeypatch):
+    pieces = language.Pieces(vocabulary)
+    words, counts = ["▁internationalisation☃", "▁the", "▁straßenbahnhaltestelle"], np.array([2.0, 5.0, 1.0])
+    learned = language.fit(pieces, words, counts)
+    monkeypatch.setattr(language, "LONG", 0)
+    monkeypatch.setattr(language, "STRETCH", 5)
+    assert np.allclose(language.fit(pieces, words, counts), learned)
+    log_prob = learned[:, None]
+    one_by_one = language.log_likelihood(pieces, words, log_prob)
+    monkeypatch.setattr(language, "LONG", 40)
+    assert np.allclose(language.log_likelihood(pieces, words, log_prob), one_by_one)
+
+
 def test_languages_of_held_out_documents(spark, data_dir, vocabulary):
     docs = spark.read.parquet(os.path.join(data_dir, "sf0.001", "documents.parquet"))
     names, log_prob = language.train(docs.where(~language.held_out()), vocabulary)

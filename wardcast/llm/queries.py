@@ -64,7 +64,7 @@ def document_language(spark: SparkSession, folder: str) -> DataFrame:
 def leaked_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in every document: matches of fixed patterns, and strings that look random."""
     docs = _table(spark, folder, "documents")
-    found = secrets.scan_secrets(docs, secrets.train(*secrets.labelled_tokens(docs)))
+    found = secrets.scan_secrets(docs, secrets.train(docs))
     return found.select("doc_id", "n_assign", "n_access", "n_hex", F.sha2("fixed", 256).alias("base_sha256"), "spans")
 
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-from wardcast.llm.common import add_columns
+from wardcast.llm.common import add_columns, hashed_sample
 
 #: Kinds in the order in which they are listed at equal places.
 KINDS = ("assign", "access", "hex", "random")
@@ -16,10 +18,16 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 TOKEN = re.compile(r"[A-Za-z0-9+/_-]{16,}")
+#: Identifiers and words of eight characters or more, and anything of two or more with a digit.
+ORDINARY = re.compile(r"[A-Za-z0-9+/_-]{8,}|[A-Za-z+/_-]*[0-9][A-Za-z0-9+/_-]+")
 
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
 CODE = np.zeros(256, dtype=np.int64)
 CODE[np.frombuffer(ALPHABET.encode(), dtype=np.uint8)] = np.arange(len(ALPHABET))
+#: Spreads a count evenly over the digits, and over the signs.
+ALIKE = np.eye(len(ALPHABET))
+for alike in (slice(52, 62), slice(62, 66)):
+    ALIKE[alike, alike] = 1 / (alike.stop - alike.start)
 
 
 def fixed_spans(text: str) -> list[tuple[int, int, str]]:
@@ -30,40 +38,60 @@ def fixed_spans(text: str) -> list[tuple[int, int, str]]:
     return found
 
 
-def _transitions(tokens: list[str]) -> np.ndarray:
+def pair_counts(tokens: Iterable[str]) -> np.ndarray:
+    """How often each character follows each other one in the tokens."""
+    counts = np.zeros(len(ALPHABET) ** 2, dtype=np.int64)
+    for token in tokens:
+        codes = CODE[np.frombuffer(token.encode(), dtype=np.uint8)]
+        counts += np.bincount(codes[:-1] * len(ALPHABET) + codes[1:], minlength=len(counts))
+    return counts.reshape(len(ALPHABET), -1)
+
+
+def _transitions(counts: np.ndarray) -> np.ndarray:
     """Log-probabilities of a character given the one before.
 
-    Rare pairs lean on how frequent the second character is, and no character is rarer than 1 in 500.
+    Any digit stands for every other, and so does any sign: a number or date never seen is as likely
+    as one that was. Rare pairs lean on how frequent the second character is, and no character is
+    rarer than 1 in 500.
     """
-    counts = np.zeros((len(ALPHABET), len(ALPHABET)))
-    for token in tokens:
-        codes = CODE[np.frombuffer(token.encode(), dtype=np.uint8)]
-        np.add.at(counts, (codes[:-1], codes[1:]), 1)
+    counts = ALIKE @ counts @ ALIKE
     floor = len(ALPHABET) / 500
     single = (1 - floor) * counts.sum(axis=0) / max(1, counts.sum()) + floor / len(ALPHABET)
     return np.log((counts + 5 * single) / (counts.sum(axis=1, keepdims=True) + 5))
 
 
-def train(random: list[str], ordinary: list[str]) -> np.ndarray:
+def ratios(random: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
     """Log-likelihood ratio of each pair of neighbouring characters, random over ordinary."""
     return _transitions(random) - _transitions(ordinary)
 
 
-def labelled_tokens(docs: DataFrame, max_documents: int = 2000) -> tuple[list[str], list[str]]:
-    """Random strings and ordinary identifiers from at most `max_documents` texts of each class.
+def train(docs: DataFrame, max_documents: int = 2000) -> np.ndarray:
+    """Learn how random strings differ from ordinary ones, from at most `max_documents` texts of each class.
 
-    The classes are texts with and without a match of a fixed pattern for keys. The texts are
-    those whose hash is smallest, so the choice does not depend on order or partitioning. From
-    each, up to 50 strings are taken: found keys as random ones, other long tokens as ordinary.
+    The classes are texts with and without a match of a fixed pattern. The texts are those whose
+    hash is smallest, so the choice does not depend on order or partitioning. The keys found in the
+    first class are the random strings; words, identifiers, dates and numbers of the second are the
+    ordinary ones. Executors count pairs of characters, so only a table of these leaves them.
     """
-    keyed = F.col("text").rlike(f"{ACCESS.pattern}|{HEX.pattern}")
-    keys = F.regexp_extract_all("text", F.lit(f"({ACCESS.pattern}|{HEX.pattern})"), F.lit(1))
-    others = F.filter(F.regexp_extract_all("text", F.lit(r"([A-Za-z_-]{8,})"), F.lit(1)), lambda t: ~t.rlike("^[A-Z0-9]{18,}$"))
-    out = []
-    for rows, tokens in ((docs.where(keyed), keys), (docs.where(~keyed), others)):
-        picked = rows.select(F.xxhash64("text").alias("h"), F.slice(tokens, 1, 50).alias("tokens")).orderBy("h", "tokens").limit(max_documents)
-        out.append([t[:200] for r in picked.collect() for t in r["tokens"]])
-    return out[0], out[1]
+    keyed = F.col("text").rlike(f"{ACCESS.pattern}|{HEX.pattern}|(?i:{ASSIGN.pattern})")
+    sample = hashed_sample(docs.where("text is not null").select("text", keyed.alias("keyed")), "keyed", max_documents, "text")
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((2, len(ALPHABET), len(ALPHABET)), dtype=np.int64)
+        for batch in batches:
+            for text, has_key in zip(batch["text"], batch["keyed"], strict=True):
+                if has_key:
+                    total[1] += pair_counts(m.group() for kind in (ACCESS, HEX) for m in kind.finditer(text))
+                else:
+                    total[0] += pair_counts(ORDINARY.findall(text))
+        pair = np.flatnonzero(total)
+        yield pd.DataFrame({"pair": pair, "n": total.ravel()[pair]})
+
+    counts = np.zeros(2 * len(ALPHABET) ** 2)
+    for pair, n in sample.mapInPandas(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n")).collect():
+        counts[pair] = n
+    ordinary, random = counts.reshape(2, len(ALPHABET), -1)
+    return ratios(random, ordinary)
 
 
 def random_spans(text: str, ratio: np.ndarray, per_char: float, taken: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
