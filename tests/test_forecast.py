@@ -111,12 +111,18 @@ def test_index_base_year_is_100(spark, run):
     assert sorted(r["position"] for r in ranked) == list(range(1, len(ranked) + 1))
 
 
+def test_agreement_counts_equal_predictions(spark):
+    rows = [("a", [(2025, 1.0), (2026, 1.0), (2027, 2.0)]), ("b", [(2025, 5.0), (2026, 6.0), (2027, None)]), ("c", [(2026, 7.0)]), ("d", [(2025, 3.0), (2026, 3.0), (2027, 3.0)])]
+    forecasts = spark.createDataFrame(rows, "id string, forecasts array<struct<year: bigint, prediction: double>>")
+    got = {r["year"]: (r["n_ids"], r["share_identical"]) for r in forecast.prediction_agreement(forecasts, "made up", 2025, [2026, 2027]).collect()}
+    assert got == {2026: (3, pytest.approx(2 / 3)), 2027: (2, 0.5)}
+
+
 def test_sweep_is_flat_where_recursion_moves(spark, data_dir, run):
     inp = Inputs(spark, os.path.join(data_dir, "sf0.001"))
-    sweep = forecast.scenario_sweep(run.scenario, run.model, inp.milestones, plans.FORECAST_YEARS)
+    sweep = forecast.sweep_by_property(run.scenario, run.model, inp.milestones, plans.FORECAST_YEARS)
     agree = {(r["year"]): r for r in forecast.prediction_agreement(sweep, "sweep", 2025, [2026, 2027]).collect()}
-    assert all(r["ward_consistent"] for r in agree.values())
-    rec = {(r["year"]): r for r in forecast.prediction_agreement(run.predictions, "recursive", 2025, [2026, 2027]).collect()}
+    rec = {(r["year"]): r for r in forecast.prediction_agreement(run.forecasts, "recursive", 2025, [2026, 2027]).collect()}
     assert all(r["n_ids"] == agree[y]["n_ids"] for y, r in rec.items())
     # Without new lags only the year and the flags can move a price, and no year after 2025 has a bin of its own.
     assert all(r["share_identical"] < agree[y]["share_identical"] for y, r in rec.items())

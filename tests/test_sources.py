@@ -35,6 +35,25 @@ def test_cp932_files_keep_marks_and_identical_lines(spark):
     assert second.count() == 2
 
 
+def test_large_deal_files_are_split(spark, tmp_path):
+    # Made-up transactions; ソ ends in the byte of a backslash.
+    header = ",".join(h for h, _ in DEAL_HEADERS)
+    lines = [f'"中古マンション等","ソ{i}","2,{i}"' + "," * (len(DEAL_HEADERS) - 3) for i in range(3000)]
+    path = tmp_path / "deals.csv"
+    path.write_bytes("\r\n".join([header, *lines, ""]).encode("cp932"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        deals = read_deal_files(spark, str(tmp_path))
+        names = deals.columns[1:3]
+        assert deals.rdd.getNumPartitions() > 3
+        assert {tuple(r) for r in deals.select(names).collect()} == {(f"ソ{i}", f"2,{i}") for i in range(3000)}
+        path.write_bytes("\r\n".join([header, lines[0].replace("2,0", "2\n0"), *lines[1:], ""]).encode("cp932"))
+        assert {tuple(r) for r in read_deal_files(spark, str(tmp_path)).select(names).collect()} == {("ソ0", "2\n0"), *((f"ソ{i}", f"2,{i}") for i in range(1, 3000))}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_resident_files_are_matched_by_header(spark):
     folder = tempfile.mkdtemp(prefix="residents-")
     # Made-up counts in three header variants: usual, short names with a trailing column, no total.

@@ -92,7 +92,12 @@ def _ward_year_scores(wards: DataFrame, model: AdditiveModel, moving: Sequence[s
 
 
 def scenario_sweep(scenario: DataFrame, model: AdditiveModel, milestones: DataFrame, years: Sequence[int]) -> DataFrame:
-    """Score every scenario row in each year with frozen lags and refreshed flags.
+    """Score every scenario row in each year with frozen lags and refreshed flags: one row per property and year."""
+    return yearly(sweep_by_property(scenario, model, milestones, years))
+
+
+def sweep_by_property(scenario: DataFrame, model: AdditiveModel, milestones: DataFrame, years: Sequence[int]) -> DataFrame:
+    """The sweep with one row per scenario row: id, municipality and `forecasts`, an array with every year's prediction.
 
     Only the year and the event flags change between years, and both depend on the ward
     alone, so the model's sum splits into a per-row part scored once and a per-ward,
@@ -102,11 +107,12 @@ def scenario_sweep(scenario: DataFrame, model: AdditiveModel, milestones: DataFr
     wards = scenario.select("municipality").distinct().coalesce(1).persist()
     small = ward_hint(wards, len(years))
     grid = wards.select("municipality", F.explode(F.array(*[F.lit(y).cast("long") for y in years])).alias("transaction_year"))
-    moving = _ward_year_scores(event_step_flags(grid, milestones), model, YEAR_TERMS).select(
-        F.col("municipality").alias("_w"), F.col("transaction_year").alias("year"), "_moving"
-    )
-    joined = static.join(small(moving), static["municipality"].eqNullSafe(F.col("_w")))
-    return joined.select("id", "municipality", "year", (F.col("_static") + F.col("_moving")).alias("prediction"))
+    moving = _ward_year_scores(event_step_flags(grid, milestones), model, YEAR_TERMS)
+    by_year = F.sort_array(F.collect_list(F.struct(F.col("transaction_year").alias("year"), "_moving")))
+    by_ward = moving.groupBy(F.col("municipality").alias("_w")).agg(by_year.alias("_years"))
+    joined = static.join(small(by_ward), static["municipality"].eqNullSafe(F.col("_w")))
+    forecasts = F.transform("_years", lambda y: F.struct(y["year"].alias("year"), (F.col("_static") + y["_moving"]).alias("prediction")))
+    return joined.select("id", "municipality", forecasts.alias("forecasts"))
 
 
 def recursive_forecast(
@@ -234,16 +240,17 @@ def lags_for_year(history: DataFrame, year: int, n_lags: int = 5) -> DataFrame:
     )
 
 
-def prediction_agreement(preds: DataFrame, source: str, base_year: int, years: Sequence[int]) -> DataFrame:
-    """Per later year: ids predicted in both years, the share predicted identically, and ward agreement."""
-    base = preds.where(F.col("year") == base_year).select("id", F.col("municipality").alias("_w0"), F.col("prediction").alias("_p0"))
-    later = preds.where(F.col("year").isin(*years)).select("id", "year", F.col("municipality").alias("_w"), F.col("prediction").alias("_p"))
-    both = later.join(base, "id")
-    return both.groupBy("year").agg(
-        F.count(F.lit(1)).alias("n_ids"),
-        F.avg((F.col("_p") == F.col("_p0")).cast("double")).alias("share_identical"),
-        F.bool_and(F.col("_w").eqNullSafe(F.col("_w0"))).alias("ward_consistent"),
-    ).select(F.lit(source).alias("source"), F.col("year").cast("long"), F.col("n_ids").cast("long"), "share_identical", "ward_consistent")
+def prediction_agreement(forecasts: DataFrame, source: str, base_year: int, years: Sequence[int]) -> DataFrame:
+    """Per later year: properties predicted in both years, and the share of them predicted identically.
+
+    All years of a property are in one row of `forecasts`, so nothing is joined or shuffled by id. Ids
+    must be unique; a property then has one ward in all years, which `ward_consistent` states.
+    """
+    pairs = forecasts.select(_prediction_in(base_year).alias("_base"), F.inline("forecasts"))
+    both = pairs.where(F.col("year").isin(*years) & F.col("_base").isNotNull() & F.col("prediction").isNotNull())
+    same = F.avg((F.col("prediction") == F.col("_base")).cast("double")).alias("share_identical")
+    agreement = both.groupBy(F.col("year").cast("long").alias("year")).agg(F.count(F.lit(1)).alias("n_ids"), same)
+    return agreement.select(F.lit(source).alias("source"), "year", "n_ids", "share_identical", F.lit(True).alias("ward_consistent"))
 
 
 def predictions_wide(forecasts: DataFrame, years: Sequence[int]) -> DataFrame:

@@ -112,10 +112,10 @@ def prediction_agreement(spark: SparkSession, base: str) -> DataFrame:
     """Share of properties predicted identically in 2025 and each later year, sweep and recursive."""
     run = run_forecast(spark, base)
     inp = Inputs(spark, base)
-    sweep = forecast.scenario_sweep(run.scenario, run.model, inp.milestones, FORECAST_YEARS)
+    sweep = forecast.sweep_by_property(run.scenario, run.model, inp.milestones, FORECAST_YEARS)
     later = FORECAST_YEARS[1:]
     return forecast.prediction_agreement(sweep, "sweep", BASE, later).unionByName(
-        forecast.prediction_agreement(run.predictions, "recursive", BASE, later)
+        forecast.prediction_agreement(run.forecasts, "recursive", BASE, later)
     )
 
 

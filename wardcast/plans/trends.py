@@ -32,6 +32,11 @@ def decomposed_from_silver(silver: DataFrame) -> DataFrame:
     return timeseries.decompose(timeseries.trend_series(full, city))
 
 
+def decomposed(inp: Inputs) -> DataFrame:
+    """The stored decomposition of every ward series and the city series."""
+    return inp.stored(lambda: [decomposed_from_silver(inp.silver)], "decomposed_trends")[0]
+
+
 def build_quarterly_panel(spark: SparkSession, base: str) -> DataFrame:
     """Complete ward-by-quarter panel of median unit prices, gaps filled linearly."""
     return quarterly_panel_from_medians(_medians(Inputs(spark, base).silver))
@@ -39,37 +44,37 @@ def build_quarterly_panel(spark: SparkSession, base: str) -> DataFrame:
 
 def decompose_ward_trends(spark: SparkSession, base: str) -> DataFrame:
     """Trend, seasonal and residual of every ward series and the city series."""
-    return decomposed_from_silver(Inputs(spark, base).silver)
+    return decomposed(Inputs(spark, base))
 
 
 def growth_from_base(spark: SparkSession, base: str) -> DataFrame:
     """Trend growth from 2023Q2 to each of the last three quarters of 2025."""
-    return timeseries.growth_from_base(decomposed_from_silver(Inputs(spark, base).silver))
+    return timeseries.growth_from_base(decomposed(Inputs(spark, base)))
 
 
 def residual_bands(spark: SparkSession, base: str) -> DataFrame:
     """Residuals flagged against the city's 95% band."""
-    return timeseries.residual_bands(decomposed_from_silver(Inputs(spark, base).silver))
+    return timeseries.residual_bands(decomposed(Inputs(spark, base)))
 
 
 def match_surges_to_milestones(spark: SparkSession, base: str) -> DataFrame:
     """Every price surge of a ward with the event milestones the ward saw in the three years before."""
     inp = Inputs(spark, base)
-    return timeseries.match_surges(timeseries.residual_bands(decomposed_from_silver(inp.silver)), inp.milestones)
+    return timeseries.match_surges(timeseries.residual_bands(decomposed(inp)), inp.milestones)
 
 
 def residual_extremes(spark: SparkSession, base: str) -> DataFrame:
     """The three highest and three lowest residual quarters of each series."""
-    return timeseries.residual_extremes(decomposed_from_silver(Inputs(spark, base).silver))
+    return timeseries.residual_extremes(decomposed(Inputs(spark, base)))
 
 
 def residual_histogram(spark: SparkSession, base: str) -> DataFrame:
     """Ten-bin residual histogram of each series."""
-    return timeseries.residual_histogram(decomposed_from_silver(Inputs(spark, base).silver))
+    return timeseries.residual_histogram(decomposed(Inputs(spark, base)))
 
 
 def trend_comparison_report(spark: SparkSession, base: str, out_path: str | None = None) -> DataFrame:
     """Host ward, comparison ward and city trends stacked for a dashboard, also written as one CSV."""
-    report = timeseries.trend_comparison(decomposed_from_silver(Inputs(spark, base).silver)).persist()
+    report = timeseries.trend_comparison(decomposed(Inputs(spark, base))).persist()
     export_csv(report, out_path or run_path(spark, "trend_comparison_report"))
     return report
