@@ -80,3 +80,21 @@ def test_every_category_has_a_score_of_its_own(spark):
     assert error[0] < 0.01 * error[1]
     unseen = spark.createDataFrame([("z", "new", 1.0)], "id string, kind string, size double")
     assert additive.explain_local(unseen, model).where("term = 'kind'").first()["contribution"] == 0.0
+
+
+def test_much_free_text_does_not_shuffle_rows_for_short_category_lists(spark, tmp_path, monkeypatch):
+    rows = spark.range(3000).select("id", F.concat(F.lit("note "), "id").alias("note"), (F.col("id") % 3).cast("string").alias("ward"))
+    notes = rows.select(F.lit("note").alias("term"), F.col("note").alias("category"), F.col("id").cast("double").alias("score"))
+    wards = spark.createDataFrame([("ward", str(i), float(-i)) for i in range(3)], notes.schema)
+    notes.union(wards).write.parquet(str(tmp_path / "categories"))
+    monkeypatch.setattr(additive, "DEFAULT_BROADCAST_BYTES", 10_000)
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "1000")
+    try:
+        found = additive.look_up(rows, spark.read.parquet(str(tmp_path / "categories")), ["ward", "note"], "score", "_s")
+        plan = found._jdf.queryExecution().sparkPlan().toString()
+        assert found.where("_s0 = -(id % 3) and _s1 = id").count() == 3000
+    finally:
+        spark.conf.set(limit, before)
+    assert plan.count("BroadcastHashJoin") == 1 and plan.count("SortMergeJoin") == 1
