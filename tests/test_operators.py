@@ -6,12 +6,13 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from wardcast import presets
-from wardcast.operators import panel, reports, timeseries
+from wardcast.operators import panel, reports, stats, timeseries
 from wardcast.operators.cleaning import clean_transactions, validate_raw_deals
 from wardcast.operators.features import calendar_year_lags, lag_panel, lags_from_history
 from wardcast.operators.side_tables import event_step_flags, first_milestone_pivot
 from wardcast.operators.stats import grouped_median
 from wardcast.operators.stl import stl
+from wardcast.session import written
 
 
 def test_exact_median_even_count_nulls_and_null_keys(spark):
@@ -29,6 +30,16 @@ def test_median_of_a_hot_group_and_many_small_ones(spark):
     assert out == {k: float(np.median(xs)) for k, xs in groups.items()}
 
 
+def test_medians_of_a_stored_table_do_not_write_its_rows_again(spark, monkeypatch):
+    made = []
+    monkeypatch.setattr(stats, "written", lambda df, name: made.append(name) or written(df, name))
+    groups = {"low": [-9e300, -2.0, -0.5], "zero": [-1e-310, 0.0, 0.0, 1e-310], "wide": [-3.0, 1e-9, 7e200, math.inf], "same": [5.0] * 9}
+    df = spark.createDataFrame([(k, x) for k, xs in groups.items() for x in xs], "k string, v double")
+    out = {r["k"]: r["m"] for r in grouped_median(df, ["k"], {"m": "v"}, stored=True).collect()}
+    assert out == {k: float(np.median(xs)) for k, xs in groups.items()}
+    assert made == ["median-bounds"]
+
+
 def test_clean_transactions_on_hand_made_rows(spark):
     columns = [*presets.RAW_DEAL_COLUMNS]
     row = dict.fromkeys(columns) | {"id": "1", "municipality": "大阪市潮見区", "transaction_price": "100", "area_sqm": "2,000㎡以上",
