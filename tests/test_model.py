@@ -98,3 +98,11 @@ def test_much_free_text_does_not_shuffle_rows_for_short_category_lists(spark, tm
     finally:
         spark.conf.set(limit, before)
     assert plan.count("BroadcastHashJoin") == 1 and plan.count("SortMergeJoin") == 1
+
+
+def test_metrics_read_the_predictions_once(spark):
+    scored = spark.createDataFrame([("a", 1.0, 2.0), ("a", 3.0, 3.0), ("a", 8.0, 7.0), ("b", 4.0, 5.0), ("b", 4.0, 4.0)], "g string, target double, prediction double")
+    metrics = regression_metrics(scored, ["g"])
+    assert "Join" not in metrics._jdf.queryExecution().optimizedPlan().toString()
+    r2 = {r["g"]: r["r2"] for r in metrics.collect()}
+    assert abs(r2["a"] - (1 - 2 / 26)) < 1e-12 and r2["b"] is None
