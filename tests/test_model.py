@@ -106,3 +106,10 @@ def test_metrics_read_the_predictions_once(spark):
     assert "Join" not in metrics._jdf.queryExecution().optimizedPlan().toString()
     r2 = {r["g"]: r["r2"] for r in metrics.collect()}
     assert abs(r2["a"] - (1 - 2 / 26)) < 1e-12 and r2["b"] is None
+
+
+def test_sums_of_whole_targets_need_no_decimals(spark):
+    rows = spark.createDataFrame([("a", 30_000_001, 0.1), ("a", 5, 0.2), ("b", 7, 0.4)], "ward string, price long, share double")
+    assert [rows.select(additive._exact(rows, c).alias(c)).dtypes[0][1] for c in ("price", "share")] == ["bigint", "decimal(28,10)"]
+    model = additive.fit_additive_model(rows, ["ward"], "price", text_features=["ward"])
+    assert model.intercept == 30_000_013 / 3
