@@ -113,3 +113,20 @@ def test_sums_of_whole_targets_need_no_decimals(spark):
     assert [rows.select(additive._exact(rows, c).alias(c)).dtypes[0][1] for c in ("price", "share")] == ["bigint", "decimal(28,10)"]
     model = additive.fit_additive_model(rows, ["ward"], "price", text_features=["ward"])
     assert model.intercept == 30_000_013 / 3
+
+
+@pytest.mark.parametrize("shared, most_kinds, most_counts", [([], 4096, 21), ([0, 1, 2], 4096, 13), ([2, 0, 1], 5, 18), (range(6), 4096, 7)])
+def test_shared_features_are_counted_once_for_many_rows(monkeypatch, shared, most_kinds, most_counts):
+    rng = np.random.default_rng(5)
+    ward, y, sizes = rng.integers(0, 6, 2000), rng.normal(size=2000), [6, 3, 2, 4, 5, 4]
+    bins = np.stack([ward, ward // 2, ward // 3, *(rng.integers(0, size, 2000) for size in sizes[3:])])
+    monkeypatch.setattr(additive, "MOST_KINDS", most_kinds)
+    count, calls = np.bincount, []
+    monkeypatch.setattr(np, "bincount", lambda *args, **options: calls.append(1) or count(*args, **options))
+    for weight in (None, y):
+        calls.clear()
+        total = np.zeros((24, 24))
+        additive.add_pairs([total], [weight], bins, sizes, shared)
+        inside = np.concatenate([b[None] == np.arange(size)[:, None] for b, size in zip(bins, sizes)]).astype(float)
+        assert np.allclose(np.triu(total), np.triu(inside * (1 if weight is None else weight) @ inside.T))
+        assert len(calls) <= most_counts
