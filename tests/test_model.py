@@ -130,3 +130,14 @@ def test_shared_features_are_counted_once_for_many_rows(monkeypatch, shared, mos
         inside = np.concatenate([b[None] == np.arange(size)[:, None] for b, size in zip(bins, sizes)]).astype(float)
         assert np.allclose(np.triu(total), np.triu(inside * (1 if weight is None else weight) @ inside.T))
         assert len(calls) <= most_counts
+
+
+def test_leftovers_of_categories_are_summed_inside_the_tasks(spark):
+    rows = spark.range(0, 900, 1, 1).selectExpr("cast(id % 2 as int) _fold", "cast(id as double) _y", "nullif(concat('c', id % 3), 'c0') layout", "cast(id % 3 as double) _x0")
+    models = {fold: [additive.Term("layout", [1.0, 2.0], 0.0, 2.0, np.array([0.0, 10.0, 20.0, 30.0]) + fold)] for fold in (0, 1)}
+    found = {(r["_fold"], r["category"]): r for r in additive.category_leftovers(rows, models, ["layout"]).collect()}
+    assert len(found) == 6 and sum(r["n_rows"] for r in found.values()) == 900
+    for (fold, category), r in found.items():
+        k = int((category or "c0")[1:])
+        start = 10.0 * (k + 1) + fold
+        assert r["start"] == start and r["left"] == sum(i - start for i in range(900) if i % 2 == fold and i % 3 == k)
